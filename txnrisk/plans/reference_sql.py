@@ -1,7 +1,486 @@
-"""DuckDB reference SQL of the named jobs, for checking them independently."""
+"""DuckDB reference SQL of the named jobs, for checking them independently.
+
+Each constant states in plain SQL what one job in ``txnrisk.plans.jobs``
+returns, over the stored tables registered as views under their names.
+Times are compared as naive UTC timestamps. Ratios are rounded half up in
+integer arithmetic, as the jobs do, so both sides agree to the cent.
+"""
 
 from __future__ import annotations
 
+# Day under review, its load clock, batch id, as-of instant and run id.
+_DAY = "DATE '2024-02-15'"
+_DAY_START = "TIMESTAMP '2024-02-15 00:00:00'"
+_DAY_END = "TIMESTAMP '2024-02-16 00:00:00'"
+_CLOCK = "TIMESTAMP '2024-02-16 02:00:00'"
+_BATCH = "'batch_2024-02-15_1708048800000'"
+_AS_OF = "TIMESTAMP '2024-04-30 00:00:00'"
+_RUN = "'run-1'"
+_SPAN_END = "DATE '2024-03-31'"
+
+
+def _prelude(where: str = "TRUE") -> str:
+    """CTEs ``src`` (source rows in naive UTC, filtered by ``where``), ``raw``
+    (enriched) and ``staged``."""
+    return f"""
+src AS (
+  SELECT id, timezone('UTC', transaction_date) AS transaction_date, entity_id, entity_type, transaction_type,
+         amount, currency, status, risk_score, compliance_flags, metadata,
+         timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at,
+         source_system, batch_id
+  FROM txn_source
+),
+fsrc AS (SELECT * FROM src WHERE {where}),
+raw AS (
+  SELECT id, transaction_date, entity_id,
+         upper(trim(entity_type, ' ')) AS entity_type,
+         upper(trim(transaction_type, ' ')) AS transaction_type,
+         amount,
+         upper(trim(currency, ' ')) AS currency,
+         CAST(CASE upper(trim(currency, ' ')) WHEN 'BRL' THEN amount * 0.19 WHEN 'EUR' THEN amount * 1.08 ELSE amount END AS DOUBLE) AS amount_usd,
+         upper(trim(status, ' ')) AS status,
+         risk_score,
+         CASE WHEN risk_score >= 80 THEN 'HIGH' WHEN risk_score >= 50 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level,
+         compliance_flags,
+         (coalesce(risk_score >= 70, false) OR coalesce(list_contains(compliance_flags, 'SUSPICIOUS'), false)) AS requires_review,
+         metadata, created_at, updated_at, source_system,
+         {_BATCH} AS batch_id, {_DAY} AS processing_date, {_CLOCK} AS ingestion_timestamp
+  FROM fsrc
+),
+cleaned AS (
+  SELECT trim(id, ' ') AS transaction_id, trim(entity_id, ' ') AS entity_id, trim(batch_id, ' ') AS batch_id,
+         transaction_date, created_at, updated_at, processing_date,
+         upper(trim(entity_type, ' ')) AS entity_type, upper(trim(transaction_type, ' ')) AS transaction_type,
+         amount, upper(trim(currency, ' ')) AS currency,
+         CAST(round(CASE upper(trim(currency, ' ')) WHEN 'BRL' THEN amount * 0.19 WHEN 'EUR' THEN amount * 1.08 ELSE amount END, 2) AS DECIMAL(18,2)) AS amount_usd,
+         upper(trim(status, ' ')) AS status, risk_score, upper(trim(risk_level, ' ')) AS risk_level,
+         compliance_flags, requires_review, metadata, trim(source_system, ' ') AS source_system, ingestion_timestamp
+  FROM raw
+),
+staged AS (
+  SELECT *, coalesce(amount < 0, false) AS has_negative_amount,
+         coalesce(risk_score < 0 OR risk_score > 100, false) AS has_invalid_risk_score,
+         {_CLOCK} AS loaded_at, {_RUN} AS run_id
+  FROM cleaned
+  WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND entity_id IS NOT NULL AND entity_id <> ''
+)"""
+
+
+_ON_DAY = f"transaction_date >= {_DAY_START} AND transaction_date < {_DAY_END}"
+
+
+def _half_up(n: str, d: str) -> str:
+    """Integer ``n / d`` rounded half away from zero (``d`` > 0)."""
+    return f"(CASE WHEN ({n}) >= 0 THEN (2 * ({n}) + ({d})) // (2 * ({d})) ELSE -((2 * (-({n})) + ({d})) // (2 * ({d}))) END)"
+
+
+def _pct(part: str, whole: str) -> str:
+    return f"CAST({_half_up(f'CAST({part} AS HUGEINT) * 10000', f'CAST({whole} AS HUGEINT)')} AS DOUBLE) / 100.0"
+
+
+_AGG = """
+agg AS (
+  SELECT {keys},
+         count(*) AS total_transactions,
+         CAST(sum(amount_usd) AS DECIMAL(28,2)) AS total_amount_usd,
+         avg(risk_score) AS avg_risk_score,
+         max(risk_score) AS max_risk_score,
+         min(risk_score) AS min_risk_score,
+         stddev_samp(risk_score) AS stddev_risk_score,
+         count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk_count,
+         count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_risk_count,
+         count(*) FILTER (WHERE risk_level = 'LOW') AS low_risk_count,
+         count(*) FILTER (WHERE requires_review) AS requires_review_count,
+         count(*) FILTER (WHERE coalesce(list_contains(compliance_flags, 'SUSPICIOUS'), false)) AS suspicious_count,
+         min(transaction_date) AS first_transaction_date,
+         max(transaction_date) AS last_transaction_date,
+         CAST(sum(risk_score) AS HUGEINT) AS s, count(risk_score) AS n
+  FROM staged GROUP BY {keys}
+),
+scored AS (
+  SELECT *,
+         (20000 * CAST(high_risk_count AS HUGEINT) + total_transactions) // (2 * CAST(total_transactions AS HUGEINT)) AS p,
+         date_sub('day', last_transaction_date, {as_of}) AS days
+  FROM agg
+),
+marked AS (
+  SELECT *,
+         (coalesce(avg_risk_score >= 50, false) OR p >= 2000 OR requires_review_count > 0 OR suspicious_count > 0) AS watch,
+         CASE WHEN p >= 5000 THEN 'CRITICAL' WHEN p >= 3000 THEN 'HIGH' WHEN p >= 1000 THEN 'MEDIUM' ELSE 'LOW' END AS cls,
+         CASE WHEN n > 0 THEN CAST({composite} AS DOUBLE) / 100.0 END AS composite
+  FROM scored
+)"""
+
+_COMPOSITE = _half_up("400 * s + n * (3 * p + 200 * requires_review_count + 100 * suspicious_count)", "10 * n")
+
+
+def _agg(keys: str = "entity_id, entity_type") -> str:
+    return _AGG.format(keys=keys, as_of=_AS_OF, composite=_COMPOSITE)
+
+
+def _profile_select(processing_date: str, loaded_at: str) -> str:
+    return f"""
+SELECT {processing_date} AS processing_date, {loaded_at} AS loaded_at, {_RUN} AS run_id,
+       entity_id, entity_type, total_transactions, total_amount_usd, avg_risk_score,
+       CAST(max_risk_score AS INTEGER) AS max_risk_score, CAST(min_risk_score AS INTEGER) AS min_risk_score,
+       stddev_risk_score, high_risk_count, medium_risk_count, low_risk_count,
+       CAST(p AS DOUBLE) / 100.0 AS high_risk_percentage, requires_review_count, suspicious_count,
+       first_transaction_date, last_transaction_date, CAST(days AS BIGINT) AS days_since_last_transaction,
+       CASE WHEN entity_type IS NOT NULL AND watch THEN cls ELSE 'LOW' END AS entity_risk_classification,
+       CASE WHEN entity_type IS NOT NULL AND watch THEN coalesce(composite, 0.0) ELSE 0.0 END AS composite_risk_score,
+       p >= 5000 AS is_critical_risk, requires_review_count > 0 AS has_pending_reviews,
+       suspicious_count > 0 AS has_suspicious_activity, coalesce(days > 90, false) AS is_inactive_entity
+FROM marked"""
+
+
+ENRICH_TRANSACTIONS_SQL = f"WITH {_prelude()} SELECT * FROM raw"
+
+INGEST_DAY_SQL = f"WITH {_prelude(_ON_DAY)} SELECT * FROM raw"
+
+STAGING_CLEAN_SQL = f"WITH {_prelude()} SELECT * FROM cleaned"
+
+DROP_INVALID_KEYS_SQL = f"""WITH {_prelude()}
+SELECT * FROM cleaned
+WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND entity_id IS NOT NULL AND entity_id <> ''"""
+
+STAGED_DAY_SQL = f"WITH {_prelude(_ON_DAY)} SELECT * FROM staged"
+
+QUALITY_FLAGS_SQL = f"""WITH {_prelude()}
+SELECT id, entity_id,
+       (id IS NULL OR trim(id, ' ') = '') AS has_invalid_id,
+       (entity_id IS NULL OR trim(entity_id, ' ') = '') AS has_invalid_entity_id,
+       coalesce(amount < 0, false) AS has_negative_amount,
+       coalesce(risk_score < 0 OR risk_score > 100, false) AS has_invalid_risk_score
+FROM raw"""
+
+STAMP_BATCH_SQL = f"""WITH {_prelude()}
+SELECT id, transaction_date, entity_id, entity_type, transaction_type, amount, currency, status, risk_score,
+       compliance_flags, metadata, created_at, updated_at, source_system,
+       {_BATCH} AS batch_id, {_DAY} AS processing_date, {_CLOCK} AS ingestion_timestamp
+FROM src"""
+
+NORMALIZE_CODES_SQL = f"""WITH {_prelude()}
+SELECT id, transaction_date, entity_id, upper(trim(entity_type, ' ')) AS entity_type,
+       upper(trim(transaction_type, ' ')) AS transaction_type, amount, upper(trim(currency, ' ')) AS currency,
+       upper(trim(status, ' ')) AS status, risk_score, compliance_flags, metadata, created_at, updated_at,
+       source_system, batch_id
+FROM src"""
+
+CONVERT_TO_USD_SQL = f"WITH {_prelude()} SELECT id, currency, amount, amount_usd FROM raw"
+
+RISK_LEVEL_SQL = f"WITH {_prelude()} SELECT id, risk_score, risk_level FROM raw"
+
+REQUIRES_REVIEW_SQL = f"WITH {_prelude()} SELECT id, risk_score, compliance_flags, requires_review FROM raw"
+
+NULL_PROFILE_SQL = """
+SELECT column_name, null_count, total_rows FROM (
+  SELECT count(*) FILTER (WHERE id IS NULL) AS id,
+         count(*) FILTER (WHERE transaction_date IS NULL) AS transaction_date,
+         count(*) FILTER (WHERE entity_id IS NULL) AS entity_id,
+         count(*) FILTER (WHERE entity_type IS NULL) AS entity_type,
+         count(*) FILTER (WHERE transaction_type IS NULL) AS transaction_type,
+         count(*) FILTER (WHERE status IS NULL) AS status,
+         count(*) FILTER (WHERE created_at IS NULL) AS created_at,
+         count(*) FILTER (WHERE updated_at IS NULL) AS updated_at,
+         count(*) FILTER (WHERE source_system IS NULL) AS source_system,
+         count(*) FILTER (WHERE batch_id IS NULL) AS batch_id,
+         count(*) AS total_rows
+  FROM txn_source
+) UNPIVOT (null_count FOR column_name IN (id, transaction_date, entity_id, entity_type, transaction_type, status,
+                                          created_at, updated_at, source_system, batch_id))"""
+
+ENTITY_RISK_PROFILE_SQL = f"WITH {_prelude(_ON_DAY)}, {_agg()} {_profile_select(_DAY, _CLOCK)}"
+
+ENTITY_PROFILE_RANGE_SQL = f"WITH {_prelude()}, {_agg()} {_profile_select(_SPAN_END, _CLOCK)}"
+
+ENTITY_STATISTICS_SQL = f"""WITH {_prelude()}, {_agg()}
+SELECT entity_id, entity_type, total_transactions, total_amount_usd, avg_risk_score,
+       CAST(max_risk_score AS INTEGER) AS max_risk_score, CAST(min_risk_score AS INTEGER) AS min_risk_score,
+       stddev_risk_score
+FROM marked"""
+
+ENTITY_RISK_MIX_SQL = f"""WITH {_prelude()}, {_agg()}
+SELECT entity_id, entity_type, high_risk_count, medium_risk_count, low_risk_count,
+       CAST(p AS DOUBLE) / 100.0 AS high_risk_percentage, requires_review_count, suspicious_count
+FROM marked"""
+
+ENTITY_RECENCY_SQL = f"""WITH {_prelude()}, {_agg()}
+SELECT entity_id, entity_type, first_transaction_date, last_transaction_date,
+       CAST(days AS BIGINT) AS days_since_last_transaction
+FROM marked"""
+
+ENTITY_WATCHLIST_SQL = f"""WITH {_prelude()}, {_agg()}
+SELECT entity_id, entity_type, avg_risk_score, CAST(p AS DOUBLE) / 100.0 AS high_risk_percentage,
+       requires_review_count, suspicious_count
+FROM marked WHERE watch"""
+
+ENTITY_CLASSIFICATION_SQL = f"""WITH {_prelude()}, {_agg()}
+SELECT entity_id, entity_type, CAST(p AS DOUBLE) / 100.0 AS high_risk_percentage, cls AS entity_risk_classification
+FROM marked"""
+
+COMPOSITE_RISK_SCORE_SQL = f"""WITH {_prelude()}, {_agg()}
+SELECT entity_id, entity_type, composite AS composite_risk_score FROM marked WHERE watch"""
+
+ENTITY_ALERT_FLAGS_SQL = f"""WITH {_prelude()}, {_agg()}
+SELECT entity_id, entity_type, p >= 5000 AS is_critical_risk, requires_review_count > 0 AS has_pending_reviews,
+       suspicious_count > 0 AS has_suspicious_activity, coalesce(days > 90, false) AS is_inactive_entity
+FROM marked"""
+
+RISK_ALERTS_SQL = f"""WITH {_prelude()}, {_agg()}, prof AS ({_profile_select(_SPAN_END, _CLOCK)})
+SELECT entity_id, entity_type, alert, entity_risk_classification, composite_risk_score FROM (
+  SELECT *, 'CRITICAL_RISK' AS alert FROM prof WHERE is_critical_risk
+  UNION ALL SELECT *, 'PENDING_REVIEWS' FROM prof WHERE has_pending_reviews
+  UNION ALL SELECT *, 'SUSPICIOUS_ACTIVITY' FROM prof WHERE has_suspicious_activity
+  UNION ALL SELECT *, 'INACTIVE' FROM prof WHERE is_inactive_entity
+)"""
+
+TOP_ENTITIES_BY_VOLUME_SQL = f"""WITH {_prelude()}, {_agg()}, prof AS ({_profile_select(_SPAN_END, _CLOCK)})
+SELECT CAST(row_number() OVER (ORDER BY total_amount_usd DESC, entity_id ASC NULLS LAST, entity_type ASC NULLS LAST) AS INTEGER) AS rank,
+       entity_id, entity_type, total_amount_usd, total_transactions, composite_risk_score
+FROM prof WHERE total_amount_usd IS NOT NULL
+ORDER BY total_amount_usd DESC, entity_id ASC NULLS LAST, entity_type ASC NULLS LAST
+LIMIT 10"""
+
+ENTITY_DIMENSION_SQL = f"""WITH {_prelude()},
+dstaged AS (
+  SELECT * REPLACE (CAST(transaction_date AS DATE) AS processing_date) FROM staged
+  WHERE transaction_date >= TIMESTAMP '2024-01-01' AND transaction_date < TIMESTAMP '2024-04-01'
+),
+{_AGG.replace("FROM staged", "FROM dstaged").format(keys="processing_date, entity_id, entity_type", as_of=_AS_OF, composite=_COMPOSITE)},
+prof AS ({_profile_select("processing_date", "CAST(processing_date AS TIMESTAMP) + INTERVAL 26 HOUR")})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id, entity_type ORDER BY processing_date DESC) AS rn FROM prof
+) WHERE rn = 1"""
+
+CALENDAR_DIMENSIONS_SQL = f"""WITH {_prelude()}
+SELECT transaction_id, transaction_date, CAST(transaction_date AS DATE) AS transaction_date_key,
+       CAST(year(transaction_date) AS INTEGER) AS transaction_year, CAST(month(transaction_date) AS INTEGER) AS transaction_month,
+       CAST(day(transaction_date) AS INTEGER) AS transaction_day, CAST(hour(transaction_date) AS INTEGER) AS transaction_hour,
+       CAST(dayofweek(transaction_date) + 1 AS INTEGER) AS transaction_day_of_week
+FROM staged"""
+
+TRANSACTION_TYPE_RISK_SQL = f"""WITH {_prelude()},
+t AS (
+  SELECT transaction_type, count(*) AS total_transactions, CAST(sum(amount_usd) AS DECIMAL(28,2)) AS total_amount_usd,
+         avg(risk_score) AS avg_risk_score, avg(CAST(amount_usd AS DOUBLE)) AS avg_amount_usd,
+         count(*) FILTER (WHERE amount_usd > 100000) AS high_value_count,
+         count(*) FILTER (WHERE amount_usd > 500000) AS very_high_value_count
+  FROM staged GROUP BY transaction_type
+)
+SELECT *, {_pct('high_value_count', 'total_transactions')} AS high_value_percentage FROM t"""
+
+DAILY_ACTIVITY_SQL = f"""WITH {_prelude()}
+SELECT CAST(transaction_date AS DATE) AS transaction_date, count(*) AS daily_transaction_count,
+       CAST(sum(amount_usd) AS DECIMAL(28,2)) AS daily_amount_usd, avg(risk_score) AS daily_avg_risk_score
+FROM staged GROUP BY 1"""
+
+DAILY_SUMMARY_SQL = f"""WITH {_prelude()},
+t AS (
+  SELECT CAST(transaction_date AS DATE) AS summary_date, count(*) AS total_transactions,
+         CAST(sum(amount_usd) AS DECIMAL(28,2)) AS total_amount_usd, avg(CAST(amount_usd AS DOUBLE)) AS avg_amount_usd,
+         avg(risk_score) AS avg_risk_score,
+         count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk_transactions,
+         count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_risk_transactions,
+         count(*) FILTER (WHERE risk_level = 'LOW') AS low_risk_transactions,
+         count(*) FILTER (WHERE requires_review) AS transactions_requiring_review,
+         count(*) FILTER (WHERE coalesce(list_contains(compliance_flags, 'SUSPICIOUS'), false)) AS suspicious_transactions,
+         count(*) FILTER (WHERE amount_usd > 100000) AS high_value_transactions
+  FROM staged GROUP BY 1
+)
+SELECT *, {_pct('high_risk_transactions', 'total_transactions')} AS high_risk_percentage FROM t"""
+
+
+def _moving(rows: int, name: str) -> str:
+    return f"""WITH {_prelude()},
+d AS (SELECT CAST(transaction_date AS DATE) AS transaction_date, count(*) AS daily_transaction_count
+      FROM staged WHERE transaction_date IS NOT NULL GROUP BY 1)
+SELECT transaction_date, daily_transaction_count,
+       avg(daily_transaction_count) OVER (ORDER BY transaction_date ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW) AS {name}
+FROM d"""
+
+
+MOVING_AVERAGE_7_SQL = _moving(7, "moving_avg_7d_transactions")
+MOVING_AVERAGE_30_SQL = _moving(30, "moving_avg_30d_transactions")
+
+RISK_DISTRIBUTION_SQL = f"""WITH {_prelude()},
+c AS (SELECT risk_level, count(*) AS transactions FROM staged GROUP BY 1),
+t AS (SELECT sum(transactions) AS total FROM c)
+SELECT risk_level, transactions, {_pct('transactions', 'total')} AS share_percentage FROM c, t"""
+
+WEEKDAY_VOLUME_SQL = f"""WITH {_prelude()}
+SELECT CAST(isodow(transaction_date) AS INTEGER) AS weekday_number, dayname(transaction_date) AS weekday_name,
+       count(*) AS transactions
+FROM staged WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
+
+AMOUNT_OUTLIERS_SQL = f"""WITH {_prelude()},
+g AS (
+  SELECT transaction_type, avg(CAST(amount_usd AS DOUBLE)) AS group_mean,
+         stddev_samp(CAST(amount_usd AS DOUBLE)) AS group_stddev, count(amount_usd) AS n
+  FROM staged GROUP BY transaction_type
+)
+SELECT s.transaction_id, s.entity_id, s.transaction_type, s.amount_usd, g.group_mean, g.group_stddev,
+       (CAST(s.amount_usd AS DOUBLE) - g.group_mean) / g.group_stddev AS z_score
+FROM staged s JOIN g ON s.transaction_type IS NOT DISTINCT FROM g.transaction_type
+WHERE g.n >= 2 AND g.group_stddev > 0 AND s.amount_usd IS NOT NULL
+  AND abs((CAST(s.amount_usd AS DOUBLE) - g.group_mean) / g.group_stddev) > 3"""
+
+HIGH_VALUE_TRANSACTIONS_SQL = f"""WITH {_prelude()}
+SELECT transaction_id, entity_id, entity_type, transaction_date, transaction_type, currency, amount, amount_usd,
+       risk_score, risk_level, requires_review, amount_usd > 500000 AS very_high_value
+FROM staged WHERE amount_usd > 100000"""
+
+UNCONVERTED_CURRENCY_REPORT_SQL = f"""WITH {_prelude()}
+SELECT currency, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM staged WHERE currency IS NULL OR currency NOT IN ('BRL', 'EUR', 'USD') GROUP BY currency"""
+
+ENTITY_TYPE_CONFLICTS_SQL = f"""WITH {_prelude()}
+SELECT entity_id, list_sort(list_distinct(list(entity_type) FILTER (WHERE entity_type IS NOT NULL))) AS entity_types,
+       count(*) AS rows
+FROM staged GROUP BY entity_id
+HAVING count(DISTINCT entity_type) > 1"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {_prelude()}
+SELECT CAST(transaction_date AS DATE) AS transaction_day,
+       CAST(CAST(created_at AS DATE) - CAST(transaction_date AS DATE) AS INTEGER) AS lag_days,
+       count(*) AS rows, count(DISTINCT batch_id) AS batches
+FROM src
+WHERE transaction_date IS NOT NULL AND created_at IS NOT NULL
+  AND CAST(created_at AS DATE) - CAST(transaction_date AS DATE) >= 1
+GROUP BY 1, 2"""
+
+UNIQUE_KEY_CHECK_SQL = """
+SELECT key_value, problem, rows, spellings FROM (
+  SELECT trim(id, ' ') AS key_value, count(*) AS rows, count(DISTINCT id) AS spellings,
+         CASE WHEN trim(id, ' ') IS NULL THEN 'NULL' WHEN trim(id, ' ') = '' THEN 'BLANK'
+              WHEN count(*) > 1 THEN 'REPEATED' END AS problem
+  FROM txn_source GROUP BY trim(id, ' ')
+) WHERE problem IS NOT NULL"""
+
+FOREIGN_KEY_CHECK_SQL = f"""WITH {_prelude()}
+SELECT entity_id, count(*) AS orphan_rows FROM staged
+WHERE entity_id NOT IN (SELECT entity_id FROM entity_master WHERE entity_id IS NOT NULL)
+GROUP BY entity_id"""
+
+VOLUME_CHECK_SQL = f"""WITH {_prelude()},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
+c AS (SELECT CAST(transaction_date AS DATE) AS day, count(*) AS rows FROM src WHERE transaction_date IS NOT NULL GROUP BY 1),
+daily AS (SELECT days.day, coalesce(c.rows, 0) AS rows FROM days LEFT JOIN c USING (day)),
+m AS (SELECT quantile_cont(rows, 0.5) AS m FROM daily)
+SELECT day, CAST(rows AS BIGINT) AS rows, CAST(floor(0.5 * m) AS BIGINT) AS min_rows, CAST(ceil(2 * m) AS BIGINT) AS max_rows,
+       rows >= floor(0.5 * m) AND rows <= ceil(2 * m) AS passed
+FROM daily, m"""
+
+UPSERT_BY_KEY_SQL = f"""WITH {_prelude()},
+rl AS (
+  SELECT DISTINCT id, timezone('UTC', transaction_date) AS transaction_date, entity_id, entity_type, transaction_type,
+         amount, currency, status, risk_score, compliance_flags, metadata,
+         timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at, source_system, batch_id
+  FROM txn_reload
+)
+SELECT s.* FROM src s WHERE s.id IS NULL OR s.id NOT IN (SELECT id FROM rl)
+UNION ALL
+SELECT r.* FROM src s JOIN rl r ON s.id = r.id
+UNION ALL
+SELECT r.* FROM rl r WHERE r.id NOT IN (SELECT id FROM src WHERE id IS NOT NULL)"""
+
+RUN_HISTORY_SQL = """
+WITH ev AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS k FROM run_events) WHERE k = 1
+),
+t AS (
+  SELECT dag_id, run_id, stage, try_number, max(execution_date) AS execution_date,
+         min(timezone('UTC', event_time)) FILTER (WHERE status = 'started') AS started_at,
+         max(timezone('UTC', event_time)) FILTER (WHERE status <> 'started') AS ended_at,
+         arg_max({'status': status, 'records': records_processed}, event_time) FILTER (WHERE status <> 'started') AS e
+  FROM ev GROUP BY dag_id, run_id, stage, try_number
+)
+SELECT dag_id, run_id, stage, CAST(try_number AS INTEGER) AS try_number, execution_date, started_at, ended_at,
+       coalesce(e.status, 'running') AS status,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS duration_seconds,
+       CAST(e.records AS BIGINT) AS records_processed
+FROM t"""
+
+RECENT_RUNS_SQL = f"""WITH h AS ({RUN_HISTORY_SQL}),
+r AS (
+  SELECT dag_id, run_id, max(execution_date) AS execution_date, min(started_at) AS started_at, max(ended_at) AS ended_at,
+         CASE WHEN bool_or(status = 'failed') THEN 'failed'
+              WHEN count(DISTINCT stage) FILTER (WHERE status = 'success'
+                   AND stage IN ('ingest', 'staging', 'staging_tests', 'risk_profile', 'validation', 'fact')) = 6 THEN 'success'
+              ELSE 'incomplete' END AS status
+  FROM h GROUP BY dag_id, run_id
+)
+SELECT * EXCLUDE (recency), CAST(recency AS INTEGER) AS recency FROM (
+  SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY started_at DESC NULLS LAST, run_id DESC) AS recency FROM r
+) WHERE recency <= 5"""
+
+RUN_KPIS_SQL = f"""WITH h AS ({RUN_HISTORY_SQL}),
+k AS (
+  SELECT stage, count(*) AS tries, count(*) FILTER (WHERE status = 'success') AS ok,
+         count(*) FILTER (WHERE status <> 'running') AS ended,
+         CAST(sum(records_processed) AS BIGINT) AS rows_processed, avg(duration_seconds) AS mean_duration_seconds,
+         sum(duration_seconds) FILTER (WHERE records_processed IS NOT NULL) AS rows_time,
+         count(*) FILTER (WHERE duration_seconds > 7200) AS sla_breaches
+  FROM h GROUP BY stage
+)
+SELECT stage, tries, CASE WHEN ended > 0 THEN {_pct('ok', 'ended')} END AS success_rate, rows_processed,
+       mean_duration_seconds, CASE WHEN rows_time > 0 THEN rows_processed / rows_time END AS rows_per_second, sla_breaches
+FROM k"""
+
+LOOKUP_LOAD_SQL = """
+SELECT entity_id, entity_type, legal_name, country_code, segment,
+       coalesce(try_strptime(created_at, '%Y-%m-%d %H:%M:%S'), try_strptime(created_at, '%Y-%m-%dT%H:%M:%S'),
+                try_strptime(created_at, '%d/%m/%Y %H:%M')) AS created_at,
+       coalesce(try_strptime(updated_at, '%Y-%m-%d %H:%M:%S'), try_strptime(updated_at, '%Y-%m-%dT%H:%M:%S'),
+                try_strptime(updated_at, '%d/%m/%Y %H:%M')) AS updated_at
+FROM entity_master"""
+
 
 def reference_queries() -> dict[str, str]:
-    return {}
+    """Reference SQL by job name."""
+    return {
+        "ingest_job": INGEST_DAY_SQL,
+        "staging_transactions": STAGED_DAY_SQL,
+        "entity_risk_profile": ENTITY_RISK_PROFILE_SQL,
+        "stamp_batch": STAMP_BATCH_SQL,
+        "normalize_codes": NORMALIZE_CODES_SQL,
+        "convert_to_usd": CONVERT_TO_USD_SQL,
+        "risk_level": RISK_LEVEL_SQL,
+        "requires_review": REQUIRES_REVIEW_SQL,
+        "enrich_transactions": ENRICH_TRANSACTIONS_SQL,
+        "staging_clean": STAGING_CLEAN_SQL,
+        "quality_flags": QUALITY_FLAGS_SQL,
+        "drop_invalid_keys": DROP_INVALID_KEYS_SQL,
+        "null_profile": NULL_PROFILE_SQL,
+        "entity_statistics": ENTITY_STATISTICS_SQL,
+        "entity_risk_mix": ENTITY_RISK_MIX_SQL,
+        "entity_recency": ENTITY_RECENCY_SQL,
+        "entity_watchlist": ENTITY_WATCHLIST_SQL,
+        "entity_classification": ENTITY_CLASSIFICATION_SQL,
+        "composite_risk_score": COMPOSITE_RISK_SCORE_SQL,
+        "entity_alert_flags": ENTITY_ALERT_FLAGS_SQL,
+        "entity_profile_range": ENTITY_PROFILE_RANGE_SQL,
+        "entity_dimension": ENTITY_DIMENSION_SQL,
+        "risk_alerts": RISK_ALERTS_SQL,
+        "top_entities_by_volume": TOP_ENTITIES_BY_VOLUME_SQL,
+        "calendar_dimensions": CALENDAR_DIMENSIONS_SQL,
+        "transaction_type_risk": TRANSACTION_TYPE_RISK_SQL,
+        "daily_activity": DAILY_ACTIVITY_SQL,
+        "daily_summary": DAILY_SUMMARY_SQL,
+        "moving_average_7": MOVING_AVERAGE_7_SQL,
+        "moving_average_30": MOVING_AVERAGE_30_SQL,
+        "risk_distribution": RISK_DISTRIBUTION_SQL,
+        "weekday_volume": WEEKDAY_VOLUME_SQL,
+        "amount_outliers": AMOUNT_OUTLIERS_SQL,
+        "high_value_transactions": HIGH_VALUE_TRANSACTIONS_SQL,
+        "unconverted_currency_report": UNCONVERTED_CURRENCY_REPORT_SQL,
+        "entity_type_conflicts": ENTITY_TYPE_CONFLICTS_SQL,
+        "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+        "unique_key_check": UNIQUE_KEY_CHECK_SQL,
+        "foreign_key_check": FOREIGN_KEY_CHECK_SQL,
+        "volume_check": VOLUME_CHECK_SQL,
+        "upsert_by_key": UPSERT_BY_KEY_SQL,
+        "run_history": RUN_HISTORY_SQL,
+        "recent_runs": RECENT_RUNS_SQL,
+        "run_kpis": RUN_KPIS_SQL,
+        "lookup_load": LOOKUP_LOAD_SQL,
+    }
