@@ -139,7 +139,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     target rows stay; unmatched source rows are inserted once. Keys compare
     exactly, and null keys never match. Repeated identical source rows count
     once; two different source rows under one key raise ``DuplicateKeyError``.
-    ``updated_at`` is not compared: the source always wins.
+    ``updated_at`` is not compared: the source always wins. Source rows with a
+    null key are left out: they could never be matched, so inserting them
+    would add them again on every rerun and break idempotence.
     """
     src = distinct_source(source, keys).where(_no_null(keys))
     src_keys = src.select(*keys)
