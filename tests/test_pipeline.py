@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.diff import table_diff
 from txnrisk.operators.quality import Rule
+from txnrisk.operators.runs import read_audit
 from txnrisk.plans import daily, jobs
 from txnrisk.plans.ingest import UnknownSourceError, ingest, reload_day
 from txnrisk.plans.settings import DEFAULTS
@@ -26,7 +27,7 @@ def test_ingest_audits_success_and_failure(spark, small):
         ingest(spark, "ftp", lambda: jobs.day_transactions(spark, small, ctx.processing_date), root.raw, root.audit, ctx)
     with pytest.raises(ValueError):
         ingest(spark, "jdbc", lambda: jobs.day_transactions(spark, small, ctx.processing_date).drop("entity_id"), root.raw, root.audit, ctx)
-    audit = sorted((r["status"], r["record_count"], r["source_type"]) for r in spark.read.parquet(root.audit).collect())
+    audit = sorted((r["status"], r["record_count"], r["source_type"]) for r in read_audit(spark, root.audit).collect())
     assert audit == [("completed", result.record_count, "jdbc"), ("failed", None, "ftp"), ("failed", None, "jdbc")]
     # Loading the day again with the same clock gives the same rows.
     again = ingest(spark, "jdbc", lambda: jobs.day_transactions(spark, small, ctx.processing_date), root.raw, root.audit, ctx)
@@ -62,7 +63,7 @@ def test_backfill_resumes_and_matches_single_days(spark, small):
     full = daily.backfill(spark, "JDBC", read, fresh_root, s.span_start, s.span_end, s.context())
     assert table_diff(resumed, full).count() == 0
     # One audit row per day loaded.
-    assert spark.read.parquet(root.audit).count() == 3
+    assert read_audit(spark, root.audit).count() == 3
     # Each day equals the profile job run alone for that day.
     day = dt.date(2024, 2, 15)
     alone = jobs.entity_risk_profile(spark, small, s)
@@ -80,7 +81,7 @@ def test_gated_run_blocks_after_error(spark, small):
     out = daily.run_day(spark, "JDBC", lambda: jobs.day_transactions(spark, small, DEFAULTS.day), root, rules, DEFAULTS.context())
     got = {r["rule_id"]: (r["passed"], r["blocking"]) for r in out.collect()}
     assert got == {"X0": (True, False), "X1": (False, True)}
-    audit = spark.read.parquet(root.audit).where("pipeline_stage = 'daily_run'").first()
+    audit = read_audit(spark, root.audit).where("pipeline_stage = 'daily_run'").first()
     assert audit["result"] == "failure"
     assert spark.read.parquet(root.rule_results).count() == 2
 
@@ -100,3 +101,16 @@ def test_lineage_laws(spark, small):
     raw_rows = jobs.ingest_job(spark, small).count()
     assert out.agg(F.sum("raw_rows")).first()[0] == raw_rows
 
+
+
+def test_parallel_backfill_equals_one_pass_daily_profiles(spark, small):
+    s = dataclasses.replace(DEFAULTS, span_start=dt.date(2024, 2, 10), span_end=dt.date(2024, 2, 16))
+    root = daily.Layout.under(workspace(spark, "test-backfill-parallel"))
+
+    def read(day):
+        return jobs.day_transactions(spark, small, day)
+
+    stored = daily.backfill(spark, "JDBC", read, root, s.span_start, s.span_end, s.context(), parallel_days=3)
+    one_pass = jobs.daily_profiles(spark, small, s)
+    assert table_diff(stored, one_pass.select(*stored.columns)).count() == 0
+    assert read_audit(spark, root.audit).count() == 7

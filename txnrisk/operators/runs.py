@@ -41,8 +41,19 @@ def audit_row(
 
 
 def append_audit(row: DataFrame, path: str) -> None:
-    """Append to the append-only audit table; earlier rows are never touched."""
-    row.coalesce(1).write.mode("append").parquet(path)
+    """Append to the append-only audit table; earlier rows are never touched.
+
+    Each run's rows go to their own ``execution_id=<id>`` folder, so that runs
+    appending at the same time never share a commit folder."""
+    execution_id = row.select("execution_id").first()["execution_id"]
+    row.drop("execution_id").coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/execution_id={execution_id}")
+
+
+def read_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The audit table, in its column order."""
+    return spark.read.option("basePath", path).parquet(path).select(
+        *[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields]
+    )
 
 
 def run_history(events: DataFrame) -> DataFrame:

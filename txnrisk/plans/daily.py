@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,13 @@ def _day_done(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _load_day(spark: SparkSession, source_name: str, read_day, layout: Layout, day: dt.date, ctx: RunContext, policy: Policy) -> None:
+    day_ctx = ctx.for_day(day)
+    raw = ingest(spark, source_name, lambda: read_day(day), layout.raw, layout.audit, day_ctx, policy).raw
+    profile = entity_profile(stage(raw, day_ctx, policy), day_ctx, policy)
+    write_day(profile, layout.profile, day, sub_partition=None)
+
+
 def backfill(
     spark: SparkSession,
     source_name: str,
@@ -131,31 +139,41 @@ def backfill(
     policy: Policy = DEFAULT_POLICY,
     resume: bool = True,
     stop_after: int | None = None,
+    parallel_days: int = 1,
 ) -> DataFrame:
     """Load and profile every day of ``[start, end]`` in date order.
 
     Day ``d`` runs as its own scheduled load (clock ``d + 1 day 02:00``):
     ingestion into the shared raw table keyed by ``(processing_date, id)``,
-    then staging and the entity profile of that day. With ``resume``, days
-    whose profile is already committed are skipped, so a stopped backfill
-    continues from the first unfinished day; without it every day is
-    rerun, each replacing only its own partitions. ``stop_after`` ends the
-    run after that many days (to pause a long backfill).
+    with its own audit row, then staging and the entity profile of that day.
+    With ``resume``, days whose profile is already committed are skipped, so a
+    stopped backfill continues from the first unfinished day; without it every
+    day is rerun, each replacing only its own partitions. ``stop_after`` ends
+    the run after that many days (to pause a long backfill).
+
+    Days are started in date order. ``parallel_days`` lets that many days be
+    in flight at once: each day writes only its own folders, so the days do
+    not interfere, and small days no longer wait on one another's job
+    overheads. On a cluster where one day fills the executors, 1 is right.
 
     Returns the stored daily profiles of the span.
     """
+    days = []
     day = start
-    done_now = 0
     while day <= end:
-        if stop_after is not None and done_now >= stop_after:
-            break
         if not (resume and _day_done(spark, day_path(layout.profile, day))):
-            day_ctx = ctx.for_day(day)
-            raw = ingest(spark, source_name, lambda d=day: read_day(d), layout.raw, layout.audit, day_ctx, policy).raw
-            profile = entity_profile(stage(raw, day_ctx, policy), day_ctx, policy)
-            write_day(profile, layout.profile, day, sub_partition=None)
-            done_now += 1
+            days.append(day)
         day += dt.timedelta(days=1)
+    if stop_after is not None:
+        days = days[:stop_after]
+    if parallel_days <= 1:
+        for d in days:
+            _load_day(spark, source_name, read_day, layout, d, ctx, policy)
+    else:
+        with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+            futures = [pool.submit(_load_day, spark, source_name, read_day, layout, d, ctx, policy) for d in days]
+            for f in futures:
+                f.result()
     return stored_profiles(spark, layout.profile, start, end)
 
 

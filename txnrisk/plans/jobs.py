@@ -170,6 +170,7 @@ def daily_backfill(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAUL
         s.span_start,
         s.span_end,
         s.context(),
+        parallel_days=s.parallel_days,
     )
 
 
@@ -471,7 +472,7 @@ def audit_record(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS
         s.context(),
         audit_destination=s.audit_destination,
     )
-    return spark.read.parquet(root.audit)
+    return runs.read_audit(spark, root.audit)
 
 
 def run_history(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:

@@ -59,6 +59,12 @@ def write_days(
     writer.partitionBy(*partition_by).parquet(root)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
+
+
 def read_layer(
     spark: SparkSession,
     root: str,
@@ -67,13 +73,20 @@ def read_layer(
     schema: T.StructType = RAW_SCHEMA,
 ) -> DataFrame:
     """Rows of a stored layer whose ``processing_date`` lies in ``[start, end]``
-    (only ``start`` when ``end`` is None). The range is a partition filter, so
-    only the folders of those days are listed and read."""
+    (only ``start`` when ``end`` is None).
+
+    Only the folders of those days are listed and read: the day folders are
+    named directly, so neither the listing nor the scan touches other days,
+    however many the layer holds. The partition columns come from the folder
+    names, as for any partitioned read.
+    """
     last = end or start
-    df = spark.read.schema(schema).option("basePath", root).parquet(root)
-    return df.where((F.col("processing_date") >= F.lit(start)) & (F.col("processing_date") <= F.lit(last))).select(
-        *schema.fieldNames()
-    )
+    days = [start + dt.timedelta(days=i) for i in range((last - start).days + 1)]
+    paths = [day_path(root, d) for d in days if path_exists(spark, day_path(root, d))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    return df.select(*schema.fieldNames())
 
 
 def read_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
