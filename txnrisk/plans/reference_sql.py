@@ -19,17 +19,74 @@ _RUN = "'run-1'"
 _SPAN_END = "DATE '2024-03-31'"
 
 
-def _prelude(where: str = "TRUE") -> str:
-    """CTEs ``src`` (source rows in naive UTC, filtered by ``where``), ``raw``
-    (enriched) and ``staged``."""
-    return f"""
+_SOURCE_TABLE = """
 src AS (
   SELECT id, timezone('UTC', transaction_date) AS transaction_date, entity_id, entity_type, transaction_type,
          amount, currency, status, risk_score, compliance_flags, metadata,
          timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at,
          source_system, batch_id
   FROM txn_source
+)"""
+
+
+def _json_fields(t: str) -> str:
+    """The 15 source fields of JSON object text ``t``, each null unless its
+    JSON type fits the column."""
+
+    def typed(name: str, kinds: str, value: str) -> str:
+        return f"CASE WHEN json_type({t}, '$.{name}') IN ({kinds}) THEN {value} END AS {name}"
+
+    def text(name: str) -> str:
+        return typed(name, "'VARCHAR'", f"json_extract_string({t}, '$.{name}')")
+
+    def time(name: str) -> str:
+        return typed(name, "'VARCHAR'", f"timezone('UTC', TRY_CAST(json_extract_string({t}, '$.{name}') AS TIMESTAMPTZ))")
+
+    return ",\n         ".join(
+        [
+            text("id"),
+            time("transaction_date"),
+            text("entity_id"),
+            text("entity_type"),
+            text("transaction_type"),
+            typed("amount", "'BIGINT', 'UBIGINT', 'DOUBLE'", f"TRY_CAST(json_extract_string({t}, '$.amount') AS DECIMAL(18,2))"),
+            text("currency"),
+            text("status"),
+            typed("risk_score", "'BIGINT', 'UBIGINT'", f"TRY_CAST(json_extract_string({t}, '$.risk_score') AS INTEGER)"),
+            typed("compliance_flags", "'ARRAY'", f"CAST(json_extract({t}, '$.compliance_flags') AS VARCHAR[])"),
+            typed("metadata", "'OBJECT'", f"CAST(json_extract({t}, '$.metadata') AS MAP(VARCHAR, VARCHAR))"),
+            time("created_at"),
+            time("updated_at"),
+            text("source_system"),
+            text("batch_id"),
+        ]
+    )
+
+
+# Messages: the text of each value, and whether it is a JSON object.
+_MESSAGES = """
+msg AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS t FROM txn_messages
 ),
+msg_ok AS (
+  SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS is_object FROM msg
+)"""
+
+_DECODED_MESSAGES = _MESSAGES + f""",
+decoded AS (
+  SELECT "partition", "offset", "timestamp", {_json_fields("t")}, CAST(NULL AS VARCHAR) AS corrupt_record
+  FROM msg_ok WHERE is_object
+  UNION ALL
+  SELECT "partition", "offset", "timestamp", NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, t
+  FROM msg_ok WHERE NOT is_object
+),
+src AS (SELECT * EXCLUDE ("partition", "offset", "timestamp", corrupt_record) FROM decoded WHERE corrupt_record IS NULL)"""
+
+
+def _prelude(where: str = "TRUE", source: str = _SOURCE_TABLE) -> str:
+    """CTEs ``src`` (source rows in naive UTC, filtered by ``where``), ``raw``
+    (enriched) and ``staged``."""
+    return f"""{source},
 fsrc AS (SELECT * FROM src WHERE {where}),
 raw AS (
   SELECT id, transaction_date, entity_id,
@@ -434,6 +491,205 @@ SELECT entity_id, entity_type, legal_name, country_code, segment,
                 try_strptime(updated_at, '%d/%m/%Y %H:%M')) AS updated_at
 FROM entity_master"""
 
+TOPIC_DECODE_SQL = f"""WITH {_DECODED_MESSAGES}
+SELECT "partition", "offset", id, transaction_date, entity_id, entity_type, transaction_type, amount, currency,
+       status, risk_score, compliance_flags, metadata, created_at, updated_at, source_system, batch_id, corrupt_record
+FROM decoded"""
+
+INGEST_TOPIC_SQL = f"WITH {_prelude(source=_DECODED_MESSAGES)} SELECT * FROM raw"
+
+# The raw layer of every day of the span, each day stamped as its own load.
+_SPAN_RAW = f"""WITH {_prelude("transaction_date >= TIMESTAMP '2024-01-01' AND transaction_date < TIMESTAMP '2024-04-01'")},
+span_raw AS (
+  SELECT * REPLACE (
+           'batch_' || strftime(CAST(transaction_date AS DATE), '%Y-%m-%d') || '_'
+             || CAST(epoch_ms(CAST(CAST(transaction_date AS DATE) AS TIMESTAMP) + INTERVAL 26 HOUR) AS VARCHAR) AS batch_id,
+           CAST(transaction_date AS DATE) AS processing_date,
+           CAST(CAST(transaction_date AS DATE) AS TIMESTAMP) + INTERVAL 26 HOUR AS ingestion_timestamp)
+  FROM raw
+)"""
+
+PARTITION_SCAN_SQL = f"""{_SPAN_RAW}
+SELECT * FROM span_raw WHERE processing_date BETWEEN DATE '2024-02-12' AND DATE '2024-02-18'"""
+
+CLUSTERED_REWRITE_SQL = f"{_SPAN_RAW} SELECT * FROM span_raw"
+
+PARTITIONED_WRITE_SQL = f"""WITH {_prelude(_ON_DAY)}
+SELECT processing_date, entity_type, count(*) AS rows FROM raw GROUP BY 1, 2"""
+
+MATERIALIZE_LAYERS_SQL = f"""WITH {_prelude(_ON_DAY)}, {_agg()}
+SELECT 'stg_compliance_transactions' AS name, 'view' AS kind, (SELECT count(*) FROM staged) AS rows
+UNION ALL SELECT 'int_compliance_risk_analysis', 'table', (SELECT count(*) FROM marked)
+UNION ALL SELECT 'fct_compliance_transactions', 'table', (SELECT count(*) FROM staged)"""
+
+LINEAGE_TRACE_SQL = f"""WITH {_prelude(_ON_DAY)},
+r AS (SELECT id, count(*) AS raw_rows, max(batch_id) AS batch_id,
+             count(*) FILTER (WHERE trim(id, ' ') <> '' AND entity_id IS NOT NULL AND trim(entity_id, ' ') <> '') AS kept
+      FROM raw GROUP BY id)
+SELECT id, raw_rows, kept AS staging_rows, kept AS fact_rows, batch_id, CASE WHEN kept > 0 THEN {_RUN} END AS run_id FROM r"""
+
+TABLE_DIFF_SQL = """
+WITH norm AS (
+  SELECT id, timezone('UTC', transaction_date) AS transaction_date, entity_id, entity_type, transaction_type, amount,
+         currency, status, risk_score, compliance_flags, list_sort(map_entries(metadata)) AS metadata,
+         timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at, source_system, batch_id,
+         side
+  FROM (
+    SELECT *, 1 AS side FROM txn_source WHERE id IN (SELECT id FROM txn_reload)
+    UNION ALL
+    SELECT *, -1 FROM txn_reload
+  )
+),
+net AS (
+  SELECT * EXCLUDE (side), sum(side) AS n FROM norm
+  GROUP BY ALL HAVING sum(side) <> 0
+)
+SELECT * EXCLUDE (metadata, n), map_from_entries(metadata) AS metadata,
+       CASE WHEN n > 0 THEN 'left' ELSE 'right' END AS side, CAST(abs(n) AS BIGINT) AS copies
+FROM net"""
+
+# Change history: one open version per id from each snapshot, the second
+# closing and replacing changed versions.
+_SNAPSHOTS = """
+s1 AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT id, timezone('UTC', transaction_date) AS transaction_date, entity_id, entity_type, transaction_type, amount,
+           currency, status, risk_score, compliance_flags, metadata, timezone('UTC', created_at) AS created_at,
+           source_system, timezone('UTC', updated_at) AS updated_at,
+           row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, status DESC NULLS LAST,
+             transaction_date DESC NULLS LAST, entity_id DESC NULLS LAST, entity_type DESC NULLS LAST,
+             transaction_type DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST,
+             risk_score DESC NULLS LAST, compliance_flags DESC NULLS LAST, list_sort(map_entries(metadata)) DESC NULLS LAST,
+             created_at DESC NULLS LAST, source_system DESC NULLS LAST) AS rn
+    FROM txn_source WHERE id IS NOT NULL AND trim(id, ' ') <> ''
+  ) WHERE rn = 1
+),
+s2 AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT id, timezone('UTC', transaction_date) AS transaction_date, entity_id, entity_type, transaction_type, amount,
+           currency, status, risk_score, compliance_flags, metadata, timezone('UTC', created_at) AS created_at,
+           source_system, timezone('UTC', updated_at) AS updated_at,
+           row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, status DESC NULLS LAST,
+             transaction_date DESC NULLS LAST, entity_id DESC NULLS LAST, entity_type DESC NULLS LAST,
+             transaction_type DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST,
+             risk_score DESC NULLS LAST, compliance_flags DESC NULLS LAST, list_sort(map_entries(metadata)) DESC NULLS LAST,
+             created_at DESC NULLS LAST, source_system DESC NULLS LAST) AS rn
+    FROM txn_reload WHERE id IS NOT NULL AND trim(id, ' ') <> ''
+  ) WHERE rn = 1
+),
+changed AS (
+  SELECT s1.id FROM s1 JOIN s2 USING (id)
+  WHERE (s1.transaction_date, s1.entity_id, s1.entity_type, s1.transaction_type, s1.amount, s1.currency, s1.status,
+         s1.risk_score, s1.compliance_flags, list_sort(map_entries(s1.metadata)), s1.created_at, s1.source_system)
+        IS DISTINCT FROM
+        (s2.transaction_date, s2.entity_id, s2.entity_type, s2.transaction_type, s2.amount, s2.currency, s2.status,
+         s2.risk_score, s2.compliance_flags, list_sort(map_entries(s2.metadata)), s2.created_at, s2.source_system)
+),
+hist AS (
+  SELECT *, TIMESTAMP '2024-04-01' AS valid_from,
+         CASE WHEN id IN (SELECT id FROM changed) THEN TIMESTAMP '2024-04-15' END AS valid_to,
+         id NOT IN (SELECT id FROM changed) AS is_current
+  FROM s1
+  UNION ALL
+  SELECT *, TIMESTAMP '2024-04-15', CAST(NULL AS TIMESTAMP), true
+  FROM s2 WHERE id IN (SELECT id FROM changed) OR id NOT IN (SELECT id FROM s1)
+)"""
+
+SCD2_SNAPSHOT_SQL = f"WITH {_SNAPSHOTS} SELECT * FROM hist"
+
+AS_OF_READ_SQL = f"""WITH {_SNAPSHOTS}
+SELECT * EXCLUDE (valid_from, valid_to, is_current) FROM hist
+WHERE valid_from <= TIMESTAMP '2024-04-20' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-04-20')"""
+
+EXPIRE_VERSIONS_SQL = f"""WITH {_SNAPSHOTS}
+SELECT * FROM hist WHERE valid_to IS NULL OR valid_to >= TIMESTAMP '2024-04-20'"""
+
+ENTITY_MASTER_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT entity_id, entity_type, legal_name, country_code, segment,
+         coalesce(try_strptime(updated_at, '%Y-%m-%d %H:%M:%S'), try_strptime(updated_at, '%Y-%m-%dT%H:%M:%S'),
+                  try_strptime(updated_at, '%d/%m/%Y %H:%M')) AS valid_from
+  FROM entity_master
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY entity_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY entity_id ORDER BY valid_from) IS NULL AS is_current
+FROM v WHERE valid_from IS NOT NULL"""
+
+RETENTION_SPLIT_SQL = f"""WITH {_prelude()}
+SELECT transaction_id, entity_id, transaction_date,
+       CASE WHEN transaction_date < TIMESTAMP '2024-02-15' THEN 'expired'
+            WHEN transaction_date < TIMESTAMP '2030-02-15' THEN 'archive' ELSE 'keep' END AS retention_class
+FROM staged"""
+
+DAILY_BACKFILL_SQL = f"""{_SPAN_RAW},
+dstaged AS (
+  SELECT * REPLACE (CAST(transaction_date AS DATE) AS processing_date) FROM staged
+  WHERE transaction_date >= TIMESTAMP '2024-01-01' AND transaction_date < TIMESTAMP '2024-04-01'
+),
+{_AGG.replace("FROM staged", "FROM dstaged").format(keys="processing_date, entity_id, entity_type", as_of=_AS_OF, composite=_COMPOSITE)}
+{_profile_select("processing_date", "CAST(processing_date AS TIMESTAMP) + INTERVAL 26 HOUR")}"""
+
+TRANSACTION_FACT_SQL = f"""WITH {_prelude(_ON_DAY)}, {_agg()}, prof AS ({_profile_select(_DAY, _CLOCK)})
+SELECT s.transaction_id, s.entity_id, s.entity_type, s.transaction_date, CAST(s.transaction_date AS DATE) AS transaction_date_key,
+       CAST(year(s.transaction_date) AS INTEGER) AS transaction_year, CAST(month(s.transaction_date) AS INTEGER) AS transaction_month,
+       CAST(day(s.transaction_date) AS INTEGER) AS transaction_day, CAST(hour(s.transaction_date) AS INTEGER) AS transaction_hour,
+       CAST(dayofweek(s.transaction_date) + 1 AS INTEGER) AS transaction_day_of_week,
+       s.transaction_type, s.currency, s.status, s.source_system, s.amount, s.amount_usd, s.risk_score, s.risk_level,
+       p.avg_risk_score AS entity_avg_risk_score, p.max_risk_score AS entity_max_risk_score,
+       p.high_risk_percentage AS entity_high_risk_percentage, p.composite_risk_score AS entity_composite_risk_score,
+       s.compliance_flags, s.requires_review, p.is_critical_risk, p.has_pending_reviews, p.has_suspicious_activity,
+       p.is_inactive_entity, p.total_transactions AS entity_total_transactions, p.total_amount_usd AS entity_total_amount_usd,
+       p.high_risk_count AS entity_high_risk_count, p.medium_risk_count AS entity_medium_risk_count,
+       p.low_risk_count AS entity_low_risk_count, p.requires_review_count AS entity_requires_review_count,
+       p.suspicious_count AS entity_suspicious_count, p.entity_risk_classification,
+       p.first_transaction_date AS entity_first_transaction_date, p.last_transaction_date AS entity_last_transaction_date,
+       p.days_since_last_transaction AS entity_days_since_last_transaction, s.has_negative_amount, s.has_invalid_risk_score,
+       s.batch_id, s.processing_date, s.ingestion_timestamp, s.loaded_at, s.run_id,
+       {_DAY} AS mart_processing_date, {_CLOCK} AS mart_loaded_at
+FROM staged s LEFT JOIN prof p ON s.entity_id = p.entity_id AND s.entity_type = p.entity_type"""
+
+RELOAD_DAY_SQL = f"""WITH {_prelude(_ON_DAY)},
+rl AS (
+  SELECT DISTINCT id, timezone('UTC', transaction_date) AS transaction_date, entity_id,
+         upper(trim(entity_type, ' ')) AS entity_type, upper(trim(transaction_type, ' ')) AS transaction_type, amount,
+         upper(trim(currency, ' ')) AS currency,
+         CAST(CASE upper(trim(currency, ' ')) WHEN 'BRL' THEN amount * 0.19 WHEN 'EUR' THEN amount * 1.08 ELSE amount END AS DOUBLE) AS amount_usd,
+         upper(trim(status, ' ')) AS status, risk_score,
+         CASE WHEN risk_score >= 80 THEN 'HIGH' WHEN risk_score >= 50 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level,
+         compliance_flags,
+         (coalesce(risk_score >= 70, false) OR coalesce(list_contains(compliance_flags, 'SUSPICIOUS'), false)) AS requires_review,
+         metadata, timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at, source_system,
+         'batch_2024-02-15_1708135200000' AS batch_id, {_DAY} AS processing_date,
+         TIMESTAMP '2024-02-17 02:00:00' AS ingestion_timestamp
+  FROM txn_reload
+  WHERE timezone('UTC', transaction_date) >= {_DAY_START} AND timezone('UTC', transaction_date) < {_DAY_END}
+)
+SELECT * FROM raw WHERE id IS NULL OR id NOT IN (SELECT id FROM rl)
+UNION ALL SELECT rl.* FROM raw JOIN rl ON raw.id = rl.id
+UNION ALL SELECT * FROM rl WHERE id NOT IN (SELECT id FROM raw WHERE id IS NOT NULL)"""
+
+AUDIT_RECORD_SQL = f"""WITH {_prelude(_ON_DAY)}
+SELECT 'ingestion_1708048800000' AS execution_id, '2024-02-15' AS processing_date, 'ingestion' AS pipeline_stage,
+       'compliance_data' AS dataset_name, 'completed' AS status, (SELECT count(*) FROM raw) AS record_count,
+       '2024-02-16T02:00:00' AS execution_timestamp, 'jdbc' AS source_type, '/data/raw' AS destination_path,
+       'success' AS result"""
+
+STREAM_QUALITY_MONITOR_SQL = f"""WITH {_DECODED_MESSAGES}
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS window_start,
+       date_trunc('hour', timezone('UTC', "timestamp")) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS messages,
+       count(*) FILTER (WHERE corrupt_record IS NOT NULL) AS undecodable,
+       count(*) FILTER (WHERE corrupt_record IS NULL AND (id IS NULL OR trim(id, ' ') = '')) AS invalid_id,
+       count(*) FILTER (WHERE corrupt_record IS NULL AND (entity_id IS NULL OR trim(entity_id, ' ') = '')) AS invalid_entity_id,
+       count(*) FILTER (WHERE corrupt_record IS NULL AND amount < 0) AS negative_amount,
+       count(*) FILTER (WHERE corrupt_record IS NULL AND (risk_score < 0 OR risk_score > 100)) AS invalid_risk_score
+FROM decoded GROUP BY 1, 2"""
+
+REQUIRED_COLUMNS_SQL = """
+SELECT c AS column_name, c IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'txn_source') AS present
+FROM (VALUES ('id'), ('transaction_date'), ('entity_id'), ('entity_type'), ('transaction_type'), ('status'),
+             ('created_at'), ('updated_at'), ('source_system'), ('batch_id')) v(c)"""
+
 
 def reference_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -483,4 +739,23 @@ def reference_queries() -> dict[str, str]:
         "recent_runs": RECENT_RUNS_SQL,
         "run_kpis": RUN_KPIS_SQL,
         "lookup_load": LOOKUP_LOAD_SQL,
+        "topic_decode": TOPIC_DECODE_SQL,
+        "ingest_topic": INGEST_TOPIC_SQL,
+        "partition_scan": PARTITION_SCAN_SQL,
+        "clustered_rewrite": CLUSTERED_REWRITE_SQL,
+        "partitioned_write": PARTITIONED_WRITE_SQL,
+        "materialize_layers": MATERIALIZE_LAYERS_SQL,
+        "lineage_trace": LINEAGE_TRACE_SQL,
+        "table_diff": TABLE_DIFF_SQL,
+        "scd2_snapshot": SCD2_SNAPSHOT_SQL,
+        "as_of_read": AS_OF_READ_SQL,
+        "expire_versions": EXPIRE_VERSIONS_SQL,
+        "entity_master_history": ENTITY_MASTER_HISTORY_SQL,
+        "retention_split": RETENTION_SPLIT_SQL,
+        "daily_backfill": DAILY_BACKFILL_SQL,
+        "transaction_fact": TRANSACTION_FACT_SQL,
+        "reload_day": RELOAD_DAY_SQL,
+        "audit_record": AUDIT_RECORD_SQL,
+        "stream_quality_monitor": STREAM_QUALITY_MONITOR_SQL,
+        "required_columns": REQUIRED_COLUMNS_SQL,
     }
