@@ -3,9 +3,11 @@
 A message whose trimmed id is non-blank and equals that of an earlier message
 at most ``delay`` older (in publish time) is a redelivery and is dropped.
 Spark's ``dropDuplicatesWithinWatermark`` measures the window from the first
-copy only, so the rule is kept exactly with a small stateful operator: per id
-it remembers the publish time of the latest copy, and the state expires once
-the watermark has passed that time plus the delay. Only the raw message
+copy only, so the rule is kept exactly with a small stateful operator. Ids are
+hashed into buckets; each bucket's state maps its recently seen ids to the
+publish time of their latest copy, and an entry is evicted once the watermark
+has passed that time plus the delay. The operator runs once per bucket and
+micro-batch, vectorised with pandas over Arrow batches. Only the raw message
 columns pass through it; decoding and staging stay in the JVM.
 """
 
@@ -36,7 +38,12 @@ _PASSED = T.StructType(
         T.StructField("value", T.BinaryType()),
     ]
 )
-_STATE = T.StructType([T.StructField("last_seen_us", T.LongType())])
+_STATE = T.StructType(
+    [
+        T.StructField("ids", T.ArrayType(T.StringType())),
+        T.StructField("last_seen_us", T.ArrayType(T.LongType())),
+    ]
+)
 
 # The state function is the only Python that runs on executors; ship it by
 # value so that executors need no installed copy of this package.
@@ -50,28 +57,48 @@ def _interval_micros(delay: str) -> int:
 
 
 def _redelivery_filter(delay_us: int):
+    """State function of one bucket of ids: drops redeliveries, vectorised
+    over the bucket's rows of the micro-batch.
+
+    State: for each id of the bucket seen recently, the publish time of its
+    latest message. An entry is evicted once the watermark has passed that
+    time plus the delay, since no later message can then be within the delay.
+    """
+
     def keep_first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-        stamps = rows["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in stamps:
-            keep.append(last is None or t - last > delay_us)
-            last = int(t) if last is None else max(last, int(t))
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + delay_us // 1000)
-        yield rows.loc[keep, list(_PASSED.fieldNames())]
+        rows["_t"] = rows["timestamp"].to_numpy().astype("datetime64[us]").astype("int64")
+        rows = rows.sort_values(["_key", "_t", "partition", "offset"], kind="stable").reset_index(drop=True)
+        known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        prev = rows.groupby("_key", sort=False)["_t"].shift(1)
+        first = prev.isna()
+        prev[first] = rows.loc[first, "_key"].map(known)
+        keep = prev.isna() | (rows["_t"] - prev > delay_us)
+        latest = rows.groupby("_key", sort=False)["_t"].max()
+        if known:
+            latest = pd.concat([latest, pd.Series(known, dtype="int64")]).groupby(level=0).max()
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        latest = latest[latest + delay_us >= watermark_us]
+        if len(latest):
+            state.update((list(latest.index), [int(t) for t in latest.to_numpy()]))
+            state.setTimeoutTimestamp(int(latest.max()) // 1000 + delay_us // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        yield rows.loc[keep.to_numpy(), list(_PASSED.fieldNames())]
 
     return keep_first_copies
 
 
-def drop_redeliveries(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
+def drop_redeliveries(messages: DataFrame, delay: str = "1 hour", buckets: int = 256) -> DataFrame:
     """Messages without redeliveries, as defined above. Messages whose id is
-    null or blank pass through: they are never redeliveries."""
+    null or blank pass through: they are never redeliveries.
+
+    Ids are hashed into ``buckets`` state groups, so the Python state function
+    runs once per bucket and micro-batch (not once per id), on Arrow batches.
+    """
     text = F.col("value").cast("string")
     ok = is_json_object_text(text)
     raw_id = F.try_variant_get(F.when(ok, F.try_parse_json(text)), "$.id", "string")
@@ -79,8 +106,8 @@ def drop_redeliveries(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
         "partition", "offset", "timestamp", "value", F.when(~is_blank(raw_id), trim_spaces(raw_id)).alias("_key")
     )
     blank = keyed.where(F.col("_key").isNull()).select(*_PASSED.fieldNames())
-    candidates = keyed.where(F.col("_key").isNotNull())
-    kept = candidates.groupBy("_key").applyInPandasWithState(
+    candidates = keyed.where(F.col("_key").isNotNull()).withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
+    kept = candidates.groupBy("_bucket").applyInPandasWithState(
         _redelivery_filter(_interval_micros(delay)),
         outputStructType=_PASSED,
         stateStructType=_STATE,
