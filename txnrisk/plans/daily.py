@@ -27,7 +27,7 @@ from txnrisk.plans.ingest import ingest
 from txnrisk.schema import PROFILE_COLUMNS
 from txnrisk.sources.layers import day_path, write_day
 
-GATE_COLUMNS = ["layer", "rule_id", "severity", "rows_checked", "rows_failed", "passed", "blocking"]
+GATE_SCHEMA = "layer string, rule_id string, severity string, rows_checked bigint, rows_failed bigint, passed boolean, blocking boolean"
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def run_day(
         # Results are small (one row per rule); keep them as local rows so
         # that later writes cannot change what was recorded.
         rows = _gate_rows(evaluate(df, stage_rules[layer])).collect()
-        gathered.append(spark.createDataFrame(rows, _gate_schema()))
+        gathered.append(spark.createDataFrame(rows, GATE_SCHEMA))
         return not any(r["blocking"] for r in rows)
 
     ok = False
@@ -100,13 +100,9 @@ def run_day(
     return results
 
 
-def _gate_schema() -> str:
-    return "layer string, rule_id string, severity string, rows_checked bigint, rows_failed bigint, passed boolean, blocking boolean"
-
-
 def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     if not parts:
-        return spark.createDataFrame([], _gate_schema())
+        return spark.createDataFrame([], GATE_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,8 @@ integer arithmetic, as the jobs do, so both sides agree to the cent.
 
 from __future__ import annotations
 
+from txnrisk.schema import FACT_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+
 # Day under review, its load clock, batch id, as-of instant and run id.
 _DAY = "DATE '2024-02-15'"
 _DAY_START = "TIMESTAMP '2024-02-15 00:00:00'"
@@ -629,25 +631,6 @@ dstaged AS (
 {_AGG.replace("FROM staged", "FROM dstaged").format(keys="processing_date, entity_id, entity_type", as_of=_AS_OF, composite=_COMPOSITE)}
 {_profile_select("processing_date", "CAST(processing_date AS TIMESTAMP) + INTERVAL 26 HOUR")}"""
 
-TRANSACTION_FACT_SQL = f"""WITH {_prelude(_ON_DAY)}, {_agg()}, prof AS ({_profile_select(_DAY, _CLOCK)})
-SELECT s.transaction_id, s.entity_id, s.entity_type, s.transaction_date, CAST(s.transaction_date AS DATE) AS transaction_date_key,
-       CAST(year(s.transaction_date) AS INTEGER) AS transaction_year, CAST(month(s.transaction_date) AS INTEGER) AS transaction_month,
-       CAST(day(s.transaction_date) AS INTEGER) AS transaction_day, CAST(hour(s.transaction_date) AS INTEGER) AS transaction_hour,
-       CAST(dayofweek(s.transaction_date) + 1 AS INTEGER) AS transaction_day_of_week,
-       s.transaction_type, s.currency, s.status, s.source_system, s.amount, s.amount_usd, s.risk_score, s.risk_level,
-       p.avg_risk_score AS entity_avg_risk_score, p.max_risk_score AS entity_max_risk_score,
-       p.high_risk_percentage AS entity_high_risk_percentage, p.composite_risk_score AS entity_composite_risk_score,
-       s.compliance_flags, s.requires_review, p.is_critical_risk, p.has_pending_reviews, p.has_suspicious_activity,
-       p.is_inactive_entity, p.total_transactions AS entity_total_transactions, p.total_amount_usd AS entity_total_amount_usd,
-       p.high_risk_count AS entity_high_risk_count, p.medium_risk_count AS entity_medium_risk_count,
-       p.low_risk_count AS entity_low_risk_count, p.requires_review_count AS entity_requires_review_count,
-       p.suspicious_count AS entity_suspicious_count, p.entity_risk_classification,
-       p.first_transaction_date AS entity_first_transaction_date, p.last_transaction_date AS entity_last_transaction_date,
-       p.days_since_last_transaction AS entity_days_since_last_transaction, s.has_negative_amount, s.has_invalid_risk_score,
-       s.batch_id, s.processing_date, s.ingestion_timestamp, s.loaded_at, s.run_id,
-       {_DAY} AS mart_processing_date, {_CLOCK} AS mart_loaded_at
-FROM staged s LEFT JOIN prof p ON s.entity_id = p.entity_id AND s.entity_type = p.entity_type"""
-
 RELOAD_DAY_SQL = f"""WITH {_prelude(_ON_DAY)},
 rl AS (
   SELECT DISTINCT id, timezone('UTC', transaction_date) AS transaction_date, entity_id,
@@ -691,6 +674,115 @@ FROM (VALUES ('id'), ('transaction_date'), ('entity_id'), ('entity_type'), ('tra
              ('created_at'), ('updated_at'), ('source_system'), ('batch_id')) v(c)"""
 
 
+# Rule evaluation: each layer as (row, column, value as text) cells, checked
+# against the configured rules of that layer.
+_LAYER_COLUMNS = {
+    "raw": RAW_COLUMNS,
+    "staging": STAGED_COLUMNS,
+    "profile": PROFILE_COLUMNS,
+    "fact": FACT_COLUMNS,
+}
+
+
+def _cells(layer: str, cte: str) -> str:
+    cols = _LAYER_COLUMNS[layer]
+    names = ", ".join(f"'{c}'" for c in cols)
+    values = ", ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+    return f"SELECT '{layer}' AS layer, _row, unnest([{names}]) AS column_name, unnest([{values}]) AS v FROM (SELECT row_number() OVER () AS _row, * FROM {cte})"
+
+
+_FAILS = """CASE r.kind
+  WHEN 'not_null' THEN c.v IS NULL
+  WHEN 'range' THEN c.v IS NOT NULL AND ((r.min_value IS NOT NULL AND TRY_CAST(c.v AS DOUBLE) < r.min_value)
+                                      OR (r.max_value IS NOT NULL AND TRY_CAST(c.v AS DOUBLE) > r.max_value))
+  WHEN 'in_set' THEN c.v IS NOT NULL AND NOT list_contains(r.allowed, c.v)
+  WHEN 'length' THEN c.v IS NOT NULL AND ((r.min_value IS NOT NULL AND length(c.v) < r.min_value)
+                                       OR (r.max_value IS NOT NULL AND length(c.v) > r.max_value))
+END"""
+
+
+def _rule_results(layers: dict[str, str]) -> str:
+    """CTEs ``cells``, ``layer_rows`` and ``results`` for the given layer CTEs."""
+    cells = "\nUNION ALL\n".join(_cells(name, cte) for name, cte in layers.items())
+    counts = "\nUNION ALL\n".join(f"SELECT '{name}' AS layer, count(*) AS n FROM {cte}" for name, cte in layers.items())
+    return f"""
+cells AS ({cells}),
+layer_rows AS ({counts}),
+results AS (
+  SELECT r.rule_id, r.layer, r.column_name, r.kind, r.severity, lr.n AS rows_checked,
+         (SELECT count(*) FROM cells c WHERE c.layer = r.layer AND c.column_name = r.column_name AND {_FAILS}) AS rows_failed
+  FROM dq_rules r JOIN layer_rows lr ON lr.layer = r.layer
+)"""
+
+
+_FACT_SELECT = """
+SELECT s.transaction_id, s.entity_id, s.entity_type, s.transaction_date, CAST(s.transaction_date AS DATE) AS transaction_date_key,
+       CAST(year(s.transaction_date) AS INTEGER) AS transaction_year, CAST(month(s.transaction_date) AS INTEGER) AS transaction_month,
+       CAST(day(s.transaction_date) AS INTEGER) AS transaction_day, CAST(hour(s.transaction_date) AS INTEGER) AS transaction_hour,
+       CAST(dayofweek(s.transaction_date) + 1 AS INTEGER) AS transaction_day_of_week,
+       s.transaction_type, s.currency, s.status, s.source_system, s.amount, s.amount_usd, s.risk_score, s.risk_level,
+       p.avg_risk_score AS entity_avg_risk_score, p.max_risk_score AS entity_max_risk_score,
+       p.high_risk_percentage AS entity_high_risk_percentage, p.composite_risk_score AS entity_composite_risk_score,
+       s.compliance_flags, s.requires_review, p.is_critical_risk, p.has_pending_reviews, p.has_suspicious_activity,
+       p.is_inactive_entity, p.total_transactions AS entity_total_transactions, p.total_amount_usd AS entity_total_amount_usd,
+       p.high_risk_count AS entity_high_risk_count, p.medium_risk_count AS entity_medium_risk_count,
+       p.low_risk_count AS entity_low_risk_count, p.requires_review_count AS entity_requires_review_count,
+       p.suspicious_count AS entity_suspicious_count, p.entity_risk_classification,
+       p.first_transaction_date AS entity_first_transaction_date, p.last_transaction_date AS entity_last_transaction_date,
+       p.days_since_last_transaction AS entity_days_since_last_transaction, s.has_negative_amount, s.has_invalid_risk_score,
+       s.batch_id, s.processing_date, s.ingestion_timestamp, s.loaded_at, s.run_id,
+       DATE '2024-02-15' AS mart_processing_date, TIMESTAMP '2024-02-16 02:00:00' AS mart_loaded_at
+FROM staged s LEFT JOIN prof p ON s.entity_id = p.entity_id AND s.entity_type = p.entity_type"""
+
+TRANSACTION_FACT_SQL = f"""WITH {_prelude(_ON_DAY)}, {_agg()}, prof AS ({_profile_select(_DAY, _CLOCK)}) {_FACT_SELECT}"""
+
+_WHOLE_LAYERS = f"""WITH {_prelude()}, {_agg()},
+prof AS ({_profile_select(_SPAN_END, _CLOCK)}),
+fact AS ({_FACT_SELECT}),
+{_rule_results({"raw": "raw", "staging": "staged", "profile": "prof", "fact": "fact"})}"""
+
+RULE_SUITE_SQL = f"""{_WHOLE_LAYERS}
+SELECT rule_id, layer, column_name, kind, severity, rows_checked, rows_failed, rows_failed = 0 AS passed FROM results"""
+
+QUALITY_GATE_SQL = f"""{_WHOLE_LAYERS},
+layers AS (SELECT * FROM (VALUES (0, 'raw'), (1, 'staging'), (2, 'profile'), (3, 'fact')) v(o, layer)),
+g AS (
+  SELECT layer, count(*) AS rules, count(*) FILTER (WHERE rows_failed = 0) AS rules_passed,
+         count(*) FILTER (WHERE rows_failed > 0 AND severity = 'error') AS error_failures
+  FROM results GROUP BY layer
+)
+SELECT l.layer, coalesce(g.rules, 0) AS rules, coalesce(g.rules_passed, 0) AS rules_passed,
+       CASE WHEN g.rules > 0 THEN {_pct('g.rules_passed', 'g.rules')} END AS pass_rate,
+       coalesce(g.error_failures, 0) AS error_failures,
+       sum(coalesce(g.error_failures, 0)) OVER (ORDER BY l.o ROWS UNBOUNDED PRECEDING) = 0 AS proceed
+FROM layers l LEFT JOIN g USING (layer)"""
+
+FAILED_ROWS_SQL = f"""WITH {_prelude()},
+numbered AS (SELECT row_number() OVER () AS _row, * FROM raw),
+cells AS (
+  SELECT _row, unnest([{", ".join(f"'{c}'" for c in RAW_COLUMNS)}]) AS column_name,
+         unnest([{", ".join(f"CAST({c} AS VARCHAR)" for c in RAW_COLUMNS)}]) AS v
+  FROM numbered
+)
+SELECT r.rule_id, r.severity, n.id, n.entity_id, n.transaction_date, r.column_name, c.v AS failed_value
+FROM dq_rules r JOIN cells c ON r.layer = 'raw' AND c.column_name = r.column_name
+JOIN numbered n ON n._row = c._row
+WHERE {_FAILS}"""
+
+GATED_DAILY_RUN_SQL = f"""WITH {_prelude(_ON_DAY)}, {_agg()},
+prof AS ({_profile_select(_DAY, _CLOCK)}),
+fact AS ({_FACT_SELECT}),
+{_rule_results({"raw": "raw", "staging": "staged", "profile": "prof", "fact": "fact"})},
+ordered AS (
+  SELECT *, rows_failed > 0 AND severity = 'error' AS blocking,
+         CASE layer WHEN 'raw' THEN 0 WHEN 'staging' THEN 1 WHEN 'profile' THEN 2 ELSE 3 END AS o
+  FROM results
+),
+first_block AS (SELECT coalesce(min(o), 99) AS o FROM ordered WHERE blocking)
+SELECT layer, rule_id, severity, rows_checked, rows_failed, rows_failed = 0 AS passed, blocking
+FROM ordered WHERE o <= (SELECT o FROM first_block)"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -758,4 +850,8 @@ def reference_queries() -> dict[str, str]:
         "audit_record": AUDIT_RECORD_SQL,
         "stream_quality_monitor": STREAM_QUALITY_MONITOR_SQL,
         "required_columns": REQUIRED_COLUMNS_SQL,
+        "rule_suite": RULE_SUITE_SQL,
+        "quality_gate": QUALITY_GATE_SQL,
+        "failed_rows": FAILED_ROWS_SQL,
+        "gated_daily_run": GATED_DAILY_RUN_SQL,
     }

@@ -60,6 +60,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Set the session time zone to UTC, the calendar of every job: days,
+    hours and weekdays of transactions are UTC whatever the cluster default."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read a stored Parquet table by name."""
+    """Read a stored Parquet table by name, in the UTC calendar of the jobs."""
+    use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))

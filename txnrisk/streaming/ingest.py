@@ -138,7 +138,3 @@ def stage_stream(messages: DataFrame, ctx: RunContext, delay: str = "1 hour", po
     staged = stage(enrich_columns(stamped, policy), ctx, policy).withColumn("loaded_at", F.current_timestamp())
     return staged, quarantine
 
-
-def decode_all(messages: DataFrame) -> DataFrame:
-    """Decoded messages of a stream, corrupt ones included (for monitoring)."""
-    return decode_messages(messages, keep=("partition", "offset", "timestamp"))
