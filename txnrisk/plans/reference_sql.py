@@ -783,6 +783,24 @@ SELECT layer, rule_id, severity, rows_checked, rows_failed, rows_failed = 0 AS p
 FROM ordered WHERE o <= (SELECT o FROM first_block)"""
 
 
+def _hmac_hex(column: str, secret: bytes) -> str:
+    """HMAC-SHA-256 of a text column as lower-case hex, from ``sha256`` over
+    binary with the key's inner and outer pads."""
+    key = secret.ljust(64, b"\x00")
+    inner = bytes(b ^ 0x36 for b in key).hex()
+    outer = bytes(b ^ 0x5C for b in key).hex()
+    return f"CASE WHEN {column} IS NOT NULL THEN sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode({column})))) END"
+
+
+MASK_SENSITIVE_SQL = f"""
+SELECT {_hmac_hex("id", b"mask-key-0001")} AS id, timezone('UTC', transaction_date) AS transaction_date,
+       {_hmac_hex("entity_id", b"mask-key-0001")} AS entity_id, entity_type, transaction_type, amount, currency, status,
+       risk_score, compliance_flags,
+       map_from_entries(list_transform(map_entries(metadata), lambda e: struct_pack(key := e.key, value := '****'))) AS metadata,
+       timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at, source_system, batch_id
+FROM txn_source"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -854,4 +872,5 @@ def reference_queries() -> dict[str, str]:
         "quality_gate": QUALITY_GATE_SQL,
         "failed_rows": FAILED_ROWS_SQL,
         "gated_daily_run": GATED_DAILY_RUN_SQL,
+        "mask_sensitive": MASK_SENSITIVE_SQL,
     }
