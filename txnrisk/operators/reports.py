@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.text import is_blank, trim_spaces
+from txnrisk.operators.joins import BROADCAST_ROW_LIMIT, measured
 from txnrisk.schema import ENTITY_KEYS, PROFILE_COLUMNS
 
 # Alert names of the four profile flags.
@@ -63,14 +64,17 @@ def outliers(df: DataFrame, value: str = "amount_usd", by: str = "transaction_ty
     their group's mean (null is a group). Groups with fewer than two values or
     no spread give no rows.
 
-    Group statistics are one small aggregate (a row per group) joined back on
-    the group with null-safe equality; adaptive execution broadcasts it.
+    Group statistics are one aggregate (a row per group), materialised and
+    counted, then broadcast back to the rows when the count is small, so the
+    rows are never shuffled on the (few, hot) group keys.
     """
     v = F.col(value).cast("double")
     stats = df.groupBy(F.col(by).alias("_g")).agg(
         F.avg(v).alias("group_mean"), F.stddev_samp(v).alias("group_stddev"), F.count(v).alias("_n")
     ).where((F.col("_n") >= 2) & (F.col("group_stddev") > 0))
-    joined = df.join(stats, df[by].eqNullSafe(stats["_g"]), "inner")
+    stored, groups = measured(stats)
+    side = F.broadcast(stored) if groups <= BROADCAST_ROW_LIMIT else stored
+    joined = df.join(side, df[by].eqNullSafe(side["_g"]), "inner")
     z = (F.col(value).cast("double") - F.col("group_mean")) / F.col("group_stddev")
     return joined.where(F.col(value).isNotNull() & (F.abs(z) > F.lit(k))).select(
         "transaction_id", "entity_id", F.col(by), F.col(value), "group_mean", "group_stddev", z.alias("z_score")

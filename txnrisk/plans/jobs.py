@@ -142,11 +142,15 @@ def entity_risk_profile(spark: SparkSession, tables_dir: str, s: JobSettings = D
 
 
 def transaction_fact(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
-    """Fact table of the day under review, stored as its day."""
+    """Fact table of the day under review, stored as its day.
+
+    The day's profile is stored first and the fact joins the stored profile,
+    so the join strategy is chosen on the profile's real size."""
     ws = workspace(spark, "fact")
     ctx = s.context()
     staged = stage(day_raw(spark, tables_dir, s), ctx).checkpoint(eager=True)
-    profile = entities.entity_profile(staged, ctx)
+    layers.write_day(entities.entity_profile(staged, ctx), f"{ws}/profile", s.day, sub_partition=None)
+    profile = daily.stored_profiles(spark, f"{ws}/profile", s.day, s.day)
     layers.write_day(marts.fact(staged, profile, ctx), f"{ws}/fact", s.day, sub_partition=None)
     return layers.read_day(spark, f"{ws}/fact", s.day).select(*FACT_COLUMNS)
 
