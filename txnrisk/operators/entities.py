@@ -178,6 +178,7 @@ def entity_profile(
 
 
 def entity_statistics(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Rows, USD total and score statistics per entity group."""
     agg = entity_aggregates(staged, policy)
     return agg.select(
         *ENTITY_KEYS,
@@ -191,6 +192,7 @@ def entity_statistics(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 
 def entity_risk_mix(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Counts by risk level, reviews, suspicious rows and high-risk share per entity group."""
     agg = with_risk_share(entity_aggregates(staged, policy))
     return agg.select(
         *ENTITY_KEYS,
@@ -204,6 +206,7 @@ def entity_risk_mix(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 
 
 def entity_recency(staged: DataFrame, ctx: RunContext, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """First and last transaction and whole days since the last one per entity group."""
     agg = with_recency(entity_aggregates(staged, policy), ctx)
     return agg.select(*ENTITY_KEYS, "first_transaction_date", "last_transaction_date", "days_since_last_transaction")
 
@@ -217,6 +220,7 @@ def watchlist(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def entity_classes(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Class from the rounded high-risk share, per entity group."""
     agg = with_risk_share(entity_aggregates(staged, policy))
     return agg.select(*ENTITY_KEYS, "high_risk_percentage", classification(policy).alias("entity_risk_classification"))
 
@@ -228,5 +232,6 @@ def composite_scores(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 
 def entity_alerts(staged: DataFrame, ctx: RunContext, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The four never-null alert flags per entity group."""
     scored = scored_entities(staged, ctx, policy)
     return scored.select(*ENTITY_KEYS, *alert_flags(policy))

@@ -4,9 +4,10 @@ Rows close in entity and time share files, so Parquet's per-file and
 per-row-group min/max statistics let filters on either column skip data.
 
 The key interleaves the bits of two 32-bit coordinates, both computed with
-built-in expressions: a hash-free rank of the entity id (its leading bytes)
-and the transaction time in minutes. Spark range-partitions on the key
-(sampling to find balanced bounds) and sorts each partition by it.
+built-in expressions: an order-preserving coordinate of the entity id (its
+numeric tail, or else its leading bytes) and the transaction time in minutes.
+Spark range-partitions on the key (sampling to find balanced bounds) and sorts
+each partition by it.
 """
 
 from __future__ import annotations

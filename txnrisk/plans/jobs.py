@@ -33,10 +33,12 @@ from txnrisk.sources.lookup import type_lookup
 
 
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source transaction table in its 15 columns."""
     return read_table(spark, tables_dir, "txn_source").select(*SOURCE_COLUMNS)
 
 
 def day_range(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
+    """The half-open UTC range ``[day 00:00, day+1 00:00)``."""
     start = dt.datetime.combine(day, dt.time(0), tzinfo=UTC)
     return start, start + dt.timedelta(days=1)
 
@@ -49,6 +51,7 @@ def on_day(df: DataFrame, day: dt.date, ts: str = "transaction_date") -> DataFra
 
 
 def day_transactions(spark: SparkSession, tables_dir: str, day: dt.date) -> DataFrame:
+    """Source rows whose transaction time falls on ``day`` (UTC); null times belong to no day."""
     return on_day(transactions(spark, tables_dir), day)
 
 
@@ -63,6 +66,7 @@ def staged_rows(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS)
 
 
 def rules(spark: SparkSession, tables_dir: str) -> list:
+    """The configured data-quality rules (a small table, read on the driver)."""
     return quality.load_rules(read_table(spark, tables_dir, "dq_rules"))
 
 
@@ -122,6 +126,7 @@ def reload_day_job(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAUL
 
 
 def day_raw(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The raw layer of the day under review, as the daily load writes it."""
     return ingest_job(spark, tables_dir, s)
 
 
@@ -241,48 +246,59 @@ def lookup_load(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS)
 
 
 def required_columns(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """One row per required column with whether the source table has it; a load stops on any false."""
     return enrich.column_presence(read_table(spark, tables_dir, "txn_source"))
 
 
 def stamp_batch(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every source row with the run's batch id, processing date and ingestion time stamped on."""
     return enrich.stamp_batch(transactions(spark, tables_dir), s.context())
 
 
 def normalize_codes(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every source row with its four code columns trimmed of spaces and upper-cased."""
     return enrich.normalize_codes(transactions(spark, tables_dir))
 
 
 def convert_to_usd(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every source row's amount in US dollars at the fixed rates (unknown currencies 1:1)."""
     out = enrich.to_usd(enrich.normalize_codes(transactions(spark, tables_dir), ["currency"]))
     return out.select("id", "currency", "amount", "amount_usd")
 
 
 def risk_level(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every source row's risk level from its score: HIGH, MEDIUM or LOW (null scores are LOW)."""
     return enrich.with_risk_level(transactions(spark, tables_dir)).select("id", "risk_score", "risk_level")
 
 
 def requires_review(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every source row's manual-review flag: high score or an exact SUSPICIOUS flag."""
     out = enrich.with_review_flag(transactions(spark, tables_dir))
     return out.select("id", "risk_score", "compliance_flags", "requires_review")
 
 
 def enrich_transactions(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The whole table as the 20-column raw layer of one load."""
     return raw_rows(spark, tables_dir, s)
 
 
 def staging_clean(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The raw layer cleaned for staging (ids trimmed, codes renormalised, USD in cents); nothing dropped."""
     return clean(raw_rows(spark, tables_dir, s))
 
 
 def quality_flags(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The four never-null quality flags of every raw row."""
     return flags_of(raw_rows(spark, tables_dir, s))
 
 
 def drop_invalid_keys(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Cleaned rows whose transaction and entity ids are usable; other defects stay."""
     return valid_rows(clean(raw_rows(spark, tables_dir, s)))
 
 
 def null_profile(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Null counts of the required columns over the whole table; reported, never fatal."""
     return enrich.null_profile(read_table(spark, tables_dir, "txn_source"))
 
 
@@ -290,30 +306,37 @@ def null_profile(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS
 
 
 def entity_statistics(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per entity: rows, USD total and risk-score statistics over all staged rows."""
     return entities.entity_statistics(staged_rows(spark, tables_dir, s))
 
 
 def entity_risk_mix(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per entity: counts by risk level, reviews, suspicious rows and the high-risk share."""
     return entities.entity_risk_mix(staged_rows(spark, tables_dir, s))
 
 
 def entity_recency(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per entity: first and last transaction and whole days from the last one to the as-of instant."""
     return entities.entity_recency(staged_rows(spark, tables_dir, s), s.context())
 
 
 def entity_watchlist(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Entities that warrant attention by mean score, high-risk share, reviews or suspicious rows."""
     return entities.watchlist(staged_rows(spark, tables_dir, s))
 
 
 def entity_classification(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Each entity's class from its rounded high-risk share."""
     return entities.entity_classes(staged_rows(spark, tables_dir, s))
 
 
 def composite_risk_score(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The weighted composite score of every watchlist entity."""
     return entities.composite_scores(staged_rows(spark, tables_dir, s))
 
 
 def entity_alert_flags(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Each entity's four never-null alert flags."""
     return entities.entity_alerts(staged_rows(spark, tables_dir, s), s.context())
 
 
@@ -327,14 +350,17 @@ def entity_profile_range(spark: SparkSession, tables_dir: str, s: JobSettings =
 
 
 def entity_dimension(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The latest daily profile of each entity over the span."""
     return reports.entity_dimension(daily_profiles(spark, tables_dir, s))
 
 
 def risk_alerts(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The alert feed: one row per entity and raised alert flag of the whole-span profile."""
     return reports.risk_alerts(entity_profile_range(spark, tables_dir, s))
 
 
 def top_entities_by_volume(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The ten entities with the largest USD volume over the span, ranked."""
     return reports.top_entities(entity_profile_range(spark, tables_dir, s), 10)
 
 
@@ -342,6 +368,7 @@ def top_entities_by_volume(spark: SparkSession, tables_dir: str, s: JobSettings
 
 
 def calendar_dimensions(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Calendar parts (UTC date, year, month, day, hour, Sunday-first weekday) of every staged row."""
     out = marts.with_calendar(staged_rows(spark, tables_dir, s))
     return out.select(
         "transaction_id",
@@ -356,62 +383,76 @@ def calendar_dimensions(spark: SparkSession, tables_dir: str, s: JobSettings = D
 
 
 def transaction_type_risk(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Risk and high-value profile of each transaction type."""
     return marts.type_risk(staged_rows(spark, tables_dir, s))
 
 
 def daily_activity(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per UTC day: rows, USD total and mean score (null dates form one row)."""
     return marts.daily_activity(staged_rows(spark, tables_dir, s))
 
 
 def daily_summary(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Dashboard summary per UTC day: volumes, USD, scores, risk levels, reviews, suspicious and high-value rows."""
     # The fact keeps the staged rows one for one, and the summary reads only
     # staged columns, so it is computed from the staged rows directly.
     return marts.daily_summary(staged_rows(spark, tables_dir, s))
 
 
 def moving_average_7(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Seven-row moving average of the daily row count over days that have data."""
     daily_rows = marts.daily_activity(staged_rows(spark, tables_dir, s))
     return marts.moving_average(daily_rows, "daily_transaction_count", 7, "moving_avg_7d_transactions")
 
 
 def moving_average_30(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Thirty-row moving average of the daily row count over days that have data."""
     daily_rows = marts.daily_activity(staged_rows(spark, tables_dir, s))
     return marts.moving_average(daily_rows, "daily_transaction_count", 30, "moving_avg_30d_transactions")
 
 
 def risk_distribution(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Rows and share per risk level."""
     return marts.risk_distribution(staged_rows(spark, tables_dir, s))
 
 
 def weekday_volume(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Rows per weekday, Monday first."""
     return marts.weekday_volume(staged_rows(spark, tables_dir, s))
 
 
 def amount_outliers(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Staged rows more than three sample deviations from their transaction type's mean USD amount."""
     return reports.outliers(staged_rows(spark, tables_dir, s), "amount_usd", "transaction_type", 3.0)
 
 
 def high_value_transactions(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Staged rows above the high-value USD threshold, the very high ones marked."""
     return marts.high_value(staged_rows(spark, tables_dir, s))
 
 
 def unconverted_currency_report(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Staged rows per currency without a conversion rate (passed to USD one to one)."""
     return marts.unconverted_currencies(staged_rows(spark, tables_dir, s))
 
 
 def entity_type_conflicts(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Entities seen under more than one entity type, which therefore split into several profiles."""
     return marts.entity_type_conflicts(staged_rows(spark, tables_dir, s))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Rows recorded one or more days after they happened, by transaction day and lag."""
     return marts.late_arrivals(transactions(spark, tables_dir))
 
 
 def daily_distinct_entities_approx(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per UTC day: exact rows and an estimate (within a few percent) of distinct active entities."""
     return reports.daily_distinct_entities(transactions(spark, tables_dir))
 
 
 def amount_quantiles_approx(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of USD amounts per transaction type."""
     return reports.amount_quantiles(staged_rows(spark, tables_dir, s))
 
 
@@ -429,28 +470,34 @@ def layer_frames(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS
 
 
 def rule_suite(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Rows checked, rows failed and a verdict for every configured rule on its layer."""
     return quality.evaluate_layers(layer_frames(spark, tables_dir, s), rules(spark, tables_dir))
 
 
 def quality_gate(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per layer, in pipeline order: rules, pass rate, error failures and whether the next layer may run."""
     return quality.summarize(rule_suite(spark, tables_dir, s))
 
 
 def failed_rows(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every raw row that breaks a configured raw rule, once per broken rule, with the checked value."""
     raw_rules = [r for r in rules(spark, tables_dir) if r.layer == "raw"]
     return quality.failures(raw_rows(spark, tables_dir, s), raw_rules)
 
 
 def unique_key_check(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Null, blank and repeated transaction ids (ids equal after trimming spaces collide)."""
     return quality.duplicate_keys(transactions(spark, tables_dir), "id")
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Staged entity ids missing from the entity lookup, with their row counts."""
     parent = read_table(spark, tables_dir, "entity_master")
     return quality.orphans(staged_rows(spark, tables_dir, s), parent, "entity_id")
 
 
 def volume_check(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Each day of the span with its row count checked against bounds from the median day."""
     return quality.volume_check(transactions(spark, tables_dir), s.span_start, s.span_end)
 
 
@@ -480,14 +527,17 @@ def audit_record(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS
 
 
 def run_history(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The scheduler's events paired into one record per stage try, with status and duration."""
     return runs.run_history(read_table(spark, tables_dir, "run_events"))
 
 
 def recent_runs(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The five latest runs of each scheduled job with their overall outcome."""
     return runs.recent_runs(run_history(spark, tables_dir, s), 5)
 
 
 def run_kpis(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per stage: success rate, rows processed, mean duration, throughput and time-limit breaches."""
     return runs.stage_kpis(run_history(spark, tables_dir, s))
 
 
@@ -495,17 +545,20 @@ def run_kpis(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) ->
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The latest row per id of the source table and of the reload: the two snapshots."""
     first = history.latest_per_key(transactions(spark, tables_dir))
     second = history.latest_per_key(read_table(spark, tables_dir, "txn_reload").select(*SOURCE_COLUMNS))
     return first, second
 
 
 def scd2_snapshot(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The change history after the two snapshots: one version per change, with validity intervals."""
     first, second = _snapshots(spark, tables_dir)
     return history.apply_snapshot(history.open_history(first, s.first_snapshot_at), second, s.second_snapshot_at)
 
 
 def as_of_read(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The transaction table as it stood at the read instant, from the change history."""
     return history.as_of(scd2_snapshot(spark, tables_dir, s), s.read_as_of)
 
 
@@ -517,6 +570,7 @@ def expire_versions(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAU
 
 
 def entity_master_history(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The entity lookup's versions with their validity intervals."""
     return history.lookup_history(read_table(spark, tables_dir, "entity_master"))
 
 
@@ -564,6 +618,7 @@ def lineage_trace(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT
 
 
 def mask_sensitive(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The source table with ids pseudonymised by keyed hashing and metadata values redacted."""
     return governance.mask_columns(transactions(spark, tables_dir), s.mask_key)
 
 
