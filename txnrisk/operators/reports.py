@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.numeric import percentage_2dp
 from txnrisk.functions.text import is_blank, trim_spaces
 from txnrisk.operators.joins import BROADCAST_ROW_LIMIT, measured
 from txnrisk.schema import ENTITY_KEYS, PROFILE_COLUMNS
@@ -110,3 +111,59 @@ def amount_quantiles(staged: DataFrame, value: str = "amount_usd", by: str = "tr
         F.col("_q")[1].cast("decimal(18,2)").alias("p90"),
         F.col("_q")[2].cast("decimal(18,2)").alias("p99"),
     )
+
+
+def flag_spellings(source: DataFrame) -> DataFrame:
+    """Compliance flags stored in a spelling other than their canonical form
+    (trimmed of spaces and upper-cased), with how often each occurs.
+
+    The review and suspicious rules match flags exactly, so a flag such as
+    'suspicious' or 'SUSPICIOUS ' is not counted; ``affects_rules`` marks the
+    spellings of the flag those rules look for."""
+    flags = source.select(F.explode("compliance_flags").alias("flag")).where(F.col("flag").isNotNull())
+    canonical = F.upper(trim_spaces("flag"))
+    odd = flags.where(F.col("flag") != canonical).groupBy("flag").agg(F.count(F.lit(1)).alias("occurrences"))
+    return odd.select(
+        "flag",
+        F.upper(trim_spaces("flag")).alias("canonical_flag"),
+        "occurrences",
+        (F.upper(trim_spaces("flag")) == F.lit("SUSPICIOUS")).alias("affects_rules"),
+    )
+
+
+def segment_risk(staged: DataFrame, lookup_versions: DataFrame) -> DataFrame:
+    """Risk by customer segment and country of each entity's current lookup
+    version; entities missing from the lookup form the null segment.
+
+    Staged rows are first reduced to one row per entity (combined map-side),
+    so the join to the lookup is one row per entity on each side and a busy
+    entity cannot skew it. Segments are compared trimmed and lower-cased,
+    countries upper-cased."""
+    per_entity = staged.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount_usd").alias("usd"),
+        F.count_if(F.col("risk_level") == F.lit("HIGH")).alias("high"),
+        F.count_if(F.coalesce(F.array_contains("compliance_flags", F.lit("SUSPICIOUS")), F.lit(False))).alias("suspicious"),
+    )
+    current = lookup_versions.where(F.col("is_current")).select(
+        "entity_id",
+        F.lower(trim_spaces("segment")).alias("segment"),
+        F.upper(trim_spaces("country_code")).alias("country_code"),
+    )
+    joined = per_entity.join(current, on="entity_id", how="left")
+    agg = joined.groupBy("segment", "country_code").agg(
+        F.count(F.lit(1)).alias("entities"),
+        F.sum("rows").alias("transactions"),
+        F.sum("usd").cast("decimal(28,2)").alias("total_amount_usd"),
+        F.sum("high").alias("_high"),
+        F.sum("suspicious").alias("suspicious_transactions"),
+    )
+    return agg.select(
+        "segment",
+        "country_code",
+        "entities",
+        "transactions",
+        "total_amount_usd",
+        percentage_2dp(F.col("_high"), F.col("transactions")).alias("high_risk_percentage"),
+        "suspicious_transactions",
+    )

@@ -456,6 +456,17 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str, s: JobSettings
     return reports.amount_quantiles(staged_rows(spark, tables_dir, s))
 
 
+def flag_spelling_report(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Compliance flags stored in a non-canonical spelling, which the exact-match rules miss."""
+    return reports.flag_spellings(transactions(spark, tables_dir))
+
+
+def segment_risk_summary(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Risk by customer segment and country of each entity's current lookup version."""
+    versions = history.lookup_history(read_table(spark, tables_dir, "entity_master"))
+    return reports.segment_risk(staged_rows(spark, tables_dir, s), versions)
+
+
 # Quality
 
 

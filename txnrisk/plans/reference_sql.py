@@ -801,6 +801,39 @@ SELECT {_hmac_hex("id", b"mask-key-0001")} AS id, timezone('UTC', transaction_da
 FROM txn_source"""
 
 
+FLAG_SPELLING_REPORT_SQL = """
+WITH f AS (SELECT unnest(compliance_flags) AS flag FROM txn_source)
+SELECT flag, upper(trim(flag, ' ')) AS canonical_flag, count(*) AS occurrences,
+       upper(trim(flag, ' ')) = 'SUSPICIOUS' AS affects_rules
+FROM f WHERE flag IS NOT NULL AND flag <> upper(trim(flag, ' ')) GROUP BY flag"""
+
+SEGMENT_RISK_SUMMARY_SQL = f"""WITH {_prelude()},
+versions AS (
+  SELECT DISTINCT entity_id, segment, country_code,
+         coalesce(try_strptime(updated_at, '%Y-%m-%d %H:%M:%S'), try_strptime(updated_at, '%Y-%m-%dT%H:%M:%S'),
+                  try_strptime(updated_at, '%d/%m/%Y %H:%M')) AS t
+  FROM entity_master
+),
+latest AS (
+  SELECT entity_id, lower(trim(segment, ' ')) AS segment, upper(trim(country_code, ' ')) AS country_code
+  FROM (SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY t DESC) AS rn FROM versions WHERE t IS NOT NULL)
+  WHERE rn = 1
+),
+per_entity AS (
+  SELECT entity_id, count(*) AS rows, sum(amount_usd) AS usd, count(*) FILTER (WHERE risk_level = 'HIGH') AS high,
+         count(*) FILTER (WHERE coalesce(list_contains(compliance_flags, 'SUSPICIOUS'), false)) AS suspicious
+  FROM staged GROUP BY entity_id
+),
+g AS (
+  SELECT l.segment, l.country_code, count(*) AS entities, sum(p.rows) AS transactions,
+         CAST(sum(p.usd) AS DECIMAL(28,2)) AS total_amount_usd, sum(p.high) AS high, sum(p.suspicious) AS suspicious_transactions
+  FROM per_entity p LEFT JOIN latest l USING (entity_id) GROUP BY 1, 2
+)
+SELECT segment, country_code, entities, transactions, total_amount_usd, {_pct('high', 'transactions')} AS high_risk_percentage,
+       suspicious_transactions
+FROM g"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -873,4 +906,6 @@ def reference_queries() -> dict[str, str]:
         "failed_rows": FAILED_ROWS_SQL,
         "gated_daily_run": GATED_DAILY_RUN_SQL,
         "mask_sensitive": MASK_SENSITIVE_SQL,
+        "flag_spelling_report": FLAG_SPELLING_REPORT_SQL,
+        "segment_risk_summary": SEGMENT_RISK_SUMMARY_SQL,
     }
