@@ -298,8 +298,12 @@ def drop_invalid_keys(spark: SparkSession, tables_dir: str, s: JobSettings = DEF
 
 
 def null_profile(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
-    """Null counts of the required columns over the whole table; reported, never fatal."""
-    return enrich.null_profile(read_table(spark, tables_dir, "txn_source"))
+    """Null counts of the required columns over the whole table; a warning is
+    logged for each column that holds nulls, and the load is never stopped."""
+    profile = enrich.null_profile(read_table(spark, tables_dir, "txn_source"))
+    rows = profile.collect()
+    enrich.warn_on_nulls(rows)
+    return spark.createDataFrame(rows, profile.schema)
 
 
 # Entity analytics over all staged rows
@@ -486,14 +490,22 @@ def rule_suite(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS)
 
 
 def quality_gate(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
-    """Per layer, in pipeline order: rules, pass rate, error failures and whether the next layer may run."""
-    return quality.summarize(rule_suite(spark, tables_dir, s))
+    """Per layer, in pipeline order: rules, pass rate, error failures and whether the next layer may run.
+
+    The rule results are stored first; the summary reads the stored results,
+    so the decision and its evidence are the same rows."""
+    path = f"{workspace(spark, 'rule-results')}/results"
+    rule_suite(spark, tables_dir, s).write.parquet(path)
+    return quality.summarize(spark.read.parquet(path))
 
 
 def failed_rows(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
-    """Every raw row that breaks a configured raw rule, once per broken rule, with the checked value."""
+    """Every raw row that breaks a configured raw rule, once per broken rule,
+    with the checked value; appended to a failures table and read back."""
+    path = f"{workspace(spark, 'failures')}/failures"
     raw_rules = [r for r in rules(spark, tables_dir) if r.layer == "raw"]
-    return quality.failures(raw_rows(spark, tables_dir, s), raw_rules)
+    quality.failures(raw_rows(spark, tables_dir, s), raw_rules).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def unique_key_check(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
