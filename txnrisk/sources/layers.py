@@ -157,14 +157,20 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     would add them again on every rerun and break idempotence.
     """
     src = distinct_source(source, keys).where(_no_null(keys))
-    src_keys = src.select(*keys)
-    target_keys = target.select(*keys).where(_no_null(keys))
-    kept = target.join(src_keys, on=keys, how="left_anti")
-    # Many-to-one: every matched target row picks up its one source row.
-    replaced = target_keys.join(src, on=keys, how="inner")
-    inserted = src.join(target_keys.distinct(), on=keys, how="left_anti")
     cols = target.columns
-    return kept.select(*cols).unionByName(replaced.select(*cols)).unionByName(inserted.select(*cols))
+    values = [c for c in cols if c not in keys]
+    marked = src.select(*keys, *[F.col(c).alias(f"_src_{c}") for c in values], F.lit(True).alias("_matched"))
+    # One left join gives both the kept and the replaced target rows: a
+    # matched row takes the source's values, once per target copy.
+    merged = target.join(marked, on=keys, how="left").select(
+        *[
+            F.col(c) if c in keys else F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
+            for c in cols
+        ]
+    )
+    target_keys = target.select(*keys).where(_no_null(keys)).distinct()
+    inserted = src.join(target_keys, on=keys, how="left_anti")
+    return merged.unionByName(inserted.select(*cols))
 
 
 def append_evolving(df: DataFrame, path: str) -> None:
