@@ -79,7 +79,6 @@ def test_monitor_counts_every_message(spark, small):
     assert out.agg(F.sum("messages")).first()[0] == total
     assert out.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
     assert out.groupBy("window_start").count().where("count > 1").count() == 0
-    assert read_windows is not None
 
 
 def test_json_files_decode_odd_records(spark):
@@ -119,3 +118,18 @@ def test_jdbc_day_scan_from_embedded_database(spark, small):
     assert table_diff(got.select(*want.columns), want).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "transaction_date" in plan
+
+
+def test_monitor_restart_neither_loses_nor_repeats_counts(spark, small):
+    base = _local(workspace(spark, "test-monitor"))
+    paths = _split_messages(small, f"{base}/all", 3)
+    stream_jobs.run_monitor(spark, stream_jobs.message_stream(spark, f"{base}/all"), f"{base}/single")
+    single = read_windows(spark, f"{base}/single/windows")
+    os.makedirs(f"{base}/growing", exist_ok=True)
+    for i, p in enumerate(paths):
+        os.link(p, f"{base}/growing/txn_messages-{i}.parquet")
+        stream_jobs.run_monitor(spark, stream_jobs.message_stream(spark, f"{base}/growing"), f"{base}/restart")
+    restarted = read_windows(spark, f"{base}/restart/windows")
+    assert table_diff(single, restarted).count() == 0
+    total = spark.read.parquet(os.path.join(small, "txn_messages.parquet")).count()
+    assert restarted.agg(F.sum("messages")).first()[0] == total
