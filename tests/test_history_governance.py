@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from txnrisk.operators import governance, history
 from txnrisk.operators.diff import table_diff
 from txnrisk.plans import jobs
 from txnrisk.plans.settings import DEFAULTS
-from txnrisk.session import read_table
+from txnrisk.session import read_table, workspace
+from txnrisk.sources.lookup import read_lookup
 from txnrisk.schema import SOURCE_COLUMNS
 
 
@@ -104,3 +106,19 @@ def test_encryption_round_trip_and_wrong_key(spark, small):
     assert plain_inside.count() == 0
     with pytest.raises(Exception):
         governance.decrypt_columns(out, b"0" * 32, {"entity_enc": ("x", "string")}).where("x IS NOT NULL").count()
+
+
+def test_lookup_seed_csv_types_times(spark):
+    folder = workspace(spark, "test-seed")
+    path = folder.replace("file:", "")
+    os.makedirs(path)
+    # Made-up seed rows for the test.
+    with open(os.path.join(path, "entities.csv"), "w") as fh:
+        fh.write("entity_id,entity_type,legal_name,country_code,segment,created_at,updated_at\n")
+        fh.write("E1,PERSON,Ana Lima,br, Retail ,2021-10-09 10:12:34,05/06/2023 10:00\n")
+        fh.write("E2,COMPANY,Beta Ltda,,sme,,2023-07-31T00:00:00\n")
+    rows = sorted(read_lookup(spark, folder).collect(), key=lambda r: r["entity_id"])
+    assert rows[0]["created_at"] == dt.datetime(2021, 10, 9, 10, 12, 34)
+    assert rows[0]["updated_at"] == dt.datetime(2023, 6, 5, 10, 0)
+    assert rows[0]["segment"] == " Retail " and rows[0]["country_code"] == "br"
+    assert rows[1]["created_at"] is None and rows[1]["updated_at"] == dt.datetime(2023, 7, 31)

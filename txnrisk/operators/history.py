@@ -74,7 +74,7 @@ def open_history(snapshot: DataFrame, at: dt.datetime) -> DataFrame:
     )
 
 
-def _fingerprint(df: DataFrame, prefix: str = "") -> Column:
+def _fingerprint(df: DataFrame) -> Column:
     return F.struct(*[_comparable(df, c).alias(c) for c in TRACKED_COLUMNS])
 
 
