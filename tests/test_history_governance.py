@@ -104,8 +104,11 @@ def test_encryption_round_trip_and_wrong_key(spark, small):
     assert bad.count() == 0
     plain_inside = out.where(F.col("entity_enc").isNotNull()).where(F.instr(F.col("entity_enc").cast("string"), F.col("entity_dec")) > 0)
     assert plain_inside.count() == 0
+    # Decrypting with another key must fail; collecting the values forces
+    # every decryption to run.
+    wrong = governance.decrypt_columns(out.where(F.col("entity_enc").isNotNull()), b"0" * 32, {"entity_enc": ("x", "string")})
     with pytest.raises(Exception):
-        governance.decrypt_columns(out, b"0" * 32, {"entity_enc": ("x", "string")}).where("x IS NOT NULL").count()
+        wrong.select("x").collect()
 
 
 def test_lookup_seed_csv_types_times(spark):
