@@ -40,12 +40,11 @@ def audit_row(
     return spark.createDataFrame([row], AUDIT_SCHEMA)
 
 
-def append_audit(row: DataFrame, path: str) -> None:
+def append_audit(row: DataFrame, path: str, execution_id: str) -> None:
     """Append to the append-only audit table; earlier rows are never touched.
 
     Each run's rows go to their own ``execution_id=<id>`` folder, so that runs
     appending at the same time never share a commit folder."""
-    execution_id = row.select("execution_id").first()["execution_id"]
     row.drop("execution_id").coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/execution_id={execution_id}")
 
 

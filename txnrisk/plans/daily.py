@@ -96,7 +96,7 @@ def run_day(
         results.withColumn("processing_date", F.lit(ctx.processing_date)).withColumn("run_id", F.lit(ctx.run_id)).write.mode(
             "append"
         ).parquet(layout.rule_results)
-        append_audit(audit_row(spark, ctx, None, ok, source_name.lower(), layout.fact, stage="daily_run"), layout.audit)
+        append_audit(audit_row(spark, ctx, None, ok, source_name.lower(), layout.fact, stage="daily_run"), layout.audit, ctx.execution_id)
     return results
 
 

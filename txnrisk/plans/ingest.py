@@ -95,9 +95,9 @@ def ingest(
             if n:
                 log.warning("required column %s holds %d null values", c, n)
     except Exception:
-        append_audit(audit_row(spark, ctx, record_count, False, (source_name or "").lower(), where), audit_path)
+        append_audit(audit_row(spark, ctx, record_count, False, (source_name or "").lower(), where), audit_path, ctx.execution_id)
         raise
-    append_audit(audit_row(spark, ctx, record_count, True, kind, where), audit_path)
+    append_audit(audit_row(spark, ctx, record_count, True, kind, where), audit_path, ctx.execution_id)
     return IngestResult(read_layer(spark, dest, ctx.processing_date), record_count, nulls)
 
 
@@ -128,7 +128,7 @@ def reload_day(
         metrics = _observed_write(merged, dest, ctx, f"reload_{ctx.execution_id}_{id(merged)}")
         record_count = int(metrics["record_count"])
     except Exception:
-        append_audit(audit_row(spark, ctx, record_count, False, (source_name or "").lower(), dest, stage="reload"), audit_path)
+        append_audit(audit_row(spark, ctx, record_count, False, (source_name or "").lower(), dest, stage="reload"), audit_path, ctx.execution_id)
         raise
-    append_audit(audit_row(spark, ctx, record_count, True, kind, dest, stage="reload"), audit_path)
+    append_audit(audit_row(spark, ctx, record_count, True, kind, dest, stage="reload"), audit_path, ctx.execution_id)
     return IngestResult(read_layer(spark, dest, ctx.processing_date), record_count, {})
