@@ -51,11 +51,11 @@ def _load_metrics() -> list:
 
 
 def _observed_write(raw: DataFrame, dest: str, ctx: RunContext, name: str) -> dict:
-    """Write the day and return its row count and null counts, observed while
-    writing. When the write ran no task (an empty input has no partitions to
-    observe), the counts come from the written day instead."""
+    """Write the day and return its row count and null counts, observed in the
+    writing stage. When the write ran no task (an empty input has no
+    partitions to observe), the counts come from the written day instead."""
     obs = Observation(name)
-    write_day(raw.observe(obs, *_load_metrics()), dest, ctx.processing_date)
+    write_day(raw, dest, ctx.processing_date, observation=(obs, _load_metrics()))
     try:
         return obs.get
     except Exception:

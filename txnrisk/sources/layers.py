@@ -27,16 +27,25 @@ def write_day(
     day: dt.date,
     sub_partition: str | None = "entity_type",
     max_records_per_file: int | None = None,
+    observation: tuple | None = None,
 ) -> None:
     """Replace one processing day of a layer with ``df``'s rows.
 
     The rows are rebalanced on the sub-partition column before the write, so
     each partition gets files of the adaptive advisory size instead of one
     file per input task: the day is written compacted.
+
+    ``observation`` is an ``(Observation, metric columns)`` pair measured in
+    the writing stage itself, after the shuffle: metrics of the final stage
+    of an action are counted once per task even when tasks or earlier stages
+    are rerun after an executor is lost.
     """
     data = df.drop("processing_date")
     if sub_partition:
         data = data.hint("rebalance", sub_partition)
+    if observation:
+        obs, metrics = observation
+        data = data.observe(obs, *metrics)
     writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
