@@ -19,6 +19,7 @@ _DEFAULT = object()
 
 
 def txn(i, score=None, flags=None, amount="100.00", currency="USD", entity="ENT1", etype="COMPANY", when=None, tid=_DEFAULT):
+    """A source row made up for the test."""
     t = when or dt.datetime(2024, 2, 15, 10, 0)
     return (
         f"T{i:05d}" if tid is _DEFAULT else tid,

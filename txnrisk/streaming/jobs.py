@@ -1,7 +1,8 @@
 """Named streaming jobs over a folder of tables.
 
 The topic's messages are read as a file stream of the stored ``txn_messages``
-table; on a cluster the same functions take a Kafka stream. Each job runs to
+table (``message_stream``); on a cluster the same functions take a Kafka
+stream (``topic_stream``). Each job runs to
 the end of the available input (``availableNow``) with its checkpoint under
 the cluster's checkpoint folder, and returns what its sink holds.
 """
@@ -27,6 +28,20 @@ def message_stream(spark: SparkSession, folder: str, name: str = "txn_messages",
     )
 
 
+def topic_stream(spark: SparkSession, brokers: str, topic: str, starting: str = "earliest", max_offsets: int | None = None) -> DataFrame:
+    """A stream of a Kafka topic's messages (the Kafka connector must be on
+    the classpath); it has the columns the staging and monitor jobs read."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+    )
+    if max_offsets:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
+    return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def run_stage_stream(spark: SparkSession, messages: DataFrame, root: str, s: JobSettings = DEFAULTS) -> None:
     """Run the staging stream to the end of its available input. The staged
     rows and the quarantine go to Parquet sinks under ``root``, each with its
