@@ -101,7 +101,9 @@ def drop_redeliveries(messages: DataFrame, delay: str = "1 hour", buckets: int =
     """
     text = F.col("value").cast("string")
     ok = is_json_object_text(text)
-    raw_id = F.try_variant_get(F.when(ok, F.try_parse_json(text)), "$.id", "string")
+    # The id as decoding reads it: only a JSON string is an id.
+    id_value = F.try_variant_get(F.when(ok, F.try_parse_json(text)), "$.id", "variant")
+    raw_id = F.when(F.schema_of_variant(id_value) == F.lit("STRING"), F.try_variant_get(id_value, "$", "string"))
     keyed = messages.withWatermark("timestamp", delay).select(
         "partition", "offset", "timestamp", "value", F.when(~is_blank(raw_id), trim_spaces(raw_id)).alias("_key")
     )
