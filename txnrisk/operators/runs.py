@@ -24,9 +24,10 @@ def audit_row(
     stage: str = "ingestion",
     dataset: str = "compliance_data",
 ) -> DataFrame:
-    """The one-row audit record of an ingestion run."""
+    """The one-row audit record of a run; its id is the stage and the clock
+    in epoch milliseconds (``ingestion_<ms>`` for an ingestion)."""
     row = (
-        ctx.execution_id,
+        execution_id(ctx, stage),
         ctx.processing_date.isoformat(),
         stage,
         dataset,
@@ -40,6 +41,11 @@ def audit_row(
     return spark.createDataFrame([row], AUDIT_SCHEMA)
 
 
+def execution_id(ctx: RunContext, stage: str = "ingestion") -> str:
+    """Audit id of a run of ``stage`` at the context's clock."""
+    return f"{stage}_{ctx.clock_millis}"
+
+
 def append_audit(row: DataFrame, path: str, execution_id: str) -> None:
     """Append to the append-only audit table; earlier rows are never touched.
 

@@ -21,7 +21,7 @@ from txnrisk.context import DEFAULT_POLICY, Policy, RunContext
 from txnrisk.operators.entities import entity_profile
 from txnrisk.operators.marts import fact
 from txnrisk.operators.quality import Rule, evaluate
-from txnrisk.operators.runs import append_audit, audit_row
+from txnrisk.operators.runs import append_audit, audit_row, execution_id
 from txnrisk.operators.staging import stage
 from txnrisk.plans.ingest import ingest
 from txnrisk.schema import PROFILE_COLUMNS
@@ -96,7 +96,7 @@ def run_day(
         results.withColumn("processing_date", F.lit(ctx.processing_date)).withColumn("run_id", F.lit(ctx.run_id)).write.mode(
             "append"
         ).parquet(layout.rule_results)
-        append_audit(audit_row(spark, ctx, None, ok, source_name.lower(), layout.fact, stage="daily_run"), layout.audit, ctx.execution_id)
+        append_audit(audit_row(spark, ctx, None, ok, source_name.lower(), layout.fact, stage="daily_run"), layout.audit, execution_id(ctx, "daily_run"))
     return results
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.context import DEFAULT_POLICY, Policy, RunContext
 from txnrisk.operators.enrich import coerce, enrich, require_columns
-from txnrisk.operators.runs import append_audit, audit_row
+from txnrisk.operators.runs import append_audit, audit_row, execution_id
 from txnrisk.schema import RAW_SCHEMA, REQUIRED_COLUMNS
 from txnrisk.sources.layers import read_layer, upsert, write_day
 
@@ -128,7 +128,7 @@ def reload_day(
         metrics = _observed_write(merged, dest, ctx, f"reload_{ctx.execution_id}_{id(merged)}")
         record_count = int(metrics["record_count"])
     except Exception:
-        append_audit(audit_row(spark, ctx, record_count, False, (source_name or "").lower(), dest, stage="reload"), audit_path, ctx.execution_id)
+        append_audit(audit_row(spark, ctx, record_count, False, (source_name or "").lower(), dest, stage="reload"), audit_path, execution_id(ctx, "reload"))
         raise
-    append_audit(audit_row(spark, ctx, record_count, True, kind, dest, stage="reload"), audit_path, ctx.execution_id)
+    append_audit(audit_row(spark, ctx, record_count, True, kind, dest, stage="reload"), audit_path, execution_id(ctx, "reload"))
     return IngestResult(read_layer(spark, dest, ctx.processing_date), record_count, {})
