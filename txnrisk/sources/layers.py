@@ -193,6 +193,10 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+# Partitions up to this many rows are rewritten by a single task each.
+ROWS_PER_WRITER = 20_000_000
+
+
 def compact(
     spark: SparkSession,
     src: str,
@@ -200,12 +204,22 @@ def compact(
     rows_per_file: int,
     partition_by: tuple[str, ...] = ("processing_date", "entity_type"),
     schema: T.StructType = RAW_SCHEMA,
+    rows_per_writer: int = ROWS_PER_WRITER,
 ) -> None:
     """Rewrite a partitioned layer into fewer, larger files at a new location,
-    without changing any row. Rows are rebalanced on the partition columns and
-    files are capped at ``rows_per_file`` rows."""
+    without changing any row; files hold at most ``rows_per_file`` rows.
+
+    Partition sizes are measured first (a count that reads only partition
+    values and row counts). When every partition fits one task, each is
+    written by exactly one task, giving ``ceil(rows / rows_per_file)`` files
+    per partition. A larger partition is instead rebalanced over several
+    tasks, so no single task has to write it; it may then get a few more
+    files than that bound.
+    """
     df = spark.read.schema(schema).parquet(src)
-    write_days(df, dst, partition_by, rows_per_file)
+    largest = df.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
+    spread = df.repartition(*partition_by) if largest <= rows_per_writer else df.hint("rebalance", *partition_by)
+    spread.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(dst)
 
 
 def publish(df: DataFrame, name: str, kind: str, path: str | None = None) -> None:
