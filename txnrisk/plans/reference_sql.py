@@ -516,6 +516,10 @@ SELECT * FROM span_raw WHERE processing_date BETWEEN DATE '2024-02-12' AND DATE
 
 CLUSTERED_REWRITE_SQL = f"{_SPAN_RAW} SELECT * FROM span_raw"
 
+COMPACT_PARTITIONS_SQL = f"""{_SPAN_RAW}
+SELECT processing_date, entity_type, count(*) AS rows, CAST(ceil(count(*) / 100000.0) AS BIGINT) AS files
+FROM span_raw GROUP BY 1, 2"""
+
 PARTITIONED_WRITE_SQL = f"""WITH {_prelude(_ON_DAY)}
 SELECT processing_date, entity_type, count(*) AS rows FROM raw GROUP BY 1, 2"""
 
@@ -886,6 +890,7 @@ def reference_queries() -> dict[str, str]:
         "ingest_topic": INGEST_TOPIC_SQL,
         "partition_scan": PARTITION_SCAN_SQL,
         "clustered_rewrite": CLUSTERED_REWRITE_SQL,
+        "compact_partitions": COMPACT_PARTITIONS_SQL,
         "partitioned_write": PARTITIONED_WRITE_SQL,
         "materialize_layers": MATERIALIZE_LAYERS_SQL,
         "lineage_trace": LINEAGE_TRACE_SQL,
