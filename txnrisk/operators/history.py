@@ -164,3 +164,22 @@ def lookup_history(seed: DataFrame) -> DataFrame:
         "valid_from",
         F.lead("valid_from").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id", columns: list[str] = TRACKED_COLUMNS) -> DataFrame:
+    """For keys present in both snapshots (one row per key each), how many
+    changed in each tracked column (null equals null; maps as entry sets).
+    One row per column: ``column_name``, ``changed_ids``, ``compared_ids``.
+
+    The join is one-to-one on the key; the counts are one aggregate."""
+    o = old.select(key, *[_comparable(old, c).alias(c) for c in columns])
+    n = new.select(key, *[_comparable(new, c).alias(f"_new_{c}") for c in columns])
+    joined = o.join(n, on=key, how="inner")
+    counts = joined.agg(
+        F.count(F.lit(1)).alias("compared_ids"),
+        *[F.count_if(~F.col(c).eqNullSafe(F.col(f"_new_{c}"))).alias(f"_changed_{i}") for i, c in enumerate(columns)],
+    )
+    pairs = ", ".join(f"'{c}', _changed_{i}" for i, c in enumerate(columns))
+    return counts.select(
+        F.expr(f"stack({len(columns)}, {pairs}) as (column_name, changed_ids)"), "compared_ids"
+    ).select("column_name", F.col("changed_ids").cast("bigint"), F.col("compared_ids").cast("bigint"))

@@ -580,6 +580,13 @@ def scd2_snapshot(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT
     return history.apply_snapshot(history.open_history(first, s.first_snapshot_at), second, s.second_snapshot_at)
 
 
+def reload_change_summary(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Per tracked column, how many ids the reload changed among the ids both
+    the table and the reload hold (latest version of each id on each side)."""
+    first, second = _snapshots(spark, tables_dir)
+    return history.snapshot_changes(first, second)
+
+
 def as_of_read(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
     """The transaction table as it stood at the read instant, from the change history."""
     return history.as_of(scd2_snapshot(spark, tables_dir, s), s.read_as_of)

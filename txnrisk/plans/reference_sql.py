@@ -603,6 +603,22 @@ hist AS (
 
 SCD2_SNAPSHOT_SQL = f"WITH {_SNAPSHOTS} SELECT * FROM hist"
 
+RELOAD_CHANGE_SUMMARY_SQL = f"""WITH {_SNAPSHOTS}
+SELECT * FROM (
+  SELECT 'transaction_date' AS column_name, count(*) FILTER (WHERE s1.transaction_date IS DISTINCT FROM s2.transaction_date) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'entity_id' AS column_name, count(*) FILTER (WHERE s1.entity_id IS DISTINCT FROM s2.entity_id) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'entity_type' AS column_name, count(*) FILTER (WHERE s1.entity_type IS DISTINCT FROM s2.entity_type) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'transaction_type' AS column_name, count(*) FILTER (WHERE s1.transaction_type IS DISTINCT FROM s2.transaction_type) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'amount' AS column_name, count(*) FILTER (WHERE s1.amount IS DISTINCT FROM s2.amount) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'currency' AS column_name, count(*) FILTER (WHERE s1.currency IS DISTINCT FROM s2.currency) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'status' AS column_name, count(*) FILTER (WHERE s1.status IS DISTINCT FROM s2.status) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'risk_score' AS column_name, count(*) FILTER (WHERE s1.risk_score IS DISTINCT FROM s2.risk_score) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'compliance_flags' AS column_name, count(*) FILTER (WHERE s1.compliance_flags IS DISTINCT FROM s2.compliance_flags) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'metadata' AS column_name, count(*) FILTER (WHERE list_sort(map_entries(s1.metadata)) IS DISTINCT FROM list_sort(map_entries(s2.metadata))) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'created_at' AS column_name, count(*) FILTER (WHERE s1.created_at IS DISTINCT FROM s2.created_at) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+  UNION ALL SELECT 'source_system' AS column_name, count(*) FILTER (WHERE s1.source_system IS DISTINCT FROM s2.source_system) AS changed_ids, count(*) AS compared_ids FROM s1 JOIN s2 USING (id)
+)"""
+
 AS_OF_READ_SQL = f"""WITH {_SNAPSHOTS}
 SELECT * EXCLUDE (valid_from, valid_to, is_current) FROM hist
 WHERE valid_from <= TIMESTAMP '2024-04-20' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-04-20')"""
@@ -897,6 +913,7 @@ def reference_queries() -> dict[str, str]:
         "table_diff": TABLE_DIFF_SQL,
         "scd2_snapshot": SCD2_SNAPSHOT_SQL,
         "as_of_read": AS_OF_READ_SQL,
+        "reload_change_summary": RELOAD_CHANGE_SUMMARY_SQL,
         "expire_versions": EXPIRE_VERSIONS_SQL,
         "entity_master_history": ENTITY_MASTER_HISTORY_SQL,
         "retention_split": RETENTION_SPLIT_SQL,
