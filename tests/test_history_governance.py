@@ -73,6 +73,15 @@ def test_lookup_history_rejects_conflicting_versions(spark):
         history.lookup_history(seed)
 
 
+def test_lookup_history_rejects_versions_differing_in_creation_time(spark):
+    seed = spark.createDataFrame(
+        [("E1", "PERSON", "n", "BR", "a", "2020-01-01 00:00:00", "2023-01-01 00:00:00"), ("E1", "PERSON", "n", "BR", "a", "", "2023-01-01 00:00:00")],
+        "entity_id string, entity_type string, legal_name string, country_code string, segment string, created_at string, updated_at string",
+    )
+    with pytest.raises(history.ConflictingVersionsError):
+        history.lookup_history(seed)
+
+
 def test_retention_classes(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2024, 2, 14, 23),), (dt.datetime(2024, 2, 15),), (dt.datetime(2030, 2, 15),), (None,)], "transaction_date timestamp"

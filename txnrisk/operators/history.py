@@ -148,8 +148,10 @@ def lookup_history(seed: DataFrame) -> DataFrame:
         "legal_name",
         "country_code",
         "segment",
+        F.col("created_at").alias("_created_at"),
         parse_time(F.col("updated_at")).alias("valid_from"),
     ).where(F.col("valid_from").isNotNull())
+    # Rows are copies only when every column agrees, creation time included.
     versions = typed.distinct()
     clash = versions.groupBy("entity_id", "valid_from").count().where(F.col("count") > 1).limit(1).collect()
     if clash:
