@@ -133,3 +133,21 @@ def test_monitor_restart_neither_loses_nor_repeats_counts(spark, small):
     assert table_diff(single, restarted).count() == 0
     total = spark.read.parquet(os.path.join(small, "txn_messages.parquet")).count()
     assert restarted.agg(F.sum("messages")).first()[0] == total
+
+
+def test_monitor_final_windows_are_written_once(spark, small):
+    base = _local(workspace(spark, "test-monitor-final"))
+    paths = _split_messages(small, f"{base}/all", 3)
+    os.makedirs(f"{base}/growing", exist_ok=True)
+    for i, p in enumerate(paths):
+        os.link(p, f"{base}/growing/txn_messages-{i}.parquet")
+        stream_jobs.run_monitor(spark, stream_jobs.message_stream(spark, f"{base}/growing"), f"{base}/m", final_only=True, delay="1 hour")
+    final = spark.read.parquet(f"{base}/m/final")
+    everything = stream_jobs.stream_quality_monitor(spark, small)
+    # Each final window appears once, with its complete counts.
+    assert final.groupBy("window_start").count().where("count > 1").count() == 0
+    assert table_diff(final, everything.join(final.select("window_start"), "window_start", "left_semi")).count() == 0
+    # Windows ending after the watermark (the last publish time minus the delay) are not final yet.
+    last = spark.read.parquet(os.path.join(small, "txn_messages.parquet")).agg(F.max("timestamp")).first()[0]
+    assert final.where(F.col("window_end") > F.lit(last) - F.expr("INTERVAL 1 HOUR")).count() == 0
+    assert final.count() < everything.count()

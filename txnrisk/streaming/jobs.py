@@ -65,16 +65,33 @@ def run_stage_stream(spark: SparkSession, messages: DataFrame, root: str, s: Job
     q2.awaitTermination()
 
 
-def run_monitor(spark: SparkSession, messages: DataFrame, root: str, s: JobSettings = DEFAULTS) -> None:
-    """Run the quality monitor to the end of its available input."""
-    counts = window_counts(messages, s.monitor_window)
-    q = (
-        counts.writeStream.foreachBatch(epoch_writer(f"{root}/windows"))
-        .option("checkpointLocation", f"{root}/checkpoints/windows")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_monitor(spark: SparkSession, messages: DataFrame, root: str, s: JobSettings = DEFAULTS, final_only: bool = False, delay: str = "30 days") -> None:
+    """Run the quality monitor to the end of its available input.
+
+    By default windows are kept up to date (update mode) under
+    ``<root>/windows``; read them with ``read_windows``. With ``final_only``
+    each window is written once, when the watermark (the latest publish time
+    minus ``delay``) has passed its end (append mode, exactly-once Parquet
+    sink): readers then see only final counts, and the newest windows appear
+    once later messages move the watermark past them.
+    """
+    counts = window_counts(messages, s.monitor_window, delay)
+    if final_only:
+        q = (
+            counts.writeStream.format("parquet")
+            .option("checkpointLocation", f"{root}/checkpoints/final")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(f"{root}/final")
+        )
+    else:
+        q = (
+            counts.writeStream.foreachBatch(epoch_writer(f"{root}/windows"))
+            .option("checkpointLocation", f"{root}/checkpoints/windows")
+            .outputMode("update")
+            .trigger(availableNow=True)
+            .start()
+        )
     q.awaitTermination()
 
 
