@@ -1,9 +1,11 @@
 """Properties checked on many generated rows at once: exact rounding against
-Python's decimal arithmetic, and the rules against a plain restatement."""
+Python's decimal arithmetic, the rules against a plain restatement, and
+merge and multiset difference against brute-force models."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from txnrisk.context import DEFAULT_POLICY
 from txnrisk.functions.numeric import div_half_up, percentage_hundredths
 from txnrisk.functions.risk import review_flag, risk_level
+from txnrisk.operators.diff import table_diff
 from txnrisk.operators.entities import composite_score
+from txnrisk.sources.layers import upsert
 
 
 def _half_up(n: int, d: int) -> int:
@@ -77,3 +81,43 @@ def test_rules_match_restatement(spark):
         level = "HIGH" if score is not None and score >= 80 else "MEDIUM" if score is not None and score >= 50 else "LOW"
         review = (score is not None and score >= 70) or (flags is not None and "SUSPICIOUS" in flags)
         assert (r["level"], r["review"]) == (level, review)
+
+
+def test_upsert_and_diff_match_brute_force(spark):
+    rng = random.Random(13)
+    keys = [None, "a", "b", "c", "d", "e", "f"]
+
+    def row():
+        meta = rng.choice([None, {}, {"k": "1"}, {"k": "1", "j": "2"}])
+        return (rng.choice(keys), rng.randint(0, 3), meta)
+
+    target = [row() for _ in range(60)]
+    # The source: at most one distinct row per non-null key, some delivered twice.
+    chosen = {}
+    for k in keys[1:]:
+        if rng.random() < 0.6:
+            chosen[k] = (k, rng.randint(10, 13), rng.choice([None, {"s": "x"}]))
+    source = list(chosen.values()) + [v for v in chosen.values() if rng.random() < 0.3]
+    schema = "id string, v int, m map<string,string>"
+
+    def norm(r):
+        return (r[0], r[1], tuple(sorted(r[2].items())) if r[2] is not None else None)
+
+    # Brute force: replace matched target rows, keep others, insert unmatched keys once.
+    want = Counter()
+    target_keys = {r[0] for r in target if r[0] is not None}
+    for r in target:
+        want[norm(chosen[r[0]] if r[0] in chosen else r)] += 1
+    for k, r in chosen.items():
+        if k not in target_keys:
+            want[norm(r)] += 1
+    merged = upsert(spark.createDataFrame(target, schema), spark.createDataFrame(source, schema), ["id"])
+    got = Counter(norm((r["id"], r["v"], r["m"])) for r in merged.collect())
+    assert got == want
+
+    # Brute force multiset difference.
+    left, right = Counter(norm(r) for r in target), Counter(norm(r) for r in source)
+    expected = {(k, "left", n) for k, n in (left - right).items()} | {(k, "right", n) for k, n in (right - left).items()}
+    diff = table_diff(spark.createDataFrame(target, schema), spark.createDataFrame(source, schema))
+    got_diff = {(norm((r["id"], r["v"], r["m"])), r["side"], r["copies"]) for r in diff.collect()}
+    assert got_diff == expected
