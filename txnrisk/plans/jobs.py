@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.context import UTC
-from txnrisk.operators import diff, enrich, entities, governance, history, layout, marts, quality, reports, runs
+from txnrisk.operators import diff, enrich, entities, governance, history, layout, marts, quality, reports, runs, scoring
 from txnrisk.operators.staging import clean, quality_flags as flags_of, stage, stage_by_day, valid_rows
 from txnrisk.plans import daily
 from txnrisk.plans.ingest import ingest, reload_day as reload_into
@@ -460,6 +460,13 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str, s: JobSettings
     return reports.amount_quantiles(staged_rows(spark, tables_dir, s))
 
 
+def risk_model_scoring(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every transaction scored by a logistic regression trained on the
+    SUSPICIOUS flags of four in five transactions (split by a hash of the
+    transaction key); the fifth part is held out to measure the model."""
+    return scoring.score_transactions(raw_rows(spark, tables_dir, s))
+
+
 def flag_spelling_report(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
     """Compliance flags stored in a non-canonical spelling, which the exact-match rules miss."""
     return reports.flag_spellings(transactions(spark, tables_dir))
