@@ -148,3 +148,14 @@ def test_narrower_training_slice_still_scores_every_row(made_up):
         assert scoring.held_out_auc(scored) > 0.8
     finally:
         scored.unpersist()
+
+
+def test_stored_model_scores_exactly_as_trained(spark, made_up, tmp_path):
+    features = scoring.model_features(made_up)
+    model = scoring.train(features)
+    path = str(tmp_path / "risk-model")
+    scoring.save_model(model, path)
+    again = scoring.score(scoring.load_model(path), features)
+    first = scoring.score(model, features)
+    assert first.exceptAll(again).count() == 0
+    assert again.exceptAll(first).count() == 0

@@ -176,6 +176,18 @@ def train(features: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> Pipel
     return risk_pipeline(settings).fit(training)
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a trained model (category lists and coefficients) at ``path``,
+    replacing an earlier model there, so that later loads are scored
+    without training again."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """A model stored by ``save_model``."""
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Every row with its suspicious probability and a 0–100 model score."""
     scored = model.transform(features)
