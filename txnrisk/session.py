@@ -45,8 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
+        # One machine: its own temporary folder is shared by every task.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return sc.getCheckpointDir().rstrip("/")
 
 
