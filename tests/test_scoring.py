@@ -79,7 +79,8 @@ def made_up(spark):
 
 @pytest.fixture(scope="module")
 def scored(made_up):
-    return scoring.score_transactions(made_up).persist()
+    # Trained once here; each use only applies the model again.
+    return scoring.score_transactions(made_up)
 
 
 def test_every_row_scored_once(made_up, scored):
@@ -129,25 +130,19 @@ def test_model_features_take_nothing_else_from_the_flag_list(made_up):
 
 
 def test_table_job_scores_the_whole_table(spark, medium):
-    scored = jobs.risk_model_scoring(spark, medium).persist()
-    try:
-        assert scored.count() == jobs.transactions(spark, medium).count()
-        # The flag follows the upstream score only weakly in the tables; the
-        # held-out rows must still rank above chance.
-        assert scoring.held_out_auc(scored) > 0.5
-    finally:
-        scored.unpersist()
+    scored = jobs.risk_model_scoring(spark, medium)
+    assert scored.count() == jobs.transactions(spark, medium).count()
+    # The flag follows the upstream score only weakly in the tables; the
+    # held-out rows must still rank above chance.
+    assert scoring.held_out_auc(scored) > 0.5
 
 
 def test_narrower_training_slice_still_scores_every_row(made_up):
     settings = scoring.ModelSettings(split_buckets=10, held_out_buckets=2, training_buckets=4)
-    scored = scoring.score_transactions(made_up, settings).persist()
-    try:
-        assert scored.count() == made_up.count()
-        assert scored.where(F.col("suspicious_probability").isNull()).count() == 0
-        assert scoring.held_out_auc(scored) > 0.8
-    finally:
-        scored.unpersist()
+    scored = scoring.score_transactions(made_up, settings)
+    assert scored.count() == made_up.count()
+    assert scored.where(F.col("suspicious_probability").isNull()).count() == 0
+    assert scoring.held_out_auc(scored) > 0.8
 
 
 def test_stored_model_scores_exactly_as_trained(spark, made_up, tmp_path):
