@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.text import trim_spaces
+from txnrisk.session import workspace
 
 # Categorical inputs (normalised text), one-hot encoded.
 CATEGORICAL = ["transaction_type", "currency", "status", "entity_type", "channel", "score_band", "hour_of_day", "weekday"]
@@ -162,7 +163,8 @@ def risk_pipeline(settings: ModelSettings = DEFAULT_MODEL) -> Pipeline:
 
 def train(features: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> PipelineModel:
     """Fit the model on the training rows (those not held out, limited to
-    the first ``training_buckets`` of them when that is set).
+    the first ``training_buckets`` of them when that is set), stored in a
+    new folder under the checkpoint root and read back from there.
 
     One pass learns the category lists; the regression then packs the
     assembled vectors into blocks that it caches (memory, spilling to disk)
@@ -173,7 +175,13 @@ def train(features: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> Pipel
     if settings.training_buckets is not None:
         last = settings.held_out_buckets + settings.training_buckets
         training = training.where(F.col("split_bucket") < F.lit(last))
-    return risk_pipeline(settings).fit(training)
+    fitted = risk_pipeline(settings).fit(training)
+    # A freshly fitted regression keeps its training summary, which refers
+    # to the session; the scoring tasks would have to ship it. The stored
+    # model (in the shared checkpoint folder) carries coefficients only.
+    path = workspace(features.sparkSession, "risk-model")
+    save_model(fitted, path)
+    return load_model(path)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
