@@ -10,21 +10,25 @@ each of its windows.
 How windows meet: each one is named by the smallest hash among its short
 inner runs (grams). Neighbouring windows mostly share that name and travel as
 one *segment*, a piece of text with all of them. Equal windows have equal names
-and so reach the same shard. A name in too many documents of a sample is
-replaced by the hash of each whole window, which splits its segments; this only
-changes where windows meet, never the result. Copies of a segment within a task
-are settled there and only the one of the smallest id travels on.
+and so reach the same shard. It takes two rounds: first the names alone are
+dealt out, to find those that several documents have; then only the segments
+with such names travel. Documents are dealt to buckets once, and all rounds read
+the same shuffled copy.
+
+Hot text is split and gathered early. A name in too many documents of a sample
+gives way to the hash of each whole window, which spreads its segments; this only
+changes where windows meet, never the result. Copies of a segment within a
+bucket are settled there, and only those of the smallest id travel on.
 
 Defined results: null texts are empty. A null ``doc_id`` counts as larger than
-any other. Rows with the same id do not remove each other's text, and each is
-treated by its own text.
+any other. Rows with the same id do not remove each other's text, and each
+is treated by its own text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -40,7 +44,13 @@ SHARD_BYTES = 8_000_000
 BUCKET_BYTES = 16_000_000
 #: Names found in more than this share of the sampled documents are split up.
 COMMON = 0.002
-FIELDS = {"docs": np.int64, "tags": np.uint16, "starts": np.int32, "ends": np.int32, "names": np.uint64, "sizes": np.int32}
+#: What is known of a segment: its document's id, bucket and row there, its symbols, and its bytes.
+FIELDS = {"docs": np.int64, "buckets": np.int32, "rows": np.int32, "starts": np.int32, "ends": np.int32, "sizes": np.int32}
+MARKS = ["rows", "starts", "ends"]
+NAMED = "shard int, bucket int, names binary, several binary"
+SHARED = "bucket int, shard int, shared binary"
+SENT = "shard int, text binary, " + ", ".join(f"{k} binary" for k in FIELDS)
+MARKED = "bucket int, rows binary, starts binary, ends binary"
 
 
 class Unit(NamedTuple):
@@ -114,8 +124,8 @@ def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Texts:
     return Texts(np.concatenate([out, np.zeros(PAD, np.uint8)]), offsets)
 
 
-def packed(dealt: np.ndarray, fields: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int, dict[str, bytes]]]:
-    """Rows grouped by where they are dealt to, each column of a group as one binary value."""
+def packed(dealt: np.ndarray, fields: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray, dict[str, bytes]]]:
+    """Rows grouped by where they are dealt to: the place, the rows, and each column of theirs as one binary value."""
     order = np.argsort(dealt, kind="stable")
     values, begin = np.unique(dealt[order], return_index=True)
     fields = {k: v[order].astype(FIELDS[k]) for k, v in fields.items()}
@@ -123,109 +133,144 @@ def packed(dealt: np.ndarray, fields: dict[str, np.ndarray]) -> Iterator[tuple[i
         yield int(value), order[a:b], {k: v[a:b].tobytes() for k, v in fields.items()}
 
 
-def unpacked(table: pa.Table, names: list[str]) -> dict[str, np.ndarray]:
-    """The columns of all groups of a table, each as one array."""
-    return {k: np.frombuffer(b"".join(table[k].to_pylist()), FIELDS[k]) for k in names}
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a column of packed arrays."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def rows(schema: str, found: list[dict]) -> pa.RecordBatch:
-    """Records as a batch with the columns of a schema."""
+def batch_of(schema: str, found: list[dict]) -> pa.Table:
+    """Records as a table with the columns of a schema."""
     kinds = {"int": pa.int32(), "binary": pa.binary()}
-    fields = [(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))]
-    return pa.RecordBatch.from_pylist(found, pa.schema(fields))
-
-
-MARKS = ["docs", "tags", "starts", "ends"]
-SENT = "shard int, docs binary, tags binary, starts binary, ends binary, names binary, sizes binary, text binary"
-MARKED = "bucket int, docs binary, tags binary, starts binary, ends binary"
+    return pa.Table.from_pylist(found, pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))]))
 
 
-def tag_of(text: memoryview) -> int:
-    """Tells apart the texts of rows that share an id."""
-    return zlib.crc32(text) & 0xFFFF
+def in_order(bucket: pa.Table) -> pa.Table:
+    """A bucket's documents in an order that does not depend on how they arrived."""
+    return bucket.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def deal(batches: Iterator[pa.RecordBatch], unit: Unit, shards: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Segments of the documents, packed by shard; those with an earlier copy in this task go on as settled marks without text."""
-    known, known_docs = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for block in blocks(batches, "text"):
+def segments(bucket: pa.Table, unit: Unit, common: np.ndarray) -> Iterator[tuple[Texts, dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+    """For each block of a bucket: its texts, its segments' fields, their first bytes, and their names."""
+    row = 0
+    for block in blocks(bucket.to_batches(), "text"):
         texts = texts_of(block["text"])
-        ids = block["doc_id"].fill_null(LAST).to_numpy(zero_copy_only=False)
-        view = memoryview(texts.data)
-        tags = np.array([tag_of(view[a:b]) for a, b in zip(texts.offsets[:-1], texts.offsets[1:], strict=True)], np.uint16)
         symbols = symbols_of(texts, unit)
         doc, first, last, names = segments_of(symbols, unit, common)
-        if not len(doc):
-            continue
-        starts, ends = symbols.starts[first], symbols.ends[last + unit.window - 1]
-        content = hash_ranges(texts.data, starts, ends)
-        same, at, copies = np.unique(content, return_inverse=True, return_counts=True)
-        earliest = np.full(len(same), LAST)
-        np.minimum.at(earliest, at, ids[doc])
-        if len(known):
-            place = np.minimum(np.searchsorted(known, same), len(known) - 1)
-            earliest = np.where(known[place] == same, np.minimum(earliest, known_docs[place]), earliest)
-        settled = ids[doc] > earliest[at]
-        often = copies >= 8
-        if often.any():
-            both, docs = np.concatenate([known, same[often]]), np.concatenate([known_docs, earliest[often]])
-            order = np.lexsort((docs, both))
-            known, keep = np.unique(both[order], return_index=True)
-            known_docs = docs[order][keep]
-        base = symbols.offsets[:-1][doc]
-        fields = {"docs": ids[doc], "tags": tags[doc], "starts": first - base, "ends": last + unit.window - base, "names": names, "sizes": ends - starts}
-        out = []
-        for shard, _, group in packed(doc[settled] % shards, {k: fields[k][settled] for k in MARKS}):
-            out.append({"shard": shard, **group})
-        open_ = np.flatnonzero(~settled)
-        for shard, own, group in packed((names[open_] % np.uint64(shards)).astype(int), {k: v[open_] for k, v in fields.items()}):
-            piece = gather(texts.data, starts[open_][own], fields["sizes"][open_][own]).data[:-PAD]
-            out.append({"shard": shard, **group, "text": pa.compress(piece.tobytes(), "zstd", asbytes=True)})
-        yield rows(SENT, out)
+        starts, base = symbols.starts[first], symbols.offsets[:-1][doc]
+        fields = {
+            "docs": block["doc_id"].fill_null(LAST).to_numpy(zero_copy_only=False)[doc],
+            "rows": row + doc,
+            "starts": first - base,
+            "ends": last + unit.window - base,
+            "sizes": symbols.ends[last + unit.window - 1] - starts,
+        }
+        row += len(block)
+        yield texts, fields, starts, names
+
+
+def distinct_names(names: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct names sorted by shard, where each shard's begin, and which of them each input has."""
+    shard = names % np.uint64(shards)
+    order = np.lexsort((names, shard))
+    new = np.append(True, np.diff(names[order]) != 0)[: len(order)]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    found = names[order][new]
+    return found, np.searchsorted(found % np.uint64(shards), np.arange(shards + 1, dtype=np.uint64)), place
+
+
+def send_names(bucket: pa.Table, unit: Unit, shards: int, common: np.ndarray) -> pa.Table:
+    """The bucket's distinct names for each shard (40 bits of each), and which of them several of its documents have."""
+    number = bucket["bucket"][0].as_py()
+    parts = [(names, fields["docs"]) for _, fields, _, names in segments(in_order(bucket), unit, common)]
+    found, begin, place = distinct_names(np.concatenate([p[0] for p in parts]), shards)
+    docs = np.concatenate([p[1] for p in parts])
+    low, high = np.full(len(found), LAST), np.full(len(found), -LAST)
+    np.minimum.at(low, place, docs)
+    np.maximum.at(high, place, docs)
+    short = np.ascontiguousarray(found.view(np.uint8).reshape(-1, 8)[:, 3:])
+    out = [
+        {"shard": s, "bucket": number, "names": short[a:b].tobytes(), "several": np.packbits(low[a:b] < high[a:b]).tobytes()}
+        for s, (a, b) in enumerate(zip(begin[:-1], begin[1:], strict=True))
+        if b > a
+    ]
+    return batch_of(NAMED, out)
+
+
+def find_shared(shard: pa.Table) -> pa.Table:
+    """Tell each bucket which of the names that it sent are found in several documents."""
+    short = unpacked(shard["names"], np.uint8).reshape(-1, 5)
+    names = np.zeros((len(short), 8), np.uint8)
+    names[:, :5] = short
+    sizes = np.array([len(x.as_py()) // 5 for x in shard["names"]])
+    several = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n) for x, n in zip(shard["several"], sizes, strict=True)]
+    _, place, count = np.unique(names.view(np.uint64).ravel(), return_inverse=True, return_counts=True)
+    known = np.bincount(place, np.concatenate(several), len(count)) > 0
+    shared = np.split((known | (count > 1))[place], np.cumsum(sizes)[:-1])
+    number = shard["shard"][0].as_py()
+    return batch_of(SHARED, [{"bucket": b, "shard": number, "shared": np.packbits(x).tobytes()} for b, x in zip(shard["bucket"].to_pylist(), shared, strict=True)])
+
+
+def send_segments(bucket: pa.Table, shared: pa.Table, unit: Unit, shards: int, common: np.ndarray) -> pa.Table:
+    """The bucket's segments with shared names; copies of one from a smaller id go on without text, as settled."""
+    if not len(bucket) or not len(shared):
+        return batch_of(SENT, [])
+    number = bucket["bucket"][0].as_py()
+    parts = list(segments(in_order(bucket), unit, common))
+    names = np.concatenate([p[3] for p in parts])
+    found, begin, place = distinct_names(names, shards)
+    known = np.zeros(len(found), bool)
+    for shard, bits in zip(shared["shard"].to_pylist(), shared["shared"].to_pylist(), strict=True):
+        a, b = begin[shard], begin[shard + 1]
+        known[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+    keep = np.split(known[place], np.cumsum([len(p[3]) for p in parts])[:-1])
+    fields = {k: np.concatenate([p[1][k][x] for p, x in zip(parts, keep, strict=True)]) for k in parts[0][1]}
+    fields["buckets"] = np.full(len(fields["docs"]), number)
+    texts = np.concatenate([*(gather(p[0].data, p[2][x], p[1]["sizes"][x]).data[:-PAD] for p, x in zip(parts, keep, strict=True)), np.zeros(PAD, np.uint8)])
+    ends = np.cumsum(fields["sizes"])
+    starts = ends - fields["sizes"]
+    owner, entry, _ = first_owners(texts, starts, ends, fields["docs"])
+    settled = fields["docs"] > owner[entry]
+    shard = (names[known[place]] % np.uint64(shards)).astype(int)
+    out = [{"shard": s, **group} for s, _, group in packed(shard[settled], {k: v[settled] for k, v in fields.items()})]
+    rest = np.flatnonzero(~settled)
+    for s, own, group in packed(shard[rest], {k: v[rest] for k, v in fields.items()}):
+        piece = gather(texts, starts[rest][own], fields["sizes"][rest][own]).data[:-PAD]
+        out.append({"shard": s, **group, "text": pa.compress(piece.tobytes(), "zstd", asbytes=True)})
+    return batch_of(SENT, out)
+
+
+def first_owners(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest document id of each distinct byte range, the number of each range's, and an example of each."""
+    _, example, entry = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
+    owner = np.full(len(example), LAST)
+    np.minimum.at(owner, entry, docs)
+    return owner, entry, example
 
 
-def settle(table: pa.Table, unit: Unit, index: Index, buckets: int) -> pa.Table:
+def settle(shard: pa.Table, unit: Unit, index: Index) -> pa.Table:
     """Marks of all symbols that a shard's windows remove, packed by the documents' bucket."""
-    ready = table.filter(pc.is_null(table["text"]))
-    found = [unpacked(ready, MARKS)]
-    table = table.filter(pc.is_valid(table["text"]))
-    if len(table):
-        found.append(match(table, unit, index))
-    marks = {k: np.concatenate([f[k] for f in found]) for k in MARKS}
-    out = [{"bucket": bucket, **group} for bucket, _, group in packed(marks["docs"] % buckets, marks)]
-    return pa.Table.from_batches([rows(MARKED, out)])
-
-
-def match(table: pa.Table, unit: Unit, index: Index) -> dict[str, np.ndarray]:
-    """Compare a shard's segments; segments whose name stands in one document only are passed over."""
-    fields = unpacked(table, list(FIELDS))
-    order = np.argsort(fields["names"])
-    begin = np.flatnonzero(np.append(True, np.diff(fields["names"][order]) != 0))
-    docs = fields["docs"][order]
-    several = np.minimum.reduceat(docs, begin) < np.maximum.reduceat(docs, begin)
-    shared = np.zeros(len(order), bool)
-    shared[order] = np.repeat(several, np.diff(np.append(begin, len(order))))
-    pieces = []
-    row_of = np.repeat(np.arange(len(table)), [len(x.as_py()) // 4 for x in table["sizes"]])
-    for i, text in enumerate(table["text"]):
-        own = row_of == i if len(table) < 2 else slice(*np.searchsorted(row_of, [i, i + 1]))
-        sizes = fields["sizes"][own].astype(np.int64)
-        data = np.frombuffer(pa.decompress(text.as_py(), int(sizes.sum()), "zstd", asbytes=True), np.uint8)
-        keep = shared[own]
-        pieces.append(gather(data, (np.cumsum(sizes) - sizes)[keep], sizes[keep]).data[:-PAD])
-    fields = {k: v[shared] for k, v in fields.items()}
-    data = np.concatenate([*pieces, np.zeros(PAD, np.uint8)])
+    has_text = pc.is_valid(shard["text"])
+    settled = shard.filter(pc.invert(has_text))
+    found = [{k: unpacked(settled[k], t) for k, t in FIELDS.items()}]
+    if pc.any(has_text).as_py():
+        found.append(match(shard.filter(has_text), unit, index))
+    marks = {k: np.concatenate([f[k] for f in found]) for k in ("buckets", *MARKS)}
+    return batch_of(MARKED, [{"bucket": b, **{k: group[k] for k in MARKS}} for b, _, group in packed(marks["buckets"], marks)])
+
+
+def match(shard: pa.Table, unit: Unit, index: Index) -> dict[str, np.ndarray]:
+    """Index a shard's distinct texts and mark the windows that an earlier document has."""
+    fields = {k: unpacked(shard[k], t) for k, t in FIELDS.items()}
     sizes = fields["sizes"].astype(np.int64)
     ends = np.cumsum(sizes)
+    cuts = ends[np.cumsum([len(x.as_py()) // 4 for x in shard["sizes"]]) - 1]
+    pieces = [pa.decompress(x.as_py(), int(n), "zstd", asbytes=True) for x, n in zip(shard["text"], np.diff(cuts, prepend=0), strict=True)]
+    data = np.frombuffer(b"".join([*pieces, bytes(PAD)]), np.uint8)
     # Each distinct text stands in the index once, under its earliest document.
-    _, example, entry = np.unique(hash_ranges(data, ends - sizes, ends), return_index=True, return_inverse=True)
-    owner = np.full(len(example), LAST)
-    np.minimum.at(owner, entry, fields["docs"])
-    if not len(example):
-        return {k: fields[k] for k in MARKS}
+    owner, entry, example = first_owners(data, ends - sizes, ends, fields["docs"])
     offsets, earliest = index(gather(data, (ends - sizes)[example], sizes[example]), owner, unit)
     later = fields["docs"] > owner[entry]
-    whole = {k: fields[k][later] for k in MARKS}
     # In the earliest document of a text, only windows that other texts hold earlier go.
     of_window = np.repeat(np.arange(len(owner)), np.diff(offsets))
     gone = earliest < owner[of_window]
@@ -240,8 +285,8 @@ def match(table: pa.Table, unit: Unit, index: Index) -> dict[str, np.ndarray]:
     copy = np.repeat(own, count)
     run = np.arange(count.sum()) + np.repeat(runs[entry[own]] - (np.cumsum(count) - count), count)
     base = fields["starts"][copy] - offsets[entry[copy]]
-    part = {"docs": fields["docs"][copy], "tags": fields["tags"][copy], "starts": base + first[run], "ends": base + last[run] + unit.window - 1}
-    return {k: np.concatenate([whole[k], part[k]]) for k in MARKS}
+    part = {k: fields[k][copy] for k in ("buckets", "rows")} | {"starts": base + first[run], "ends": base + last[run] + unit.window - 1}
+    return {k: np.concatenate([fields[k][later], part[k]]) for k in ("buckets", *MARKS)}
 
 
 def common_names(docs: DataFrame, unit: Unit) -> np.ndarray:
@@ -273,34 +318,37 @@ def remove_repeats(docs: DataFrame, unit: Unit, index: Index, finish: Callable[[
     """Apply ``finish`` to each document's text and removed ranges of symbols; ``schema`` names what it returns after ``doc_id``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards, buckets = math.ceil(4 * size / SHARD_BYTES) + 1, math.ceil(size / BUCKET_BYTES) + 1
+    shards, buckets = math.ceil(2 * size / SHARD_BYTES) + 1, math.ceil(size / BUCKET_BYTES) + 1
     common = docs.sparkSession.sparkContext.broadcast(common_names(docs, unit))
+    bucket = F.pmod(F.coalesce("doc_id", F.lit(int(LAST))), F.lit(buckets)).cast("int")
+    dealt = docs.withColumn("bucket", bucket).groupBy("bucket")
+    shared = (
+        dealt.applyInArrow(lambda own: send_names(own, unit, shards, common.value), NAMED)
+        .groupBy("shard")
+        .applyInArrow(find_shared, SHARED)
+    )
     marks = (
-        docs.mapInArrow(lambda batches: deal(batches, unit, shards, common.value), SENT)
+        dealt.cogroup(shared.groupBy("bucket"))
+        .applyInArrow(lambda own, names: send_segments(own, names, unit, shards, common.value), SENT)
         .groupBy("shard")
-        .applyInArrow(lambda table: settle(table, unit, index, buckets), MARKED)
+        .applyInArrow(lambda own: settle(own, unit, index), MARKED)
     )
+    names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
+    types = [{"long": pa.int64(), "string": pa.string()}[k] for k in kinds]
 
     def finished(own: pa.Table, marked: pa.Table) -> pa.Table:
-        found = unpacked(marked, MARKS)
-        order = np.argsort(found["docs"], kind="stable")
-        found = {k: v[order] for k, v in found.items()}
-        ids = own["doc_id"].fill_null(LAST).to_numpy()
-        begin, end = (np.searchsorted(found["docs"], ids, side=side) for side in ("left", "right"))
+        own = in_order(own)
+        rows, starts, ends = (unpacked(marked[k], FIELDS[k]) for k in MARKS)
+        order = np.argsort(rows, kind="stable")
+        begin = np.searchsorted(rows[order], np.arange(len(own) + 1))
         out = []
         for i, text in enumerate(own["text"]):
-            text = text.as_py() or b""
-            mine = np.arange(begin[i], end[i])
-            if len(mine):
-                mine = mine[found["tags"][mine] == tag_of(memoryview(text))]
-            out.append(finish(text, spans(found["starts"][mine], found["ends"][mine])))
-        names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
-        types = [{"long": pa.int64(), "string": pa.string()}[k] for k in kinds]
-        columns = [pa.array(column, t) for column, t in zip(zip(*out, strict=True), types, strict=True)] if out else [pa.array([], t) for t in types]
-        return pa.table([own["doc_id"], *columns], ["doc_id", *names])
+            mine = order[begin[i] : begin[i + 1]]
+            out.append(finish(text.as_py() or b"", spans(starts[mine], ends[mine])))
+        columns = zip(*out, strict=True) if out else [[]] * len(types)
+        return pa.table([own["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", *names])
 
-    bucket = F.pmod(F.coalesce("doc_id", F.lit(int(LAST))), F.lit(buckets)).cast("int")
-    return docs.withColumn("bucket", bucket).groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInArrow(finished, f"doc_id long, {schema}")
+    return dealt.cogroup(marks.groupBy("bucket")).applyInArrow(finished, f"doc_id long, {schema}")
 
 
 def digest(parts: list[bytes], between: bytes = b"") -> str:
