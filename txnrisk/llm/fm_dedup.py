@@ -54,18 +54,24 @@ class FMIndex:
 
     def __init__(self, symbols: np.ndarray, kinds: int):
         ended = np.append(symbols, 0)
-        self.order = suffix_array((ended << 32) | np.append(ended[1:], 0), 2)
+        self.order = suffix_array((ended << kinds.bit_length()) | np.append(ended[1:], 0), 2 * kinds.bit_length(), 2)
         self.tree = WaveletTree(ended[self.order - 1], kinds)
         self.first = np.append(0, np.cumsum(np.bincount(ended, minlength=kinds)))[:-1]
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Intervals of the sorted suffixes that begin with each window of ``length`` symbols; empty where there is none."""
+        """Intervals of the sorted suffixes that begin with each window of ``length`` symbols.
+
+        The windows are taken from the indexed text, so one whose interval is
+        down to a single place has found itself and is not followed further.
+        """
         last = symbols[starts + length - 1]
         low, high = self.first[last], np.append(self.first, len(self.order))[last + 1]
+        going = np.arange(len(starts))
         for back in range(2, length + 1):
-            symbol = symbols[starts + length - back]
-            low = self.first[symbol] + self.tree.count(symbol, low)
-            high = self.first[symbol] + self.tree.count(symbol, high)
+            going = going[high[going] - low[going] > 1]
+            symbol = symbols[starts[going] + length - back]
+            low[going] = self.first[symbol] + self.tree.count(symbol, low[going])
+            high[going] = self.first[symbol] + self.tree.count(symbol, high[going])
         return low, high
 
 
@@ -76,14 +82,17 @@ def earliest_by_search(texts: Texts, docs: np.ndarray, unit: Unit) -> tuple[np.n
     index = FMIndex(symbols + 1, len(names) + 1)
     text = np.repeat(np.arange(len(docs)), np.diff(words.offsets))
     whole = np.arange(len(text)) + unit.window <= words.offsets[1:][text]
-    low, high = index.search(symbols + 1, np.flatnonzero(whole), unit.window)
-    owner = np.append(np.where(whole, docs[text], LAST), LAST)[index.order]
-    # Windows are equal or have separate intervals, so each interval's minimum is taken once.
-    begin, interval = np.unique(low, return_inverse=True)
-    end = np.zeros(len(begin), np.int64)
-    end[interval] = high
-    first = np.minimum.reduceat(np.append(owner, LAST), np.stack([begin, end], axis=1).ravel())[::2]
-    return np.append(0, np.cumsum(np.diff(words.offsets) - unit.window + 1)), first[interval]
+    windows = np.flatnonzero(whole)
+    low, high = index.search(symbols + 1, windows, unit.window)
+    owner = np.append(np.where(whole, docs[text], LAST), [LAST, LAST])[np.append(index.order, len(text))]
+    earliest = docs[text[windows]]
+    # Equal windows have the same interval and others have separate ones, so each minimum is taken once.
+    several = np.flatnonzero(high - low > 1)
+    if len(several):
+        begin, example, interval = np.unique(low[several], return_index=True, return_inverse=True)
+        ranges = np.stack([begin, high[several][example]], axis=1).ravel()
+        earliest[several] = np.minimum.reduceat(owner, ranges)[::2][interval]
+    return np.append(0, np.cumsum(np.diff(words.offsets) - unit.window + 1)), earliest
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:

@@ -1,7 +1,7 @@
 """Remove byte strings that stand in an earlier document, by suffix arrays.
 
 Each shard sorts the suffixes of its texts in a suffix array by Larsson and
-Sadakane's refinement: suffixes are first sorted by eight bytes, then groups
+Sadakane's refinement: suffixes are first sorted by five bytes, then groups
 that are still equal are sorted again by the rank of what follows, so that the
 compared length doubles each time. Kasai's rule then gives the common prefix of
 neighbouring suffixes, and suffixes that share a whole window form an interval,
@@ -17,24 +17,41 @@ from txnrisk.llm.repeats import LAST, Unit, digest, remove_repeats
 from txnrisk.llm.tokens import PAD, Texts
 
 
-def suffix_array(keys: np.ndarray, length: int) -> np.ndarray:
+def sorted_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in sorted order, and the sorted keys; keys have ``bits`` bits.
+
+    Numbers sort several times faster than an index of them, so the place is
+    packed under the key where both fit into 64 bits.
+    """
+    low = np.uint64(len(keys).bit_length())
+    if bits + int(low) > 64:
+        order = np.argsort(keys)
+        return order, keys[order]
+    both = (keys.astype(np.uint64) << low) | np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    return (both & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64), both >> low
+
+
+def suffix_array(keys: np.ndarray, bits: int, length: int) -> np.ndarray:
     """Starts of all suffixes in sorted order; ``keys`` holds the first ``length`` symbols of each as one number."""
     n = len(keys)
-    order = np.argsort(keys)
-    slots, ordered = np.arange(n), keys[order]
+    order, ordered = sorted_places(keys, bits)
+    slots = np.arange(n)
     rank = np.zeros(n + 1, np.int64)
     while True:
-        new = np.append(True, ordered[1:] != ordered[:-1])
-        group = np.flatnonzero(new)
+        group = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         size = np.diff(np.append(group, len(slots)))
         rank[order[slots]] = np.repeat(slots[group], size) + 1
-        slots = slots[np.repeat(size > 1, size)]
+        open_ = np.repeat(size > 1, size)
+        slots = slots[open_]
         if not len(slots):
             return order
+        # Open groups are numbered in order, which keeps each within its own slots.
+        number = np.repeat(np.arange((size > 1).sum()), size[size > 1])
         places = order[slots]
-        pairs = (rank[places] << 32) | rank[np.minimum(places + length, n)]
-        sort = np.argsort(pairs)
-        order[slots], ordered = places[sort], pairs[sort]
+        pairs = (number << n.bit_length()) | rank[np.minimum(places + length, n)]
+        sort, ordered = sorted_places(pairs, int(number[-1]).bit_length() + n.bit_length())
+        order[slots] = places[sort]
         length *= 2
 
 
@@ -67,8 +84,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, offsets: np.ndarray, mo
 def earliest_by_suffixes(texts: Texts, docs: np.ndarray, unit: Unit) -> tuple[np.ndarray, np.ndarray]:
     """Where each text's windows begin in the second array: the earliest document of each window."""
     n = len(texts.data) - PAD
-    keys = np.ndarray((n,), ">u8", texts.data, strides=(1,)).astype(np.uint64)
-    order = suffix_array(keys, 8)
+    keys = np.ndarray((n,), ">u8", texts.data, strides=(1,)).astype(np.uint64) >> np.uint64(24)
+    order = suffix_array(keys, 40, 5)
     shared = common_prefixes(texts.data, order, texts.offsets, unit.window)
     text = np.repeat(np.arange(len(docs)), np.diff(texts.offsets))
     whole = np.arange(n) + unit.window <= texts.offsets[1:][text]
