@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from txnrisk.llm import chat, decontamination, fingerprints, fm_dedup, mixing, quality, suffix_dedup
+from txnrisk.llm import chat, decontamination, fingerprints, fm_dedup, language_model, line_dedup, mixing, near_dedup, quality, suffix_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,19 @@ def participant_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return decontamination.find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the runs of lines that stand earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document; one in seven, chosen by a checksum of the id, is not learned from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    return language_model.score(table(spark, tables_dir, "documents"), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80% alike."""
+    return near_dedup.near_duplicates(table(spark, tables_dir, "documents"), words=2)
