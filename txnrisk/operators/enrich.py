@@ -67,7 +67,8 @@ def warn_on_nulls(profile_rows: list) -> list[str]:
 
 
 def _to_decimal_text(text: Column, target: T.DecimalType) -> Column:
-    # Parse text as a wide decimal, then round half up into the target type.
+    # One digit beyond the scale decides the rounding; further ones are cut first, so that nothing is rounded twice.
+    text = F.regexp_replace(text, rf"^(\s*[+-]?\d*\.\d{{{target.scale + 1}}})\d+(\s*)$", "$1$2")
     wide = text.try_cast(T.DecimalType(38, 10))
     return F.round(wide, target.scale).try_cast(target)
 
@@ -93,7 +94,8 @@ def coerce(df: DataFrame, schema: T.StructType = SOURCE_SCHEMA) -> DataFrame:
         elif isinstance(f.dataType, T.DecimalType):
             cols.append(_to_decimal_text(c.cast("string"), f.dataType).alias(f.name))
         elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            whole = c.cast("string").try_cast(T.DecimalType(38, 10))
+            text = F.regexp_replace(c.cast("string"), r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")
+            whole = text.try_cast(T.DecimalType(38, 10))
             truncated = F.when(whole >= 0, F.floor(whole)).otherwise(F.ceil(whole))
             cols.append(truncated.try_cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.TimestampType):

@@ -82,7 +82,7 @@ def outliers(df: DataFrame, value: str = "amount_usd", by: str = "transaction_ty
     )
 
 
-def daily_distinct_entities(source: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def daily_distinct_entities(source: DataFrame, relative_error: float = 0.008) -> DataFrame:
     """Per UTC day: exact rows and an estimate (HyperLogLog++) of distinct
     entity ids, compared after trimming spaces, blank ones left out."""
     day = F.to_date("transaction_date")

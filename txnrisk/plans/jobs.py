@@ -33,8 +33,9 @@ from txnrisk.sources.lookup import type_lookup
 
 
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The source transaction table in its 15 columns."""
-    return read_table(spark, tables_dir, "txn_source").select(*SOURCE_COLUMNS)
+    """The source transaction table in its 15 columns. A missing required column raises; a missing optional one is null."""
+    table = enrich.require_columns(read_table(spark, tables_dir, "txn_source"))
+    return enrich.coerce(table).select(*SOURCE_COLUMNS)
 
 
 def day_range(day: dt.date) -> tuple[dt.datetime, dt.datetime]:

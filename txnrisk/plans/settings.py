@@ -41,8 +41,8 @@ class JobSettings:
     # Rewrite sizes.
     rows_per_file: int = 100_000
     small_file_rows: int = 1_000
-    # Days of a backfill in flight at once (each day is its own load).
-    parallel_days: int = 4
+    # Days of a backfill in flight at once. With 1, no day is loaded after one that failed.
+    parallel_days: int = 1
     # Destination the ingestion audit records for the raw layer.
     audit_destination: str = "/data/raw"
     # Streaming.

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A JSON object that repeats a key keeps the last value instead of being unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -63,14 +65,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Set the session time zone to UTC, the calendar of every job: days,
-    hours and weekdays of transactions are UTC whatever the cluster default."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def use_job_settings(spark: SparkSession) -> None:
+    """Apply the settings that results depend on, whatever the cluster's defaults:
+    days, hours and weekdays are UTC, and repeated JSON keys keep the last value."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key, None) != SESSION_SETTINGS[key]:
+            spark.conf.set(key, SESSION_SETTINGS[key])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read a stored Parquet table by name, in the UTC calendar of the jobs."""
-    use_utc(spark)
+    use_job_settings(spark)
     return spark.read.parquet(table_path(tables_dir, name))

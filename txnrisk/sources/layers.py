@@ -9,6 +9,7 @@ data no longer has, and leaves every other day untouched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ def write_day(
 ) -> None:
     """Replace one processing day of a layer with ``df``'s rows.
 
+    The rows are written to a new folder first. Only when that has succeeded
+    does it take the day's place, and the old day moves to ``_replaced``, where
+    readers do not look; a failed write leaves the stored day as it was.
+
     The rows are rebalanced on the sub-partition column before the write, so
     each partition gets files of the adaptive advisory size instead of one
     file per input task: the day is written compacted.
@@ -46,12 +51,17 @@ def write_day(
     if observation:
         obs, metrics = observation
         data = data.observe(obs, *metrics)
-    writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = data.write
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if sub_partition:
         writer = writer.partitionBy(sub_partition)
-    writer.parquet(day_path(root, day))
+    run = uuid.uuid4().hex
+    path, new = day_path(root, day), f"{root.rstrip('/')}/_new/{run}"
+    writer.parquet(new)
+    if path_exists(df.sparkSession, path):
+        move(df.sparkSession, path, f"{root.rstrip('/')}/_replaced/{day.isoformat()}-{run}")
+    move(df.sparkSession, new, path)
 
 
 def write_days(
@@ -68,6 +78,15 @@ def write_days(
     writer.partitionBy(*partition_by).parquet(root)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, on whatever file system holds it."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -18,14 +18,17 @@ from txnrisk.streaming.ingest import stage_stream
 from txnrisk.streaming.monitor import epoch_writer, read_windows, window_counts
 
 
-def message_stream(spark: SparkSession, folder: str, name: str = "txn_messages", files_per_batch: int = 1) -> DataFrame:
-    """A stream of the message files ``<folder>/<name>*.parquet``."""
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def message_stream(spark: SparkSession, folder: str, name: str = "txn_messages", files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the messages stored in ``<folder>/<name>*.parquet``, each a file or a folder of part files.
+
+    Stored files need not be in publish order, and a watermark only moves
+    between batches. So all files form one batch unless ``files_per_batch`` is
+    set, which is right only for files that arrive in publish order.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def topic_stream(spark: SparkSession, brokers: str, topic: str, starting: str = "earliest", max_offsets: int | None = None) -> DataFrame:
@@ -68,14 +71,14 @@ def run_stage_stream(spark: SparkSession, messages: DataFrame, root: str, s: Job
 def run_monitor(spark: SparkSession, messages: DataFrame, root: str, s: JobSettings = DEFAULTS, final_only: bool = False, delay: str = "30 days") -> None:
     """Run the quality monitor to the end of its available input.
 
-    By default windows are kept up to date (update mode) under
+    By default no message is too late: windows are kept up to date (update mode) under
     ``<root>/windows``; read them with ``read_windows``. With ``final_only``
     each window is written once, when the watermark (the latest publish time
     minus ``delay``) has passed its end (append mode, exactly-once Parquet
     sink): readers then see only final counts, and the newest windows appear
     once later messages move the watermark past them.
     """
-    counts = window_counts(messages, s.monitor_window, delay)
+    counts = window_counts(messages, s.monitor_window, delay if final_only else None)
     if final_only:
         q = (
             counts.writeStream.format("parquet")

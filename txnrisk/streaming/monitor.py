@@ -31,9 +31,16 @@ MONITOR_COLUMNS = [
 ]
 
 
-def window_counts(messages: DataFrame, width: str = "1 hour", delay: str = "30 days", policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Counts per tumbling window of the message timestamp (UTC-aligned)."""
-    decoded = decode_messages(messages.withWatermark("timestamp", delay), keep=("timestamp",))
+def window_counts(messages: DataFrame, width: str = "1 hour", delay: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Counts per tumbling window of the message timestamp (UTC-aligned).
+
+    Without a ``delay`` windows never close and every message counts, however
+    late; the state is one row per window. With it, windows close that long
+    after the newest message.
+    """
+    if delay:
+        messages = messages.withWatermark("timestamp", delay)
+    decoded = decode_messages(messages, keep=("timestamp",))
     ok = F.col("corrupt_record").isNull()
     agg = decoded.groupBy(F.window("timestamp", width).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
