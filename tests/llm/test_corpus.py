@@ -81,26 +81,47 @@ def test_rows_without_or_with_equal_ids_keep_their_own_text(spark):
     assert out == [(7, 75, 0), (7, 81, 0), (99, 0, 0), (99, 75, 75)]
 
 
-def test_near_duplicates(docs, rows, empty):
+def near_groups(rows):
+    """Shingle set size and smallest linked id of each document, by comparing all pairs."""
+
     def shingles(text):
         words = re.findall(SPACES, (text or "").lower())
         return frozenset(zip(words, words[1:], strict=False)) if len(words) > 1 else frozenset(words)
 
     sets = {i: shingles(t) for i, t, *_ in rows}
-    root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 80 * len(sets[a] | sets[b]) and root[b] < root[a]:
-                    root[a] = root[b]
-        if all(root[root[i]] == root[i] for i in root):
-            break
+    links = {a: [b for b in sets if (both := len(sets[a] & sets[b])) and 100 * both >= 80 * len(sets[a] | sets[b])] for a in sets}
+    root, before = {i: i for i in sets}, None
+    while root != before:
+        before, root = root, {i: min([root[i], *(root[b] for b in links[i])]) for i in sets}
+    return {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
+
+
+def test_near_duplicates(docs, rows, empty):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs, words=2).collect()}
-    assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
+    assert got == near_groups(rows)
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 5_000])
+def test_near_duplicates_around_a_large_group(spark, monkeypatch, block):
+    """Copies with ever more changes: most are linked, the rest lie just outside and must all be compared."""
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(400)]
+    base = rng.choices(words, k=150)
+    texts = []
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(150), i // 24):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()}
+    want = near_groups(rows)
+    assert got == want and 20 < sum(kept for *_, kept in want.values()) < 300
+
+
 def test_repeated_lines(spark, empty):
     texts = ["a b c d e\nonly here first", "x\na b c d e\nx", None, "p q\nr s t\nu", "v\np q\nr s t", "\n\n"]
     found = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("line", F.lit(1))
