@@ -51,7 +51,7 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark):
     source = spark.createDataFrame([("a", 10, {"y": "2"}), ("c", 30, {}), ("c", 30, {}), (None, 4, {})], schema)
     merged = layers.upsert(target, source, ["id"])
     got = sorted((r["id"] or "", r["v"]) for r in merged.collect())
-    assert got == [("", 3), ("a", 10), ("a", 10), ("b", 2), ("c", 30)]
+    assert got == [("", 3), ("", 4), ("a", 10), ("a", 10), ("b", 2), ("c", 30)]
     again = layers.upsert(merged, source, ["id"])
     assert table_diff(merged, again).count() == 0
 
@@ -86,6 +86,14 @@ def test_compact_keeps_rows_and_bounds_files(spark):
         assert 1 <= r["files"] <= math.ceil(r["rows"] / 100)
 
 
+def test_compact_shares_a_large_partition_between_tasks(spark):
+    src, dst = (f"{workspace(spark, 'test-compact')}/{name}" for name in ("small", "big"))
+    layers.write_days(_rows(spark, [(f"r{i}", D1, "P", i, {}) for i in range(20_000)]), src, max_records_per_file=900)
+    layers.compact(spark, src, dst, 1_000, schema=spark.read.parquet(src).schema)
+    files = spark.read.parquet(dst).groupBy("_metadata.file_path").count().collect()
+    assert 8 <= len(files) <= 20 and sum(f["count"] for f in files) == 20_000
+
+
 def test_clustered_rewrite_keeps_rows(spark):
     base = workspace(spark, "test-cluster")
     rows = [(f"T{i}", dt.datetime(2024, 1, 1 + i % 28, i % 24), f"ENT{i % 7:06d}", "P", D1) for i in range(200)]

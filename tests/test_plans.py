@@ -57,3 +57,14 @@ def test_batch_jobs_run_no_python(spark, medium):
 def test_outlier_statistics_are_broadcast(spark, medium):
     plan = _plan(reports.outliers(jobs.staged_rows(spark, medium)))
     assert "BroadcastHashJoin" in plan
+
+
+def test_history_reads_each_table_once_and_joins_once(spark, medium):
+    plan = _plan(jobs.scd2_snapshot(spark, medium)).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 2
+    assert len(re.findall(r"(?:SortMerge|ShuffledHash|BroadcastHash)Join", plan)) == 1
+
+
+def test_merge_reads_the_target_once(spark, medium):
+    plan = _plan(jobs.upsert_by_key(spark, medium)).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet.*txn_source", plan)) == 1

@@ -85,35 +85,25 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, at: dt.datetime) ->
     has its open version closed at ``at`` and a new version opened; a new key
     opens a version; keys absent from the snapshot or unchanged keep theirs.
     Closed versions pass through. Applying the same snapshot again changes
-    nothing. The join is one-to-one on the key (one open version per key).
+    nothing. One join, one-to-one on the key (one open version per key), gives all.
     """
-    at_lit = F.lit(at).cast("timestamp")
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    cur = current.select(F.col("id"), _fingerprint(current).alias("_old"), F.struct(*[F.col(c) for c in HISTORY_COLUMNS]).alias("_row"))
-    snap = snapshot.select(F.col("id"), _fingerprint(snapshot).alias("_new"), F.struct(*[F.col(c) for c in ["id", *TRACKED_COLUMNS, "updated_at"]]).alias("_snap"))
-    joined = cur.join(snap, on="id", how="full_outer")
-    changed = F.col("_old").isNotNull() & F.col("_new").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))
-    # Versions that stay as they were: absent from the snapshot, or unchanged.
-    kept = joined.where(F.col("_row").isNotNull() & ~changed).select("_row.*")
-    # Open versions that the snapshot supersedes.
-    superseded = joined.where(changed).select(
-        *[F.col(f"_row.{c}").alias(c) for c in HISTORY_COLUMNS if c not in ("valid_to", "is_current")],
-        at_lit.alias("valid_to"),
-        F.lit(False).alias("is_current"),
-    )
-    opened = joined.where(changed | F.col("_row").isNull()).select(
-        *[F.col(f"_snap.{c}").alias(c) for c in ["id", *TRACKED_COLUMNS, "updated_at"]],
-        at_lit.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
-    return (
-        closed.select(*HISTORY_COLUMNS)
-        .unionByName(kept.select(*HISTORY_COLUMNS))
-        .unionByName(superseded.select(*HISTORY_COLUMNS))
-        .unionByName(opened.select(*HISTORY_COLUMNS))
-    )
+    now, never = F.lit(at).cast("timestamp"), F.lit(None).cast("timestamp")
+    row = F.struct(*HISTORY_COLUMNS).alias("_row")
+    # Closed versions pass through the same join: no snapshot row matches them.
+    old = history.select("id", "is_current", row, _fingerprint(history).alias("_old"))
+    values = ["id", *TRACKED_COLUMNS, "updated_at"]
+    new = snapshot.select("id", F.lit(True).alias("is_current"), F.struct(*values).alias("_snap"), _fingerprint(snapshot).alias("_new"))
+    joined = old.join(new, on=["id", "is_current"], how="full_outer")
+
+    def version(source: str, start: Column, end: Column, is_current: Column) -> Column:
+        kept = [F.col(f"{source}.{c}").alias(c) for c in values]
+        return F.struct(*kept, start.alias("valid_from"), end.alias("valid_to"), is_current.alias("is_current"))
+
+    superseded = version("_row", F.col("_row.valid_from"), now, F.lit(False))
+    opened = version("_snap", now, never, F.lit(True))
+    changed = F.col("_row").isNotNull() & F.col("_snap").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))
+    versions = F.when(changed, F.array(superseded, opened)).when(F.col("_row").isNull(), F.array(opened)).otherwise(F.array("_row"))
+    return joined.select(F.inline(versions)).select(*HISTORY_COLUMNS)
 
 
 def as_of(history: DataFrame, at: dt.datetime) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Run bookkeeping: audit rows, the scheduler's run history, recent runs and
-operational indicators."""
+"""Run bookkeeping: audit rows, the scheduler's run history, recent runs,
+operational indicators and alerts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -146,3 +148,24 @@ def stage_kpis(history: DataFrame, sla_seconds: float = 7200.0) -> DataFrame:
         F.when(F.col("_rows_time") > 0, F.col("rows_processed").cast("double") / F.col("_rows_time")).alias("rows_per_second"),
         "sla_breaches",
     )
+
+
+def run_alerts(history: DataFrame, rule_results: DataFrame, now: dt.datetime, sla_seconds: int = 7200) -> DataFrame:
+    """One row per problem that operators should look at.
+
+    ``RUN_FAILED``: a stage try that failed for good. ``SLA_BREACH``: a try that
+    took longer than ``sla_seconds``, or has been running for longer at ``now``.
+    ``RULE_FAILED``: a data-quality rule that some rows break, with the rule's
+    own severity. Columns of the other kind of alert are null.
+    """
+    limit = F.make_dt_interval(secs=F.lit(sla_seconds))
+    late = F.coalesce("ended_at", F.lit(now).cast("timestamp")) > F.col("started_at") + limit
+    raised = F.array(
+        F.when(F.col("status") == "failed", F.struct(F.lit("RUN_FAILED").alias("alert"), F.col("ended_at").alias("raised_at"))),
+        F.when(late, F.struct(F.lit("SLA_BREACH").alias("alert"), (F.col("started_at") + limit).alias("raised_at"))),
+    )
+    tries = history.select("*", F.inline(F.array_compact(raised))).withColumn("severity", F.lit("error"))
+    broken = rule_results.where("rows_failed > 0").select(F.lit("RULE_FAILED").alias("alert"), "severity", "rule_id", "layer", "rows_failed")
+    return tries.unionByName(broken, allowMissingColumns=True).select(
+        "alert", "severity", "dag_id", "run_id", "stage", "try_number", "execution_date", "rule_id", "layer", "rows_failed", "raised_at"
+    )

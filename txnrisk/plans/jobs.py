@@ -572,6 +572,11 @@ def run_kpis(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) ->
     return runs.stage_kpis(run_history(spark, tables_dir, s))
 
 
+def run_alerts(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Failed stages, breaches of the two-hour limit and broken data-quality rules, one row each."""
+    return runs.run_alerts(run_history(spark, tables_dir, s), rule_suite(spark, tables_dir, s), s.alerts_now)
+
+
 # History and governance
 
 

@@ -764,6 +764,16 @@ fact AS ({_FACT_SELECT}),
 RULE_SUITE_SQL = f"""{_WHOLE_LAYERS}
 SELECT rule_id, layer, column_name, kind, severity, rows_checked, rows_failed, rows_failed = 0 AS passed FROM results"""
 
+RUN_ALERTS_SQL = f"""WITH h AS ({RUN_HISTORY_SQL}), rules AS ({RULE_SUITE_SQL})
+SELECT 'RUN_FAILED' AS alert, 'error' AS severity, dag_id, run_id, stage, try_number, execution_date,
+       CAST(NULL AS VARCHAR) AS rule_id, CAST(NULL AS VARCHAR) AS layer, CAST(NULL AS BIGINT) AS rows_failed, ended_at AS raised_at
+FROM h WHERE status = 'failed'
+UNION ALL
+SELECT 'SLA_BREACH', 'error', dag_id, run_id, stage, try_number, execution_date, NULL, NULL, NULL, started_at + INTERVAL 2 HOUR
+FROM h WHERE coalesce(ended_at, TIMESTAMP '2024-04-01') > started_at + INTERVAL 2 HOUR
+UNION ALL
+SELECT 'RULE_FAILED', severity, NULL, NULL, NULL, NULL, NULL, rule_id, layer, rows_failed, NULL FROM rules WHERE rows_failed > 0"""
+
 QUALITY_GATE_SQL = f"""{_WHOLE_LAYERS},
 layers AS (SELECT * FROM (VALUES (0, 'raw'), (1, 'staging'), (2, 'profile'), (3, 'fact')) v(o, layer)),
 g AS (
@@ -901,6 +911,7 @@ def reference_queries() -> dict[str, str]:
         "run_history": RUN_HISTORY_SQL,
         "recent_runs": RECENT_RUNS_SQL,
         "run_kpis": RUN_KPIS_SQL,
+        "run_alerts": RUN_ALERTS_SQL,
         "lookup_load": LOOKUP_LOAD_SQL,
         "topic_decode": TOPIC_DECODE_SQL,
         "ingest_topic": INGEST_TOPIC_SQL,

@@ -33,6 +33,8 @@ class JobSettings:
     read_as_of: dt.datetime = field(default_factory=lambda: utc(2024, 4, 20))
     expiry_now: dt.datetime = field(default_factory=lambda: utc(2024, 5, 20))
     expiry_hours: int = 720
+    # When the operations alerts are raised.
+    alerts_now: dt.datetime = field(default_factory=lambda: utc(2024, 4, 1))
     # Retention review date.
     retention_as_of: dt.datetime = field(default_factory=lambda: utc(2031, 2, 15))
     # Pseudonymisation and encryption keys (the caller's secrets in production).

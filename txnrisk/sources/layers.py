@@ -178,27 +178,26 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     Each target row whose key equals a source key is replaced whole by that
     source row (a key held twice in the target yields two copies); other
     target rows stay; unmatched source rows are inserted once. Keys compare
-    exactly, and null keys never match. Repeated identical source rows count
-    once; two different source rows under one key raise ``DuplicateKeyError``.
-    ``updated_at`` is not compared: the source always wins. Source rows with a
-    null key are left out: they could never be matched, so inserting them
-    would add them again on every rerun and break idempotence.
+    exactly. Repeated identical source rows count once; two different source
+    rows under one key raise ``DuplicateKeyError``. ``updated_at`` is not
+    compared: the source always wins.
+
+    A null key matches no other row. Such a source row is inserted unless the
+    target already holds the very same row, so merging again changes nothing.
     """
-    src = distinct_source(source, keys).where(_no_null(keys))
     cols = target.columns
-    values = [c for c in cols if c not in keys]
-    marked = src.select(*keys, *[F.col(c).alias(f"_src_{c}") for c in values], F.lit(True).alias("_matched"))
-    # One left join gives both the kept and the replaced target rows: a
-    # matched row takes the source's values, once per target copy.
-    merged = target.join(marked, on=keys, how="left").select(
-        *[
-            F.col(c) if c in keys else F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
-            for c in cols
-        ]
-    )
-    target_keys = target.select(*keys).where(_no_null(keys)).distinct()
-    inserted = src.join(target_keys, on=keys, how="left_anti")
-    return merged.unionByName(inserted.select(*cols))
+
+    def keyed(df: DataFrame, side: str) -> DataFrame:
+        # Rows without a key are known by all their values.
+        whole = F.when(~_no_null(keys), F.struct(*_comparable(df.select(*cols)))).alias(f"_{side}_whole")
+        return df.select(F.struct(*cols).alias(f"_{side}"), *[F.col(k).alias(f"_{side}_{k}") for k in keys], whole)
+
+    # One full join gives the kept, the replaced and the inserted rows.
+    same = F.lit(True)
+    for name in [*keys, "whole"]:
+        same = same & F.col(f"_old_{name}").eqNullSafe(F.col(f"_new_{name}"))
+    merged = keyed(target, "old").join(keyed(distinct_source(source, keys), "new"), same, "full_outer")
+    return merged.select(F.coalesce("_new", "_old").alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def append_evolving(df: DataFrame, path: str) -> None:
@@ -212,10 +211,6 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-# Partitions up to this many rows are rewritten by a single task each.
-ROWS_PER_WRITER = 20_000_000
-
-
 def compact(
     spark: SparkSession,
     src: str,
@@ -223,22 +218,27 @@ def compact(
     rows_per_file: int,
     partition_by: tuple[str, ...] = ("processing_date", "entity_type"),
     schema: T.StructType = RAW_SCHEMA,
-    rows_per_writer: int = ROWS_PER_WRITER,
 ) -> None:
     """Rewrite a partitioned layer into fewer, larger files at a new location,
-    without changing any row; files hold at most ``rows_per_file`` rows.
-
-    Partition sizes are measured first (a count that reads only partition
-    values and row counts). When every partition fits one task, each is
-    written by exactly one task, giving ``ceil(rows / rows_per_file)`` files
-    per partition. A larger partition is instead rebalanced over several
-    tasks, so no single task has to write it; it may then get a few more
-    files than that bound.
+    without changing any row.
+
+    Each partition gets at most ``ceil(rows / rows_per_file)`` files of about
+    equal size. Its rows are counted first (which reads no column) and dealt by
+    their place in the source files to that many buckets; a bucket is written
+    by one task, so a large partition is shared by many.
     """
     df = spark.read.schema(schema).parquet(src)
-    largest = df.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
-    spread = df.repartition(*partition_by) if largest <= rows_per_writer else df.hint("rebalance", *partition_by)
-    spread.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(dst)
+    sizes = df.groupBy(*partition_by).agg(F.ceil(F.count("*") / rows_per_file).alias("_files")).checkpoint()
+    total = sizes.agg(F.sum("_files")).first()[0] or 1
+    # Partition values may be null.
+    same = F.lit(True)
+    for c in partition_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    sizes = sizes.select(*[F.col(c).alias(f"_{c}") for c in partition_by], "_files")
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = df.withColumn("_place", place).join(sizes, same).withColumn("_file", F.pmod("_place", "_files"))
+    spread = placed.repartition(int(total), *partition_by, "_file").select(*df.columns)
+    spread.write.mode("errorifexists").partitionBy(*partition_by).parquet(dst)
 
 
 def publish(df: DataFrame, name: str, kind: str, path: str | None = None) -> None:
