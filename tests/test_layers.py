@@ -56,6 +56,13 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark):
     assert table_diff(merged, again).count() == 0
 
 
+def test_upsert_of_a_row_without_key_ignores_load_stamps(spark):
+    schema = "id string, v int, loaded int"
+    target = spark.createDataFrame([(None, 3, 1), (None, 4, 1)], schema)
+    merged = layers.upsert(target, spark.createDataFrame([(None, 3, 2), (None, 5, 2)], schema), ["id"], stamps=("loaded",))
+    assert sorted((r["v"], r["loaded"]) for r in merged.collect()) == [(3, 2), (4, 1), (5, 2)]
+
+
 def test_upsert_rejects_two_versions_of_a_key(spark):
     schema = "id string, v int"
     target = spark.createDataFrame([("a", 1)], schema)

@@ -12,7 +12,7 @@ from txnrisk.operators.diff import table_diff
 from txnrisk.operators.quality import Rule
 from txnrisk.operators.runs import read_audit
 from txnrisk.plans import daily, jobs
-from txnrisk.plans.ingest import UnknownSourceError, ingest, reload_day
+from txnrisk.plans.ingest import UnknownSourceError, ingest, read_source, reload_day
 from txnrisk.plans.settings import DEFAULTS
 from txnrisk.session import workspace
 from txnrisk.sources.layers import read_layer
@@ -114,3 +114,15 @@ def test_parallel_backfill_equals_one_pass_daily_profiles(spark, small):
     one_pass = jobs.daily_profiles(spark, small, s)
     assert table_diff(stored, one_pass.select(*stored.columns)).count() == 0
     assert read_audit(spark, root.audit).count() == 7
+
+
+def test_source_name_chooses_the_reader(spark, tmp_path):
+    folder = tmp_path / "2024-02-15"
+    folder.mkdir()
+    # Made-up landing files, one of them cut off on purpose.
+    (folder / "a.json").write_text('[{"id": "T1", "amount": 5.25}, {"id": "T2"}]')
+    (folder / "b.json").write_text('[{"id": "T3"')
+    records, unreadable = read_source(spark, " JSON", dt.date(2024, 2, 15), root=str(tmp_path))
+    assert sorted(r.id for r in records.collect()) == ["T1", "T2"] and unreadable.count() == 1
+    with pytest.raises(UnknownSourceError):
+        read_source(spark, "ftp", dt.date(2024, 2, 15), root=str(tmp_path))

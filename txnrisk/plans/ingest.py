@@ -8,6 +8,7 @@ Null counts of the required columns and the batch's row count are taken with
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,12 +20,16 @@ from txnrisk.context import DEFAULT_POLICY, Policy, RunContext
 from txnrisk.operators.enrich import coerce, enrich, require_columns
 from txnrisk.operators.runs import append_audit, audit_row, execution_id
 from txnrisk.schema import RAW_SCHEMA, REQUIRED_COLUMNS
+from txnrisk.sources import files, topic
+from txnrisk.sources.jdbc import read_jdbc
 from txnrisk.sources.layers import read_layer, upsert, write_day
 
 log = logging.getLogger(__name__)
 
 # Source kinds an ingestion run accepts (names compare case-insensitively).
 SOURCE_KINDS = ("jdbc", "json", "kafka")
+# Columns of a raw row that tell which load wrote it.
+LOAD_STAMPS = ("batch_id", "ingestion_timestamp")
 
 
 class UnknownSourceError(ValueError):
@@ -45,6 +50,22 @@ def source_kind(name: str) -> str:
     return kind
 
 
+def read_source(spark: SparkSession, name: str, day: dt.date, **where) -> tuple[DataFrame, DataFrame | None]:
+    """The source rows that the kind of source called ``name`` holds for ``day``,
+    and what it could not decode (none for a database).
+
+    ``where`` locates the source: ``url`` and ``table`` for "jdbc", the landing
+    folder ``root`` for "json", ``brokers`` and ``topic`` for "kafka", whose
+    messages are read from the earliest to the latest, whatever their day.
+    """
+    kind = source_kind(name)
+    if kind == "jdbc":
+        return read_jdbc(spark, day=day, **where), None
+    if kind == "json":
+        return files.split_corrupt(files.read_json_day(spark, day=day, **where))
+    return topic.split_corrupt(topic.decode_messages(topic.read_topic(spark, **where)))
+
+
 def _load_metrics() -> list:
     metrics = [F.count(F.lit(1)).alias("record_count")]
     return metrics + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REQUIRED_COLUMNS]
@@ -124,7 +145,7 @@ def reload_day(
         kind = source_kind(source_name)
         incoming = enrich(coerce(require_columns(read_day())), ctx, policy)
         target = read_layer(spark, dest, ctx.processing_date, schema=RAW_SCHEMA)
-        merged = upsert(target, incoming, list(keys)).checkpoint(eager=True)
+        merged = upsert(target, incoming, list(keys), LOAD_STAMPS).checkpoint(eager=True)
         metrics = _observed_write(merged, dest, ctx, f"reload_{ctx.execution_id}_{id(merged)}")
         record_count = int(metrics["record_count"])
     except Exception:

@@ -172,7 +172,7 @@ def distinct_source(source: DataFrame, keys: list[str]) -> DataFrame:
     return unique_rows.select(*_restored(source.schema))
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: list[str], stamps: tuple[str, ...] = ()) -> DataFrame:
     """Merge ``source`` into ``target`` by ``keys`` (SCD type 1).
 
     Each target row whose key equals a source key is replaced whole by that
@@ -184,12 +184,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
 
     A null key matches no other row. Such a source row is inserted unless the
     target already holds the very same row, so merging again changes nothing.
+    ``stamps`` names columns that tell loads apart, not rows, such as load times.
     """
     cols = target.columns
+    content = [c for c in cols if c not in stamps]
 
     def keyed(df: DataFrame, side: str) -> DataFrame:
         # Rows without a key are known by all their values.
-        whole = F.when(~_no_null(keys), F.struct(*_comparable(df.select(*cols)))).alias(f"_{side}_whole")
+        whole = F.when(~_no_null(keys), F.struct(*_comparable(df.select(*content)))).alias(f"_{side}_whole")
         return df.select(F.struct(*cols).alias(f"_{side}"), *[F.col(k).alias(f"_{side}_{k}") for k in keys], whole)
 
     # One full join gives the kept, the replaced and the inserted rows.
