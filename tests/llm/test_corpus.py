@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -130,15 +131,67 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
-def test_word_scores_and_held_out_gain(docs, empty):
+def test_word_scores(docs, empty):
     out = language_model.score(docs, F.col("doc_id") % 7 == 2).collect()
     assert len(out) == docs.count()
     assert all(r.n_known <= r.n_tokens and r.score < 0 for r in out)
-    held = [r for r in out if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert language_model.score(empty, F.lit(False)).count() == 0
 
 
+def test_held_out_gain_where_words_follow_from_the_one_before(spark):
+    """Word frequencies cannot see the order of words; the gain must be most of what the order tells."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(60)]
+    after = {w: rng.sample(words, 3) for w in words}
+    texts = []
+    for _ in range(140):
+        text = [rng.choice(words)]
+        while len(text) < 80:
+            text.append(rng.choice(after[text[-1]]))
+        texts.append(" ".join(text))
+    out = language_model.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") % 7 == 2).collect()
+    held = [r for r in out if r.held_out]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 0.5 * math.log10(60 / 3)
+
+
+def tree_score(learned, text):
+    """Log10 chance of a text, from counts of every context of up to seven bytes."""
+
+    def steps(text):
+        data = b"\xff" * 7 + b"".join(w.lower().encode() + b" " for w in text.split()) + b"\xff"
+        return [(data[i - 7 : i], data[i]) for i in range(7, len(data))]
+
+    follows = {}
+    for before, symbol in (s for t in learned for s in steps(t)):
+        for depth in range(8):
+            counts = follows.setdefault(before[7 - depth :], {})
+            counts[symbol] = counts.get(symbol, 0) + 1
+
+    def chances(before):
+        chance = [1 / 256] * 256
+        for depth in range(8):
+            counts = follows.get(before[7 - depth :], {})
+            total = sum(counts.values())
+            own = [(counts.get(s, 0) + len(counts) * chance[s]) / (total + len(counts)) for s in range(256)] if counts else chance
+            if total >= 8 and sum(n * math.log(own[s] / chance[s]) for s, n in counts.items()) > 10:
+                chance = own
+        assert abs(sum(chance) - 1) < 1e-9
+        return chance
+
+    return sum(math.log10(chances(before)[symbol]) for before, symbol in steps(text))
+
+
+def test_scores_are_those_of_the_longest_states(spark):
+    """Letters of several scripts, in a corpus too small for a sample of it to show them all."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdéжшя猫犬", k=rng.randint(2, 6))) for _ in range(30)]
+    texts = [" ".join(rng.choices(words, k=40)) for _ in range(20)] + ["", "unseen Words", words[0]]
+    out = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") >= 15).collect()}
+    for i in (0, 15, 16, 20, 21, 22):
+        assert out[i] == pytest.approx(tree_score(texts[:15], texts[i]), rel=1e-5)
+
+
 def test_fingerprints(docs, rows, empty):
     ordered = sorted((i, t or "") for i, t, *_ in rows)
     out = {r.doc_id: r for r in fingerprints.compare_edits(docs).collect()}

@@ -1,17 +1,19 @@
 """Score documents with a probabilistic suffix tree.
 
-The tree predicts a text symbol by symbol (bytes of its lower-case words, with
-one separator between words and one end). A context of up to four symbols is
-kept as a state if it is frequent enough and if its next symbols are distributed
-differently enough from those of its shorter suffix (their divergence, times the
-context's count, exceeds a threshold). Distributions are smoothed with the shorter
-suffix's. Each symbol is scored by the longest state that ends before it.
-
-Frequent words are predicted better as wholes: a word's chance is a mixture of its
-frequency and of the tree's chance for its symbols, with the weight N / (N + V) for
-frequencies after N tokens of V kinds. Any word also has the 1 / (N + V + 1) that
-word frequencies grant an unseen one, which keeps both scores comparable for texts
-with long random strings; strictly, chances then sum to slightly more than 1.
+The tree predicts a text byte by byte: its lower-case words, each with a separator
+after it, and one end. A context of up to seven bytes is kept as a state if it was
+seen at least eight times, however large the corpus, and if its next symbols are
+distributed differently enough from those of the longest state that it ends with
+(their divergence, times the context's count, exceeds a threshold). A state's
+distribution is smoothed with that shorter state's, the more the more kinds of
+symbols follow it. Each symbol is scored by the longest state that ends before it,
+so the chances of all symbols sum to 1 everywhere.
+
+A *window* is a symbol with the seven before it, in one number. Documents are dealt
+to buckets, and each bucket's distinct windows to shards by the last three bytes of
+their contexts. All longer contexts that end alike so meet in one shard, which grows
+that part of the tree and tells every bucket the chances of its own windows. No
+machine holds the whole tree; only its states of up to two bytes are sent to all.
 
 Beside this score, every document gets the score of plain word frequencies.
 
@@ -23,107 +25,124 @@ symbols are equally likely.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from txnrisk.llm.repeats import BUCKET_BYTES, batch_of, distinct_names, in_order, unpacked
-from txnrisk.llm.tokens import LOWER, PAD, Texts, Words, blocks, texts_of, words_of
+from txnrisk.llm.repeats import BUCKET_BYTES, SHARD_BYTES, batch_of, distinct_names, in_order, unpacked
+from txnrisk.llm.tokens import LOWER, Texts, Words, blocks, mix, texts_of, words_of
 
-BITS, DEPTH = 6, 4
-KINDS = 1 << BITS
-SPACE, END, OTHER = 0, 1, 2
-#: A state's context makes up at least this share of the text, so there are at most 50,000 of each length.
-SHARE = 1 / 50_000
-DIVERGENCE, WEIGHT = 10.0, 8.0
-WORDS = "shard int, bucket int, names binary, counts binary"
+DEPTH = 7
+#: UTF-8 has no byte 255, so it can stand for the end.
+SPACE, END, KINDS = 32, 255, 256
+LEAST, DIVERGENCE = 8, 10.0
+#: Bits of a window that hold its symbol and the two bytes before it.
+NEAR = np.uint64(0xFFFF0000000000FF)
+SENT = "shard int, bucket int, names binary, counts binary, windows binary, seen binary"
+COUNTED = "bucket int, shard int, counts binary, chances binary, types long, tokens long"
 
 
-def symbols_of(texts: Texts, words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of some documents, each begun by the end of the one before it, and where each one's first end stands."""
+class Part(NamedTuple):
+    """Some documents' words and ends, how many each has, their distinct windows, the window of each symbol, and where each document's symbols begin."""
+
+    names: np.ndarray
+    count: np.ndarray
+    windows: np.ndarray
+    place: np.ndarray
+    offsets: np.ndarray
+
+
+def windows_of(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each symbol (nearest byte first, the symbol last), and where each document's begin; ends fill up missing bytes."""
     sizes = words.ends - words.starts + 1
     after = np.append(0, np.cumsum(sizes))
-    out = codes[LOWER[texts.data[np.arange(after[-1]) + np.repeat(words.starts - after[:-1], sizes)]]]
-    out[after[1:] - 1] = SPACE
+    data = LOWER[texts.data[np.arange(after[-1]) + np.repeat(words.starts - after[:-1], sizes)]]
+    data[after[1:] - 1] = SPACE
     ends = after[words.offsets]
-    return np.insert(out, ends, END), ends + np.arange(len(ends))
+    padded = np.insert(data, np.repeat(ends, DEPTH), END)
+    offsets = ends + np.arange(len(ends))
+    at = np.arange(offsets[-1]) + np.repeat((DEPTH - 1) * np.arange(len(ends) - 1), np.diff(offsets))
+    eight = np.ndarray((len(padded) - DEPTH,), "<u8", padded, strides=(1,))[at]
+    return (eight << np.uint64(8)) | (eight >> np.uint64(56)), offsets
+
+
+def parts_of(bucket: pa.Table) -> Iterator[Part]:
+    """The bucket's documents, block by block."""
+    for block in blocks(bucket.to_batches(), "text"):
+        texts = texts_of(block["text"])
+        words = words_of(texts, lower=True)
+        windows, offsets = windows_of(texts, words)
+        coded = pa.array(windows).dictionary_encode()
+        yield Part(np.insert(words.hashes, words.offsets[1:], 0), np.diff(words.offsets) + 1, coded.dictionary.to_numpy(), coded.indices.to_numpy(), offsets)
+
+
+def by_shard(windows: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of sorted windows by shard, and where each shard's begin."""
+    shard = mix(windows >> np.uint64(40)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+
+
+def packed(windows: np.ndarray) -> bytes:
+    """Sorted windows as their differences, bytes of equal weight together."""
+    steps = np.diff(windows, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return len(windows).to_bytes(8, "little") + pa.compress(steps.T.tobytes(), "zstd", asbytes=True)
+
+
+def opened(column: Iterable[pa.Scalar]) -> list[np.ndarray]:
+    """The windows of each packed value."""
+    out = []
+    for value in column:
+        n = int.from_bytes(value.as_py()[:8], "little")
+        steps = np.frombuffer(pa.decompress(value.as_py()[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+        out.append(np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64))
+    return out
 
 
-def windows_of(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol but the first together with the four before it, as one number; ends fill up missing ones."""
-    padded = np.concatenate([np.full(DEPTH - 1, END, np.uint8), symbols]).astype(np.int64)
-    n = len(symbols) - 1
-    return sum(padded[i : n + i] << (BITS * (DEPTH - i)) for i in range(DEPTH + 1))
+def numbered(values: np.ndarray) -> np.ndarray:
+    """Equal neighbours get one number, counted from 0."""
+    return np.cumsum(np.append(False, values[1:] != values[:-1])[: len(values)])
 
 
-def symbol_codes(docs: DataFrame) -> np.ndarray:
-    """Codes of bytes: the most frequent ones in a sample have their own, the rest share one."""
+def grow(windows: np.ndarray, seen: np.ndarray, depths: range, chance: np.ndarray) -> np.ndarray:
+    """Chance of each window's symbol in the longest state that ends before it.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
+    ``windows`` are distinct and sorted, and ``seen`` says how often each was
+    learned. ``chance`` holds the chances in states shorter than ``depths``.
+    """
+    turned = (windows >> np.uint64(8)) | (windows << np.uint64(56))
+    order = np.argsort(turned)
+    turned = turned[order]
+    for depth in depths:
+        context = numbered(windows >> np.uint64(8 * (DEPTH + 1 - depth))) if depth else np.zeros(len(windows), np.int64)
+        ordered = numbered(turned >> np.uint64(8 * (DEPTH - depth)))
+        follows = np.empty(len(windows), np.int64)
+        follows[order] = ordered
+        count, total = np.bincount(follows, seen), np.bincount(context, seen)
+        example = order[np.flatnonzero(np.diff(ordered, prepend=-1))]
+        weight = np.maximum(np.bincount(context[example], count > 0, len(total)), 1)
+        own = (count[follows] + weight[context] * chance) / (total + weight)[context]
+        keep = (total >= LEAST) & (np.bincount(context, seen * np.log(own / chance), len(total)) > DIVERGENCE)
+        chance = np.where(keep[context], own, chance)
+    return chance
+
+
+def short_states(sent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct symbols with the two bytes before them, and their chances in states of up to two bytes."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total += np.bincount(LOWER[texts_of(batch["text"]).data[:-PAD]], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["counts"])
-
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(50)) == 0).select("text")
-    counts = np.sum([r.counts for r in sample.mapInArrow(counted, "counts array<long>").collect()] or [np.zeros(256)], axis=0)
-    codes = np.full(256, OTHER, np.uint8)
-    codes[np.argsort(-counts, kind="stable")[: KINDS - 3]] = np.arange(3, KINDS)
-    return codes
-
-
-def grow_tree(docs: DataFrame, codes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Contexts of the states by length, and the log10 chance of each next symbol in each state; state 0 has no context."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for block in blocks(batches, "text"):
-            texts = texts_of(block["text"])
-            new, n = np.unique(windows_of(symbols_of(texts, words_of(texts), codes)[0]), return_counts=True)
-            names, place = np.unique(np.concatenate([names, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["window", "n"])
-
-    table = docs.select("text").mapInArrow(counted, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")).checkpoint()
-    size = table.agg(F.sum("n")).first()[0] or 0
-    contexts, chances, known = [np.zeros(1, np.int64)], [np.full((1, KINDS), 1 / KINDS)], np.zeros(1, np.int64)
-    for depth in range(DEPTH + 1):
-        part = table.select(F.col("window").bitwiseAND(F.lit((1 << BITS * (depth + 1)) - 1)).alias("window"), "n")
-        followed = part.groupBy("window").agg(F.sum("n").alias("n")).groupBy(F.shiftright("window", BITS).alias("context"))
-        rows = followed.agg(F.sum("n").alias("total"), F.collect_list(F.struct(F.col("window").bitwiseAND(F.lit(KINDS - 1)), "n")).alias("next"))
-        rows = sorted(rows.where(F.col("total") >= max(size * SHARE, 1)).collect())
-        if depth == 0:
-            for row in rows:
-                for symbol, n in row.next:
-                    chances[0][0, symbol] = n + 1 / KINDS
-            chances[0] /= chances[0].sum()
-            continue
-        keys = np.array([r.context for r in rows], np.int64)
-        counts = np.zeros((len(rows), KINDS))
-        for i, row in enumerate(rows):
-            for symbol, n in row.next:
-                counts[i, symbol] = n
-        # The state that these contexts have without this depth.
-        shorter = np.concatenate(chances)[known[keys & ((1 << BITS * (depth - 1)) - 1)]] if len(rows) else counts
-        total = counts.sum(axis=1, keepdims=True)
-        own = (counts + WEIGHT * shorter) / (total + WEIGHT)
-        keep = (counts * np.log(own / shorter)).sum(axis=1) > DIVERGENCE
-        contexts.append(keys[keep])
-        chances.append(own[keep])
-        known = states(contexts)
-    return contexts, np.log10(np.concatenate(chances)).astype(np.float32)
-
-
-def states(contexts: list[np.ndarray]) -> np.ndarray:
-    """For every context of the greatest length so far, the longest state that it ends with."""
-    out, first = np.zeros(1, np.int32), 1
-    for keys in contexts[1:]:
-        out = np.tile(out, KINDS)
-        out[keys] = np.arange(first, first + len(keys))
-        first += len(keys)
-    return out
+            found, place = np.unique(np.concatenate(opened(batch["windows"])) & NEAR, return_inverse=True)
+            seen = np.bincount(place, unpacked(batch["seen"], np.uint32)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(seen)], ["near", "seen"])
+
+    counts = sent.select("windows", "seen").mapInArrow(near, "near long, seen long").groupBy("near").agg(F.sum("seen").alias("seen")).toArrow()
+    found = counts["near"].to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], grow(found[order], counts["seen"].to_numpy()[order], range(3), np.full(len(found), 1 / KINDS))
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -134,66 +153,69 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     and ``score`` (by the tree), both log10 probabilities of the text.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    spark, learned = docs.sparkSession, docs.where("not held_out")
-    codes = symbol_codes(learned)
-    contexts, chances = grow_tree(learned, codes)
-    sent = spark.sparkContext.broadcast((contexts, chances))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, shards = math.ceil(size / BUCKET_BYTES) + 1, math.ceil(size / BUCKET_BYTES) + 1
+    buckets, shards = math.ceil(size / BUCKET_BYTES) + 1, math.ceil(size / SHARD_BYTES) + 1
     dealt = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")).groupBy("bucket")
 
-    def tokens(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Words and ends of the bucket's documents, and how many each document has."""
-        parts = [words_of(texts_of(b["text"]), lower=True) for b in blocks(bucket.to_batches(), "text")]
-        hashes = [np.insert(w.hashes, w.offsets[1:], 0) for w in parts]
-        return np.concatenate(hashes), np.concatenate([np.diff(w.offsets) + 1 for w in parts])
-
-    def send_words(bucket: pa.Table) -> pa.Table:
+    def send(bucket: pa.Table) -> pa.Table:
+        """The bucket's distinct words and windows for each shard, and how often each was learned."""
         bucket, number = in_order(bucket), bucket["bucket"][0].as_py()
-        names, count = tokens(bucket)
-        found, begin, place = distinct_names(names, shards)
-        train = np.repeat(~bucket["held_out"].to_numpy(), count)
-        counts = np.bincount(place, train, len(found)).astype(np.int64)
-        parts = zip(range(shards), begin[:-1], begin[1:], strict=True)
-        return batch_of(WORDS, [{"shard": s, "bucket": number, "names": found[a:b].tobytes(), "counts": counts[a:b].tobytes()} for s, a, b in parts if b > a])
-
-    def count_words(shard: pa.Table) -> pa.Table:
+        learned = ~bucket["held_out"].to_numpy()
+        names, count, windows, seen, row = [], [], [], [], 0
+        for part in parts_of(bucket):
+            own = np.repeat(learned[row : row + len(part.count)], np.diff(part.offsets))
+            names.append(part.names)
+            count.append(part.count)
+            windows.append(part.windows)
+            seen.append(np.bincount(part.place, own, len(part.windows)))
+            row += len(part.count)
+        found, begin, place = distinct_names(np.concatenate(names), shards)
+        counts = np.bincount(place, np.repeat(learned, np.concatenate(count)), len(found)).astype(np.int64)
+        windows, place = np.unique(np.concatenate(windows), return_inverse=True)
+        order, first = by_shard(windows, shards)
+        windows, seen = windows[order], np.bincount(place, np.concatenate(seen)).astype(np.uint32)[order]
+        out = []
+        for s in range(shards):
+            word, window = slice(*begin[s : s + 2]), slice(*first[s : s + 2])
+            out.append({"shard": s, "bucket": number, "names": found[word].tobytes(), "counts": counts[word].tobytes(), "windows": packed(windows[window]), "seen": seen[window].tobytes()})
+        return batch_of(SENT, out)
+
+    sent = dealt.applyInArrow(send, SENT).checkpoint()
+    short = docs.sparkSession.sparkContext.broadcast(short_states(sent))
+
+    def settle(shard: pa.Table) -> pa.Table:
+        """Tell each bucket how often its words were learned, and the chances of its windows."""
         names, counts = unpacked(shard["names"], np.uint64), unpacked(shard["counts"], np.int64)
         _, place = np.unique(names, return_inverse=True)
         total = np.bincount(place, counts).astype(np.int64)
         back = np.split(total[place], np.cumsum([len(x.as_py()) // 8 for x in shard["names"]])[:-1])
+        groups = opened(shard["windows"])
+        windows, place = np.unique(np.concatenate(groups), return_inverse=True)
+        near, chance = short.value
+        seen = np.bincount(place, unpacked(shard["seen"], np.uint32), len(windows))
+        chance = np.log10(grow(windows, seen, range(3, DEPTH + 1), chance[np.searchsorted(near, windows & NEAR)])).astype(np.float32)
+        chances = np.split(chance[place], np.cumsum([len(x) for x in groups])[:-1])
         # The shard's own sums stand in one of its rows only.
-        sums = [{"types": int((total > 0).sum()), "tokens": int(total.sum())}] + [{"types": 0, "tokens": 0}] * (len(back) - 1)
-        number = shard["shard"][0].as_py()
-        rows = [{"bucket": b, "shard": number, "counts": x.tobytes(), **s} for b, x, s in zip(shard["bucket"].to_pylist(), back, sums, strict=True)]
-        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("counts", pa.binary()), ("types", pa.int64()), ("tokens", pa.int64())]))
+        sums = [((total > 0).sum(), total.sum())] + [(0, 0)] * (len(back) - 1)
+        columns = [shard["bucket"], shard["shard"], pa.array([x.tobytes() for x in back], pa.binary()), pa.array([x.tobytes() for x in chances], pa.binary())]
+        return pa.table([*columns, *(pa.array([int(x) for x in c], pa.int64()) for c in zip(*sums, strict=True))], [x.split()[0] for x in COUNTED.split(", ")])
 
-    counted = dealt.applyInArrow(send_words, WORDS).groupBy("shard").applyInArrow(count_words, "bucket int, shard int, counts binary, types long, tokens long").checkpoint()
+    counted = sent.groupBy("shard").applyInArrow(settle, COUNTED).checkpoint()
     types, train_tokens = counted.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def scored(bucket: pa.Table, counts: pa.Table) -> pa.Table:
-        bucket = in_order(bucket)
-        names, count = tokens(bucket)
-        place = distinct_names(names, shards)[2]
-        seen = unpacked(counts.sort_by("shard")["counts"], np.int64)[place]
+        bucket, counts = in_order(bucket), counts.sort_by("shard")
+        parts = list(parts_of(bucket))
+        count = np.concatenate([p.count for p in parts])
+        seen = unpacked(counts["counts"], np.int64)[distinct_names(np.concatenate([p.names for p in parts]), shards)[2]]
         first = np.cumsum(count) - count
         base = np.add.reduceat(np.log10(seen + 1), first) - count * math.log10(train_tokens + types + 1)
-        contexts, chances = sent.value
-        state, tree = states(contexts), []
-        for block in blocks(bucket.to_batches(), "text"):
-            texts = texts_of(block["text"])
-            words = words_of(texts)
-            symbols, ends = symbols_of(texts, words, codes)
-            windows = windows_of(symbols)
-            gain = chances[state[windows >> BITS], windows & (KINDS - 1)].astype(np.float64)
-            gain[symbols[1:] == OTHER] -= math.log10(max((codes == OTHER).sum(), 1))
-            begin = np.cumsum(words.ends - words.starts + 1) - (words.ends - words.starts + 1)
-            begin += np.repeat(np.arange(len(block)), np.diff(words.offsets))
-            tree.append(np.add.reduceat(gain, np.insert(begin, words.offsets[1:], ends[1:] - 1)))
-        weight = train_tokens / max(train_tokens + types, 1)
-        chance = np.log10(weight * seen / max(train_tokens, 1) + (1 - weight) * 10 ** np.concatenate(tree) + 1 / (train_tokens + types + 1))
+        windows = np.unique(np.concatenate([p.windows for p in parts]))
+        chance = np.empty(len(windows))
+        chance[by_shard(windows, shards)[0]] = unpacked(counts["chances"], np.float32)
+        tree = [np.add.reduceat(chance[np.searchsorted(windows, p.windows)][p.place], p.offsets[:-1]) for p in parts]
         columns = [bucket["doc_id"], bucket["held_out"], *map(pa.array, (count, np.add.reduceat((seen > 0).astype(np.int64), first)))]
-        columns += [pa.array(np.full(len(count), train_tokens)), pa.array(base), pa.array(np.add.reduceat(chance, first))]
+        columns += [pa.array(np.full(len(count), train_tokens)), pa.array(base), pa.array(np.concatenate(tree))]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
