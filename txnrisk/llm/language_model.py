@@ -25,14 +25,14 @@ symbols are equally likely.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from txnrisk.llm.repeats import BUCKET_BYTES, SHARD_BYTES, batch_of, distinct_names, in_order, unpacked
+from txnrisk.llm.repeats import BUCKET_BYTES, SHARD_BYTES, batch_of, distinct_names, in_order
 from txnrisk.llm.tokens import LOWER, Texts, Words, blocks, mix, texts_of, words_of
 
 DEPTH = 7
@@ -45,14 +45,15 @@ SENT = "shard int, bucket int, names binary, counts binary, windows binary, seen
 COUNTED = "bucket int, shard int, counts binary, chances binary, types long, tokens long"
 
 
-class Part(NamedTuple):
-    """Some documents' words and ends, how many each has, their distinct windows, the window of each symbol, and where each document's symbols begin."""
+class Contents(NamedTuple):
+    """Distinct words (and the end) of some documents, which of them each token is, and how many tokens each document has; the same of windows."""
 
     names: np.ndarray
+    tokens: np.ndarray
     count: np.ndarray
     windows: np.ndarray
-    place: np.ndarray
-    offsets: np.ndarray
+    symbols: np.ndarray
+    sizes: np.ndarray
 
 
 def windows_of(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -69,36 +70,46 @@ def windows_of(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (eight << np.uint64(8)) | (eight >> np.uint64(56)), offsets
 
 
-def parts_of(bucket: pa.Table) -> Iterator[Part]:
-    """The bucket's documents, block by block."""
+def coded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of all parts, and which of them each value is."""
+    chunks = pa.chunked_array([pa.array(x) for x in parts]).dictionary_encode().chunks
+    return chunks[-1].dictionary.to_numpy(), np.concatenate([x.indices.to_numpy() for x in chunks])
+
+
+def contents_of(bucket: pa.Table) -> Contents:
+    """Split a bucket's documents, block by block."""
+    names, count, windows, sizes = [], [], [], []
     for block in blocks(bucket.to_batches(), "text"):
         texts = texts_of(block["text"])
         words = words_of(texts, lower=True)
-        windows, offsets = windows_of(texts, words)
-        coded = pa.array(windows).dictionary_encode()
-        yield Part(np.insert(words.hashes, words.offsets[1:], 0), np.diff(words.offsets) + 1, coded.dictionary.to_numpy(), coded.indices.to_numpy(), offsets)
+        found, offsets = windows_of(texts, words)
+        names.append(np.insert(words.hashes, words.offsets[1:], 0))
+        count.append(np.diff(words.offsets) + 1)
+        windows.append(found)
+        sizes.append(np.diff(offsets))
+    return Contents(*coded(names), np.concatenate(count), *coded(windows), np.concatenate(sizes))
 
 
 def by_shard(windows: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of sorted windows by shard, and where each shard's begin."""
-    shard = mix(windows >> np.uint64(40)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
-    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    """Order of distinct windows by shard and value, and where each shard's begin."""
+    order = np.argsort(windows)
+    shard = mix(windows[order] >> np.uint64(40)) % np.uint64(shards)
+    dealt = np.argsort(shard, kind="stable")
+    return order[dealt], np.searchsorted(shard[dealt], np.arange(shards + 1, dtype=np.uint64))
 
 
-def packed(windows: np.ndarray) -> bytes:
-    """Sorted windows as their differences, bytes of equal weight together."""
-    steps = np.diff(windows, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
-    return len(windows).to_bytes(8, "little") + pa.compress(steps.T.tobytes(), "zstd", asbytes=True)
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight together, compressed."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def opened(column: Iterable[pa.Scalar]) -> list[np.ndarray]:
-    """The windows of each packed value."""
+def opened(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The numbers of each packed value."""
     out = []
-    for value in column:
-        n = int.from_bytes(value.as_py()[:8], "little")
-        steps = np.frombuffer(pa.decompress(value.as_py()[8:], 8 * n, "zstd", asbytes=True), np.uint8)
-        out.append(np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64))
+    for value in column.to_pylist():
+        data = pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
+        out.append(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel())
     return out
 
 
@@ -130,16 +141,19 @@ def grow(windows: np.ndarray, seen: np.ndarray, depths: range, chance: np.ndarra
     return chance
 
 
-def short_states(sent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def short_states(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Distinct symbols with the two bytes before them, and their chances in states of up to two bytes."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, place = np.unique(np.concatenate(opened(batch["windows"])) & NEAR, return_inverse=True)
-            seen = np.bincount(place, unpacked(batch["seen"], np.uint32)).astype(np.int64)
+        for block in blocks(batches, "text"):
+            texts = texts_of(block["text"])
+            windows, offsets = windows_of(texts, words_of(texts))
+            found, place = coded([windows & NEAR])
+            learned = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            seen = np.bincount(place, learned, len(found)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(seen)], ["near", "seen"])
 
-    counts = sent.select("windows", "seen").mapInArrow(near, "near long, seen long").groupBy("near").agg(F.sum("seen").alias("seen")).toArrow()
+    counts = docs.select("text", "held_out").mapInArrow(near, "near long, seen long").groupBy("near").agg(F.sum("seen").alias("seen")).toArrow()
     found = counts["near"].to_numpy().view(np.uint64)
     order = np.argsort(found)
     return found[order], grow(found[order], counts["seen"].to_numpy()[order], range(3), np.full(len(found), 1 / KINDS))
@@ -157,67 +171,56 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     buckets, shards = math.ceil(size / BUCKET_BYTES) + 1, math.ceil(size / SHARD_BYTES) + 1
     dealt = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")).groupBy("bucket")
 
+    short = docs.sparkSession.sparkContext.broadcast(short_states(docs))
+
     def send(bucket: pa.Table) -> pa.Table:
         """The bucket's distinct words and windows for each shard, and how often each was learned."""
         bucket, number = in_order(bucket), bucket["bucket"][0].as_py()
-        learned = ~bucket["held_out"].to_numpy()
-        names, count, windows, seen, row = [], [], [], [], 0
-        for part in parts_of(bucket):
-            own = np.repeat(learned[row : row + len(part.count)], np.diff(part.offsets))
-            names.append(part.names)
-            count.append(part.count)
-            windows.append(part.windows)
-            seen.append(np.bincount(part.place, own, len(part.windows)))
-            row += len(part.count)
-        found, begin, place = distinct_names(np.concatenate(names), shards)
-        counts = np.bincount(place, np.repeat(learned, np.concatenate(count)), len(found)).astype(np.int64)
-        windows, place = np.unique(np.concatenate(windows), return_inverse=True)
-        order, first = by_shard(windows, shards)
-        windows, seen = windows[order], np.bincount(place, np.concatenate(seen)).astype(np.uint32)[order]
+        learned, own = ~bucket["held_out"].to_numpy(), contents_of(bucket)
+        names, begin, place = distinct_names(own.names, shards)
+        counts = np.bincount(place[own.tokens], np.repeat(learned, own.count), len(names)).astype(np.int64)
+        order, first = by_shard(own.windows, shards)
+        windows, seen = own.windows[order], np.bincount(own.symbols, np.repeat(learned, own.sizes), len(order)).astype(np.int64)[order]
         out = []
         for s in range(shards):
             word, window = slice(*begin[s : s + 2]), slice(*first[s : s + 2])
-            out.append({"shard": s, "bucket": number, "names": found[word].tobytes(), "counts": counts[word].tobytes(), "windows": packed(windows[window]), "seen": seen[window].tobytes()})
+            steps = np.diff(windows[window], prepend=np.uint64(0))
+            columns = {"names": names[word], "counts": counts[word], "windows": steps, "seen": seen[window]}
+            out.append({"shard": s, "bucket": number, **{k: packed(v) for k, v in columns.items()}})
         return batch_of(SENT, out)
 
-    sent = dealt.applyInArrow(send, SENT).checkpoint()
-    short = docs.sparkSession.sparkContext.broadcast(short_states(sent))
-
     def settle(shard: pa.Table) -> pa.Table:
-        """Tell each bucket how often its words were learned, and the chances of its windows."""
-        names, counts = unpacked(shard["names"], np.uint64), unpacked(shard["counts"], np.int64)
-        _, place = np.unique(names, return_inverse=True)
-        total = np.bincount(place, counts).astype(np.int64)
-        back = np.split(total[place], np.cumsum([len(x.as_py()) // 8 for x in shard["names"]])[:-1])
-        groups = opened(shard["windows"])
+        """Tell each bucket how often its words were learned, the chances of its windows, and the shard's distinct and all learned words."""
+        groups = opened(shard["names"], np.uint64)
+        names, place = coded(groups)
+        total = np.bincount(place, np.concatenate(opened(shard["counts"], np.int64)), len(names)).astype(np.int64)
+        counts = np.split(total[place], np.cumsum([len(x) for x in groups])[:-1])
+        groups = [np.cumsum(x, dtype=np.uint64) for x in opened(shard["windows"], np.uint64)]
         windows, place = np.unique(np.concatenate(groups), return_inverse=True)
+        seen = np.bincount(place, np.concatenate(opened(shard["seen"], np.int64)), len(windows))
         near, chance = short.value
-        seen = np.bincount(place, unpacked(shard["seen"], np.uint32), len(windows))
-        chance = np.log10(grow(windows, seen, range(3, DEPTH + 1), chance[np.searchsorted(near, windows & NEAR)])).astype(np.float32)
-        chances = np.split(chance[place], np.cumsum([len(x) for x in groups])[:-1])
-        # The shard's own sums stand in one of its rows only.
-        sums = [((total > 0).sum(), total.sum())] + [(0, 0)] * (len(back) - 1)
-        columns = [shard["bucket"], shard["shard"], pa.array([x.tobytes() for x in back], pa.binary()), pa.array([x.tobytes() for x in chances], pa.binary())]
-        return pa.table([*columns, *(pa.array([int(x) for x in c], pa.int64()) for c in zip(*sums, strict=True))], [x.split()[0] for x in COUNTED.split(", ")])
-
-    counted = sent.groupBy("shard").applyInArrow(settle, COUNTED).checkpoint()
-    types, train_tokens = counted.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-
-    def scored(bucket: pa.Table, counts: pa.Table) -> pa.Table:
-        bucket, counts = in_order(bucket), counts.sort_by("shard")
-        parts = list(parts_of(bucket))
-        count = np.concatenate([p.count for p in parts])
-        seen = unpacked(counts["counts"], np.int64)[distinct_names(np.concatenate([p.names for p in parts]), shards)[2]]
-        first = np.cumsum(count) - count
-        base = np.add.reduceat(np.log10(seen + 1), first) - count * math.log10(train_tokens + types + 1)
-        windows = np.unique(np.concatenate([p.windows for p in parts]))
-        chance = np.empty(len(windows))
-        chance[by_shard(windows, shards)[0]] = unpacked(counts["chances"], np.float32)
-        tree = [np.add.reduceat(chance[np.searchsorted(windows, p.windows)][p.place], p.offsets[:-1]) for p in parts]
-        columns = [bucket["doc_id"], bucket["held_out"], *map(pa.array, (count, np.add.reduceat((seen > 0).astype(np.int64), first)))]
-        columns += [pa.array(np.full(len(count), train_tokens)), pa.array(base), pa.array(np.concatenate(tree))]
+        chance = grow(windows, seen, range(3, DEPTH + 1), chance[np.searchsorted(near, windows & NEAR)])
+        chances = np.split(np.log10(chance).astype(np.float32)[place], np.cumsum([len(x) for x in groups])[:-1])
+        columns = [shard["bucket"], shard["shard"], *(pa.array([packed(x) for x in part], pa.binary()) for part in (counts, chances))]
+        columns += [pa.array(np.full(len(shard), n)) for n in ((total > 0).sum(), total.sum())]
+        return pa.table(columns, [x.split()[0] for x in COUNTED.split(", ")])
+
+    def scored(bucket: pa.Table, counted: pa.Table) -> pa.Table:
+        bucket, counted = in_order(bucket), counted.sort_by("shard")
+        own = contents_of(bucket)
+        # Every shard has told its sums to every bucket.
+        types, train_tokens = (counted[c].to_numpy().sum() for c in ("types", "tokens"))
+        seen = np.concatenate(opened(counted["counts"], np.int64))[distinct_names(own.names, shards)[2]][own.tokens]
+        first = np.cumsum(own.count) - own.count
+        base = np.add.reduceat(np.log10(seen + 1), first) - own.count * math.log10(train_tokens + types + 1)
+        chance = np.empty(len(own.windows))
+        chance[by_shard(own.windows, shards)[0]] = np.concatenate(opened(counted["chances"], np.float32))
+        tree = np.add.reduceat(chance[own.symbols], np.cumsum(own.sizes) - own.sizes)
+        columns = [bucket["doc_id"], bucket["held_out"], *map(pa.array, (own.count, np.add.reduceat((seen > 0).astype(np.int64), first)))]
+        columns += [pa.array(np.full(len(tree), train_tokens)), pa.array(base), pa.array(tree)]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
+    counted = dealt.applyInArrow(send, SENT).groupBy("shard").applyInArrow(settle, COUNTED)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.cogroup(counted.groupBy("bucket")).applyInArrow(scored, schema)
