@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.llm import chat, decontamination, fingerprints, fm_dedup, language_model, line_dedup, mixing, near_dedup, quality, suffix_dedup
+from txnrisk.llm import chat, decontamination, fingerprints, fm_dedup, language_model, line_dedup, mixing, near_dedup, quality, queries, suffix_dedup
 
 SPACES = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, node string, bucket int"
@@ -61,7 +61,15 @@ def without_earlier(rows, split, window):
 
 def test_repeated_bytes(docs, rows, empty):
     want = without_earlier(rows, lambda t: list(t.encode()), 50)
-    for r in suffix_dedup.remove_repeated_bytes(docs).collect():
+    cleaned = suffix_dedup.remove_repeated_bytes(docs)
+    assert cleaned.columns == [*docs.columns, "removed"] and cleaned.count() == len(rows)
+    source = {i: (t or "").encode() for i, t, *_ in rows}
+    for r in cleaned.collect():
+        text = bytearray(source[r.doc_id])
+        for span in reversed(r.removed):
+            del text[span.start : span.stop]
+        assert (bytes(r.text), r.node, r.bucket) == (bytes(want[r.doc_id][2]), "x", 1) and text == r.text
+    for r in queries.byte_digests(cleaned).collect():
         n, gone, kept = want[r.doc_id]
         assert (r.n_bytes, r.n_removed, r.kept_sha256) == (n, gone, hashlib.sha256(bytes(kept)).hexdigest())
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
@@ -69,7 +77,15 @@ def test_repeated_bytes(docs, rows, empty):
 
 def test_repeated_words(docs, rows, empty):
     want = without_earlier(rows, lambda t: re.findall(SPACES, t), 13)
-    for r in fm_dedup.remove_repeated_words(docs).collect():
+    cleaned = fm_dedup.remove_repeated_words(docs)
+    assert cleaned.columns == [*docs.columns, "removed"] and cleaned.count() == len(rows)
+    source = {i: re.findall(SPACES, t or "") for i, t, *_ in rows}
+    for r in cleaned.collect():
+        words = source[r.doc_id]
+        for span in reversed(r.removed):
+            del words[span.start : span.stop]
+        assert (r.text, r.node, r.bucket) == (" ".join(want[r.doc_id][2]), "x", 1) and " ".join(words) == r.text
+    for r in queries.word_digests(cleaned).collect():
         n, gone, kept = want[r.doc_id]
         assert (r.n_words, r.n_removed, r.kept_sha256) == (n, gone, hashlib.sha256(" ".join(kept).encode()).hexdigest())
     assert fm_dedup.remove_repeated_words(empty).count() == 0
@@ -78,7 +94,7 @@ def test_repeated_words(docs, rows, empty):
 def test_rows_without_or_with_equal_ids_keep_their_own_text(spark):
     text = "some words that are long enough to fill more than one window of fifty bytes"
     found = spark.createDataFrame([(None, text), (7, text), (7, "other " + text), (None, None)], "doc_id long, text string")
-    out = sorted((r.doc_id or 99, r.n_bytes, r.n_removed) for r in suffix_dedup.remove_repeated_bytes(found).collect())
+    out = sorted((r.doc_id or 99, r.n_bytes, r.n_removed) for r in queries.byte_digests(suffix_dedup.remove_repeated_bytes(found)).collect())
     assert out == [(7, 75, 0), (7, 81, 0), (99, 0, 0), (99, 75, 75)]
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from txnrisk.llm.repeats import LAST, Unit, digest, remove_repeats
+from txnrisk.llm.repeats import LAST, Unit, remove_repeats
 from txnrisk.llm.suffix_dedup import suffix_array
 from txnrisk.llm.tokens import Texts, texts_of, words_of
 
@@ -96,19 +96,19 @@ def earliest_by_search(texts: Texts, docs: np.ndarray, unit: Unit) -> tuple[np.n
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
-    """Every document without the words covered by a ``window`` of words that also starts in an earlier document.
+    """Every document, with all its columns, without the words covered by a ``window`` of words that also starts in an earlier document.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` of the words
-    left, joined by single spaces.
+    ``text`` has the words left, joined by single spaces, and ``removed`` the ranges
+    of words (``start``, ``stop``, counted from 0) that are gone.
     """
 
-    def finish(text: bytes, gone: list[tuple[int, int]]) -> tuple:
+    def keep(text: bytes, gone: list[tuple[int, int]]) -> bytes:
         words = words_of(texts_of(pa.array([text], pa.binary())))
         cuts = [0, *(x for span in gone for x in span), len(words.starts)]
         kept = []
         for a, b in zip(cuts[::2], cuts[1::2], strict=True):
             if b > a:
                 kept += text[words.starts[a] : words.ends[b - 1]].split()
-        return len(words.starts), sum(b - a for a, b in gone), digest(kept, b" ")
+        return b" ".join(kept)
 
-    return remove_repeats(docs, Unit(window, 4, words=True), earliest_by_search, finish, "n_words long, n_removed long, kept_sha256 string")
+    return remove_repeats(docs, Unit(window, 4, words=True), earliest_by_search, keep, "string")

@@ -32,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from txnrisk.llm.repeats import BUCKET_BYTES, SHARD_BYTES, batch_of, distinct_names, in_order
+from txnrisk.llm.repeats import SHARD_BYTES, batch_of, distinct_names, in_order
 from txnrisk.llm.tokens import LOWER, Texts, Words, blocks, mix, texts_of, words_of
 
 DEPTH = 7
@@ -168,7 +168,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, shards = math.ceil(size / BUCKET_BYTES) + 1, math.ceil(size / SHARD_BYTES) + 1
+    buckets = shards = math.ceil(size / SHARD_BYTES) + 1
     dealt = docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")).groupBy("bucket")
 
     short = docs.sparkSession.sparkContext.broadcast(short_states(docs))

@@ -7,7 +7,7 @@ one operator to the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from txnrisk.llm import chat, decontamination, fingerprints, fm_dedup, language_model, line_dedup, mixing, near_dedup, quality, suffix_dedup
 
@@ -23,6 +23,23 @@ def ratings(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
+def n_removed() -> Column:
+    """Symbols in the removed ranges of a document."""
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.stop - x.start).alias("n_removed")
+
+
+def byte_digests(cleaned: DataFrame) -> DataFrame:
+    """Bytes of each document before, bytes and runs removed, and SHA-256 of those left."""
+    n_bytes = (F.length("text") + n_removed()).alias("n_bytes")
+    return cleaned.select(F.col("doc_id").cast("long"), n_bytes, n_removed(), F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_digests(cleaned: DataFrame) -> DataFrame:
+    """Words of each document before, words removed, and SHA-256 of those left, joined by single spaces."""
+    left = F.when(F.col("text") == "", 0).otherwise(F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)
+    return cleaned.select(F.col("doc_id").cast("long"), (left + n_removed()).alias("n_words"), n_removed(), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that the graded-rating model accepts, with their expected grade and chance of the best grade."""
     docs = table(spark, tables_dir, "documents")
@@ -32,7 +49,7 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digest of each document without the 50-byte strings of earlier documents."""
-    return suffix_dedup.remove_repeated_bytes(table(spark, tables_dir, "documents"))
+    return byte_digests(suffix_dedup.remove_repeated_bytes(table(spark, tables_dir, "documents")))
 
 
 def language_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +59,7 @@ def language_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digest of each document without the 13-word sequences of earlier documents."""
-    return fm_dedup.remove_repeated_words(table(spark, tables_dir, "documents"))
+    return word_digests(fm_dedup.remove_repeated_words(table(spark, tables_dir, "documents")))
 
 
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

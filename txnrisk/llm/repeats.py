@@ -27,7 +27,6 @@ is treated by its own text.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -36,6 +35,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from txnrisk.llm.tokens import MIX, PAD, Texts, blocks, hash_ranges, mix, texts_of, words_of
 
@@ -314,9 +314,11 @@ def spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), reach[np.append(new[1:], len(starts)) - 1].tolist(), strict=True)) if len(starts) else []
 
 
-def remove_repeats(docs: DataFrame, unit: Unit, index: Index, finish: Callable[[bytes, list[tuple[int, int]]], tuple], schema: str) -> DataFrame:
-    """Apply ``finish`` to each document's text and removed ranges of symbols; ``schema`` names what it returns after ``doc_id``."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+def remove_repeats(docs: DataFrame, unit: Unit, index: Index, keep: Callable[[bytes, list[tuple[int, int]]], bytes], kind: str) -> DataFrame:
+    """Every document with all its columns: ``text``, now of type ``kind``, is what ``keep`` leaves of it, and ``removed`` has the ranges of symbols gone."""
+    columns = docs.columns
+    others = F.struct(*(docs[c] for c in columns if c != "text")).alias("others")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), others)
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     shards, buckets = math.ceil(2 * size / SHARD_BYTES) + 1, math.ceil(size / BUCKET_BYTES) + 1
     common = docs.sparkSession.sparkContext.broadcast(common_names(docs, unit))
@@ -333,24 +335,21 @@ def remove_repeats(docs: DataFrame, unit: Unit, index: Index, finish: Callable[[
         .groupBy("shard")
         .applyInArrow(lambda own: settle(own, unit, index), MARKED)
     )
-    names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
-    types = [{"long": pa.int64(), "string": pa.string()}[k] for k in kinds]
+    ranges = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
     def finished(own: pa.Table, marked: pa.Table) -> pa.Table:
         own = in_order(own)
         rows, starts, ends = (unpacked(marked[k], FIELDS[k]) for k in MARKS)
         order = np.argsort(rows, kind="stable")
         begin = np.searchsorted(rows[order], np.arange(len(own) + 1))
-        out = []
+        kept, removed = [], []
         for i, text in enumerate(own["text"]):
             mine = order[begin[i] : begin[i + 1]]
-            out.append(finish(text.as_py() or b"", spans(starts[mine], ends[mine])))
-        columns = zip(*out, strict=True) if out else [[]] * len(types)
-        return pa.table([own["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", *names])
-
-    return dealt.cogroup(marks.groupBy("bucket")).applyInArrow(finished, f"doc_id long, {schema}")
-
-
-def digest(parts: list[bytes], between: bytes = b"") -> str:
-    """SHA-256 of the parts joined."""
-    return hashlib.sha256(between.join(parts)).hexdigest()
+            gone = spans(starts[mine], ends[mine])
+            kept.append(keep(text.as_py() or b"", gone))
+            removed.append([{"start": a, "stop": b} for a, b in gone])
+        return pa.table([pa.array(kept, pa.binary()), own["others"], pa.array(removed, ranges)], ["text", "others", "removed"])
+
+    schema = StructType().add("text", "binary").add(docs.schema["others"]).add("removed", ArrayType(StructType().add("start", "integer").add("stop", "integer")))
+    out = dealt.cogroup(marks.groupBy("bucket")).applyInArrow(finished, schema)
+    return out.select(*(F.col("text").cast(kind).alias(c) if c == "text" else F.col("others")[c].alias(c) for c in columns), "removed")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from txnrisk.llm.repeats import LAST, Unit, digest, remove_repeats
+from txnrisk.llm.repeats import LAST, Unit, remove_repeats
 from txnrisk.llm.tokens import PAD, Texts
 
 
@@ -98,16 +98,15 @@ def earliest_by_suffixes(texts: Texts, docs: np.ndarray, unit: Unit) -> tuple[np
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Every document without the bytes covered by a ``window`` that also starts in an earlier document.
+    """Every document, with all its columns, without the bytes covered by a ``window`` that also starts in an earlier document.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and
-    ``kept_sha256`` of the bytes left.
+    ``text`` has the bytes left. It is binary, since a cut can fall inside a
+    character; ``make_valid_utf8`` turns it into a string. ``removed`` has the
+    ranges of bytes (``start``, ``stop``) that are gone.
     """
 
-    def finish(text: bytes, gone: list[tuple[int, int]]) -> tuple:
+    def keep(text: bytes, gone: list[tuple[int, int]]) -> bytes:
         cuts = [0, *(x for span in gone for x in span), len(text)]
-        kept = [text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)]
-        return len(text), sum(b - a for a, b in gone), len(gone), digest(kept)
+        return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
-    unit = Unit(window, 16, words=False)
-    return remove_repeats(docs, unit, earliest_by_suffixes, finish, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return remove_repeats(docs, Unit(window, 16, words=False), earliest_by_suffixes, keep, "binary")
