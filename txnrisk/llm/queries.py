@@ -7,9 +7,12 @@ one operator to the whole table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from txnrisk.llm import chat, decontamination, fingerprints, fm_dedup, language_model, line_dedup, mixing, near_dedup, quality, suffix_dedup
+from txnrisk.llm import alignment, chat, decontamination, filter_audit, fingerprints, fm_dedup, language_model, line_dedup, mixing, near_dedup, personal_data, quality, suffix_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +94,31 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are at least 80% alike."""
     return near_dedup.near_duplicates(table(spark, tables_dir, "documents"), words=2)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's tokens by two tokenizers: how many, how they group and link, and how common their links are."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    docs = table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    aligned = alignment.align(docs, folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, step by step, in each of their 120 orders."""
+    masks = filter_audit.document_masks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return filter_audit.audit(masks, "ABCDE")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data; counts and digest are of the spans found by their form alone."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text"))
+    known = F.filter("spans", lambda s: ~s.by_pattern)
+    counts = [F.size(F.filter(known, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written_spans(known), 256).alias("base_sha256"), written_spans(F.col("spans")).alias("spans"))
+
+
+def written_spans(spans: Column) -> Column:
+    """Spans in the form ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
