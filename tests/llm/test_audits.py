@@ -65,14 +65,14 @@ def test_token_alignment(spark, files, monkeypatch, most_sent):
     for (a, _), n in counts.items():
         most[a] = max(most[a], n)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, row string").repartition(3)
-    got = {r.doc_id: r for r in alignment.score_links(alignment.align(docs, *files), 32_000).collect()}
+    got = {r.doc_id: r for r in alignment.score_links(alignment.align(docs, *files)).collect()}
     assert len(got) == len(texts)
     for i, (n_a, n_b, n_groups, links, groups) in enumerate(want):
         sums = sum(n for p, n in links.items() if counts[p] == most[p[0]]), sum(n * counts[p] for p, n in links.items())
         r = got[i]
         assert (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups, r.n_best, r.count_sum) == (n_a, n_b, n_groups, links.total(), groups, *sums), texts[i]
     assert sum(n > 0 for n, *_ in want) > 40 and want[44][0] == 0
-    assert alignment.score_links(alignment.align(docs.limit(0), *files), 32_000).count() == 0
+    assert alignment.score_links(alignment.align(docs.limit(0), *files)).count() == 0
 
 
 def audited_slowly(rows, labels):

@@ -136,9 +136,10 @@ def align_texts(texts: list[str | None], both: Tokenizers, lengths: tuple[np.nda
     size = len(both.bytes_a) * len(both.bytes_b)
     keys, times = np.unique(np.repeat(doc_a, shared) * size + pair, return_counts=True)
     offsets = pa.array(np.searchsorted(keys, np.arange(len(texts) + 1) * size), pa.int32())
+    id_a, id_b = np.divmod(keys % size, len(both.bytes_b))
     return [
         pa.array(n_a), pa.array(n_b), pa.array(np.bincount(doc[closes], minlength=len(texts))), pa.array(np.bincount(doc_a, shared, len(texts)).astype(np.int64)),
-        pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(keys % size)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
+        pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pa.array((id_a << 32) + id_b)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
     ]
 
 
@@ -146,7 +147,7 @@ def align(docs: DataFrame, byte_level: str | Path, pieces: str | Path) -> DataFr
     """Every document with its tokens' groups and links.
 
     Adds the numbers of tokens, groups and links; ``groups`` in the form ``a1,a2|b1;a3|b2,b3``; and the distinct linked
-    ``pairs`` (id of A times B's vocabulary, plus id of B) with the ``times`` each is linked. The two files are read
+    ``pairs`` (id of A in the upper 32 bits, id of B in the lower) with the ``times`` each is linked. The two files are read
     here and sent to the tasks, so executors need no copy.
     """
     files = docs.sparkSession.sparkContext.broadcast((Path(byte_level).read_bytes(), Path(pieces).read_bytes()))
@@ -161,7 +162,7 @@ def align(docs: DataFrame, byte_level: str | Path, pieces: str | Path) -> DataFr
     return docs.mapInArrow(aligned, docs.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in ALIGNED.items())).schema)
 
 
-def score_links(aligned: DataFrame, vocabulary_b: int) -> DataFrame:
+def score_links(aligned: DataFrame) -> DataFrame:
     """Aligned documents with ``n_best`` and ``count_sum``, and without the pairs.
 
     A pair's count is the number of documents that hold it linked. ``count_sum`` adds the counts of all links;
@@ -170,7 +171,7 @@ def score_links(aligned: DataFrame, vocabulary_b: int) -> DataFrame:
     added = ["n_best", "count_sum"]
     rows = aligned.drop(*added, "row").withColumn("row", F.monotonically_increasing_id()).checkpoint()
     links = rows.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
-    counts = links.groupBy("pairs").agg(F.count("*").alias("count")).withColumn("a", F.floor(F.col("pairs") / vocabulary_b))
+    counts = links.groupBy("pairs").agg(F.count("*").alias("count")).withColumn("a", F.shiftright("pairs", 32))
     best = counts.groupBy("a").agg(F.max("count").alias("most"))
     counts = counts.join(best, "a").select("pairs", "count", (F.col("count") == F.col("most")).alias("best")).checkpoint()
     if counts.count() <= MOST_SENT:

@@ -102,7 +102,8 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text")
     aligned = alignment.align(docs, folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+    scored = alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data; counts and digest are of the spans found by their form alone."""
     found = personal_data.find_personal_data(table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text"))
     known = F.filter("spans", lambda s: ~s.by_pattern)
-    counts = [F.size(F.filter(known, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    kinds = F.transform(known, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(written_spans(known), 256).alias("base_sha256"), written_spans(F.col("spans")).alias("spans"))
 
 
