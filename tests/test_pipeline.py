@@ -122,7 +122,7 @@ def test_source_name_chooses_the_reader(spark, tmp_path):
     # Made-up landing files, one of them cut off on purpose.
     (folder / "a.json").write_text('[{"id": "T1", "amount": 5.25}, {"id": "T2"}]')
     (folder / "b.json").write_text('[{"id": "T3"')
-    records, unreadable = read_source(spark, " JSON", dt.date(2024, 2, 15), root=str(tmp_path))
-    assert sorted(r.id for r in records.collect()) == ["T1", "T2"] and unreadable.count() == 1
+    rows = read_source(spark, " JSON", dt.date(2024, 2, 15), root=str(tmp_path)).collect()
+    assert sorted(r.id for r in rows if r.corrupt_record is None) == ["T1", "T2"] and len(rows) == 3
     with pytest.raises(UnknownSourceError):
         read_source(spark, "ftp", dt.date(2024, 2, 15), root=str(tmp_path))

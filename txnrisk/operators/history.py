@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.functions.text import is_blank
+from txnrisk.operators.joins import BROADCAST_ROW_LIMIT, measured
 from txnrisk.sources.lookup import parse_time
 
 # Transaction columns whose change opens a new version: the source columns
@@ -40,7 +41,8 @@ TRACKED_COLUMNS = [
 HISTORY_COLUMNS = ["id", *TRACKED_COLUMNS, "updated_at", "valid_from", "valid_to", "is_current"]
 
 
-def _comparable(df: DataFrame, name: str) -> Column:
+def comparable(df: DataFrame, name: str) -> Column:
+    """A column in a form that can be compared: a map as its entries sorted by key."""
     if isinstance(df.schema[name].dataType, T.MapType):
         return F.array_sort(F.map_entries(F.col(name)))
     return F.col(name)
@@ -56,7 +58,7 @@ def latest_per_key(df: DataFrame, key: str = "id", columns: list[str] = TRACKED_
     order = F.struct(
         F.col("updated_at"),
         F.col("status"),
-        *[_comparable(df, c).alias(f"_o_{c}") for c in columns if c != "status"],
+        *[comparable(df, c).alias(f"_o_{c}") for c in columns if c != "status"],
     )
     picked = rows.groupBy(key).agg(F.max_by(value, order).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in [*columns, "updated_at"]])
@@ -75,7 +77,7 @@ def open_history(snapshot: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def _fingerprint(df: DataFrame) -> Column:
-    return F.struct(*[_comparable(df, c).alias(c) for c in TRACKED_COLUMNS])
+    return F.struct(*[comparable(df, c).alias(c) for c in TRACKED_COLUMNS])
 
 
 def apply_snapshot(history: DataFrame, snapshot: DataFrame, at: dt.datetime) -> DataFrame:
@@ -158,14 +160,30 @@ def lookup_history(seed: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def join_as_of(events: DataFrame, versions: DataFrame, key: str, at: str, columns: list[str]) -> DataFrame:
+    """Every event with the ``columns`` of the version of its ``key`` that was
+    valid at its time ``at``; null where none was.
+
+    ``versions`` has ``valid_from`` and ``valid_to`` (null while open), and the
+    intervals of one key do not overlap, so the row count is kept. The versions
+    are sent to every task only when they are measured to be few; otherwise
+    adaptive execution splits the events of a busy key.
+    """
+    stored, rows = measured(versions.select(F.col(key).alias("_key"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), F.struct(*columns).alias("_version")))
+    if rows <= BROADCAST_ROW_LIMIT:
+        stored = F.broadcast(stored)
+    valid = (F.col(key) == F.col("_key")) & (F.col("_from") <= F.col(at)) & (F.col("_to").isNull() | (F.col("_to") > F.col(at)))
+    return events.join(stored, valid, "left").select(*[events[c] for c in events.columns], *[F.col(f"_version.{c}").alias(c) for c in columns])
+
+
 def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id", columns: list[str] = TRACKED_COLUMNS) -> DataFrame:
     """For keys present in both snapshots (one row per key each), how many
     changed in each tracked column (null equals null; maps as entry sets).
     One row per column: ``column_name``, ``changed_ids``, ``compared_ids``.
 
     The join is one-to-one on the key; the counts are one aggregate."""
-    o = old.select(key, *[_comparable(old, c).alias(c) for c in columns])
-    n = new.select(key, *[_comparable(new, c).alias(f"_new_{c}") for c in columns])
+    o = old.select(key, *[comparable(old, c).alias(c) for c in columns])
+    n = new.select(key, *[comparable(new, c).alias(f"_new_{c}") for c in columns])
     joined = o.join(n, on=key, how="inner")
     counts = joined.agg(
         F.count(F.lit(1)).alias("compared_ids"),

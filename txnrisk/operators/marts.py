@@ -40,23 +40,26 @@ def with_calendar(df: DataFrame, ts: str = "transaction_date") -> DataFrame:
     return df.select("*", *calendar_parts(F.col(ts)))
 
 
-def fact(staged: DataFrame, profile: DataFrame, ctx: RunContext, carry: list[str] | None = None) -> DataFrame:
+def fact(
+    staged: DataFrame, profile: DataFrame, ctx: RunContext, carry: list[str] | None = None, by_day: bool = False, run_offset_hours: int = 26
+) -> DataFrame:
     """Each staged row with its calendar parts and its entity's profile.
 
+    With ``by_day`` both sides hold many processing days, and each row takes
+    its own day's profile and that day's scheduled load time.
+
     A left many-to-one equi-join on ``(entity_id, entity_type)``: the row
     count is kept, and a null entity type matches nothing. The profile side
     has one row per entity, so adaptive execution turns the join into a
     broadcast when the measured profile is small, and splits a skewed entity's
     partition otherwise; no side is forced.
     """
-    prof = profile.select(*ENTITY_KEYS, *[F.col(k).alias(v) for k, v in _PROFILE_TO_FACT.items()])
-    joined = with_calendar(staged).join(prof, on=ENTITY_KEYS, how="left")
-    out = joined.withColumns(
-        {
-            "mart_processing_date": F.lit(ctx.processing_date),
-            "mart_loaded_at": F.lit(ctx.clock).cast("timestamp"),
-        }
-    )
+    keys = (["processing_date"] if by_day else []) + ENTITY_KEYS
+    day = F.col("processing_date") if by_day else F.lit(ctx.processing_date)
+    clock = F.timestamp_add("HOUR", F.lit(run_offset_hours), day.cast("timestamp")) if by_day else F.lit(ctx.clock).cast("timestamp")
+    prof = profile.select(*keys, *[F.col(k).alias(v) for k, v in _PROFILE_TO_FACT.items()])
+    joined = with_calendar(staged).join(prof, on=keys, how="left")
+    out = joined.withColumns({"mart_processing_date": day, "mart_loaded_at": clock})
     return out.select(*FACT_COLUMNS, *(carry or []))
 
 

@@ -16,8 +16,7 @@ from txnrisk.schema import AUDIT_SCHEMA
 STAGES = ["ingest", "staging", "staging_tests", "risk_profile", "validation", "fact"]
 
 
-def audit_row(
-    spark: SparkSession,
+def audit_values(
     ctx: RunContext,
     record_count: int | None,
     succeeded: bool,
@@ -25,10 +24,10 @@ def audit_row(
     destination: str,
     stage: str = "ingestion",
     dataset: str = "compliance_data",
-) -> DataFrame:
-    """The one-row audit record of a run; its id is the stage and the clock
-    in epoch milliseconds (``ingestion_<ms>`` for an ingestion)."""
-    row = (
+) -> tuple:
+    """The audit record of a run; its id is the stage and the clock in epoch
+    milliseconds (``ingestion_<ms>`` for an ingestion)."""
+    return (
         execution_id(ctx, stage),
         ctx.processing_date.isoformat(),
         stage,
@@ -40,7 +39,16 @@ def audit_row(
         destination,
         "success" if succeeded else "failure",
     )
-    return spark.createDataFrame([row], AUDIT_SCHEMA)
+
+
+def audit_row(spark: SparkSession, *values, **named) -> DataFrame:
+    """The audit record of one run as a table of one row; see ``audit_values``."""
+    return spark.createDataFrame([audit_values(*values, **named)], AUDIT_SCHEMA)
+
+
+def append_audits(spark: SparkSession, rows: list[tuple], path: str) -> None:
+    """Append the audit records of several runs in one write."""
+    spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").partitionBy("execution_id").parquet(path)
 
 
 def execution_id(ctx: RunContext, stage: str = "ingestion") -> str:

@@ -10,23 +10,29 @@ are already done, so a stopped backfill resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.context import DEFAULT_POLICY, Policy, RunContext
+from txnrisk.context import DEFAULT_POLICY, UTC, Policy, RunContext
+from txnrisk.operators.enrich import coerce, enrich_by_day, require_columns
 from txnrisk.operators.entities import entity_profile
 from txnrisk.operators.marts import fact
 from txnrisk.operators.quality import Rule, evaluate
-from txnrisk.operators.runs import append_audit, audit_row, execution_id
-from txnrisk.operators.staging import stage
-from txnrisk.plans.ingest import ingest
-from txnrisk.schema import PROFILE_COLUMNS
-from txnrisk.sources.layers import day_path, write_day
+from txnrisk.operators.runs import append_audit, append_audits, audit_row, audit_values, execution_id
+from txnrisk.operators.staging import stage, stage_by_day
+from txnrisk.plans.ingest import LOAD_STAMPS, ingest, source_kind
+from txnrisk.schema import ENTITY_KEYS, PROFILE_COLUMNS
+from txnrisk.sources.layers import day_path, finish_swap, path_exists, read_days, replace_days, upsert, write_day
 
+# Profile values whose change is reported after a correction.
+RESTATED_VALUES = ["total_transactions", "total_amount_usd", "entity_risk_classification", "composite_risk_score"]
 GATE_SCHEMA = "layer string, rule_id string, severity string, rows_checked bigint, rows_failed bigint, passed boolean, blocking boolean"
 
 
@@ -39,11 +45,12 @@ class Layout:
     fact: str
     audit: str
     rule_results: str
+    restated: str
 
     @staticmethod
     def under(root: str) -> "Layout":
         root = root.rstrip("/")
-        return Layout(f"{root}/raw", f"{root}/profile", f"{root}/fact", f"{root}/audit", f"{root}/rule_results")
+        return Layout(f"{root}/raw", f"{root}/profile", f"{root}/fact", f"{root}/audit", f"{root}/rule_results", f"{root}/restated")
 
 
 def _gate_rows(results: DataFrame) -> DataFrame:
@@ -109,12 +116,13 @@ def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _day_done(spark: SparkSession, path: str) -> bool:
-    """True when a day's folder holds a committed write (a ``_SUCCESS`` marker)."""
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def unfinished_days(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> list[dt.date]:
+    """Days of ``[start, end]`` that the layer at ``root`` does not hold yet. A
+    day's folder is complete when it appears."""
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    for day in days:
+        finish_swap(spark, root, day)
+    return [day for day in days if not path_exists(spark, day_path(root, day))]
 
 
 def _load_day(spark: SparkSession, source_name: str, read_day, layout: Layout, day: dt.date, ctx: RunContext, policy: Policy) -> None:
@@ -154,12 +162,7 @@ def backfill(
 
     Returns the stored daily profiles of the span.
     """
-    days = []
-    day = start
-    while day <= end:
-        if not (resume and _day_done(spark, day_path(layout.profile, day))):
-            days.append(day)
-        day += dt.timedelta(days=1)
+    days = unfinished_days(spark, layout.profile, start, end) if resume else [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     if stop_after is not None:
         days = days[:stop_after]
     if parallel_days <= 1:
@@ -173,6 +176,108 @@ def backfill(
     return stored_profiles(spark, layout.profile, start, end)
 
 
+def backfill_by_pass(
+    spark: SparkSession,
+    source_name: str,
+    source: DataFrame,
+    layout: Layout,
+    start: dt.date,
+    end: dt.date,
+    days_per_pass: int,
+    ctx: RunContext,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Load and profile the days of ``[start, end]``, several in each pass.
+
+    The result is that of ``backfill``: every row carries the stamps of its own
+    day's scheduled load. A pass is two jobs however many days it has, where
+    ``backfill`` runs several jobs a day. A day counts as done when its profile
+    is stored, so a run after a stop starts with the first unfinished day.
+
+    ``source`` holds the source rows of all days. One audit row is written for
+    each day. Returns the stored daily profiles of the span.
+    """
+    kind = source_kind(source_name)
+    rows = coerce(require_columns(source))
+    days = unfinished_days(spark, layout.profile, start, end)
+    for i in range(0, len(days), days_per_pass):
+        some = days[i : i + days_per_pass]
+        first, last = (dt.datetime.combine(d, dt.time(0), tzinfo=UTC) for d in (some[0], some[-1] + dt.timedelta(days=1)))
+        counts, done = {}, False
+        try:
+            # A range of times, so that a columnar source can skip the other days.
+            in_pass = rows.where((F.col("transaction_date") >= F.lit(first)) & (F.col("transaction_date") < F.lit(last)))
+            replace_days(enrich_by_day(in_pass, policy), layout.raw, some)
+            raw = read_days(spark, layout.raw, some)
+            counts = dict(raw.groupBy("processing_date").count().collect())
+            replace_days(entity_profile(stage_by_day(raw, ctx, policy), ctx, policy, by_day=True), layout.profile, some, sub_partition=None)
+            done = True
+        finally:
+            append_audits(spark, [audit_values(ctx.for_day(d), counts.get(d, 0), done, kind, layout.raw) for d in some], layout.audit)
+    return stored_profiles(spark, layout.profile, start, end)
+
+
+def correct_days(
+    spark: SparkSession,
+    source_name: str,
+    correction: DataFrame,
+    layout: Layout,
+    start: dt.date,
+    end: dt.date,
+    ctx: RunContext,
+    policy: Policy = DEFAULT_POLICY,
+    run_offset_hours: int = 50,
+) -> DataFrame:
+    """Merge a correction batch into every stored day of ``[start, end]`` it
+    touches, and rebuild those days' profiles and facts.
+
+    Rows go to the day of their ``transaction_date``; matched ids are replaced
+    whole, new ones added. All days are merged in one job, and other days are
+    neither read nor written. Returns the profiles that were restated: one row
+    per day and entity whose volume, class or composite score changed, with the
+    values before and after. The report is also kept under ``layout.restated``,
+    written before any day is replaced, so that a stop cannot lose it; running
+    again after a stop completes the rest.
+    """
+    kind = source_kind(source_name)
+    incoming = enrich_by_day(coerce(require_columns(correction)), policy, run_offset_hours)
+    incoming = incoming.where(F.col("processing_date").between(F.lit(start), F.lit(end))).checkpoint()
+    # One row per day at most.
+    days = sorted(r.processing_date for r in incoming.select("processing_date").distinct().collect())
+    for root in (layout.raw, layout.profile, layout.fact):
+        for day in days:
+            finish_swap(spark, root, day)
+    merged = upsert(read_days(spark, layout.raw, days), incoming, ["processing_date", "id"], LOAD_STAMPS).checkpoint()
+    staged = stage_by_day(merged, ctx, policy).checkpoint()
+    profile = entity_profile(staged, ctx, policy, by_day=True).checkpoint()
+    before = read_days(spark, layout.profile, days, profile.schema)
+    report = f"{layout.restated}/{execution_id(ctx, 'correction')}-{uuid.uuid4().hex}"
+    restated_profiles(before, profile).write.parquet(report)
+    if days:
+        replace_days(merged, layout.raw, days)
+        replace_days(fact(staged, profile, ctx, by_day=True), layout.fact, days, sub_partition=None)
+        replace_days(profile, layout.profile, days, sub_partition=None)
+        counts = dict(incoming.groupBy("processing_date").count().collect())
+        offset = dt.timedelta(hours=run_offset_hours)
+        append_audits(spark, [audit_values(ctx.for_day(d, offset), counts[d], True, kind, layout.raw, stage="correction") for d in days], layout.audit)
+    return spark.read.parquet(report)
+
+
+def restated_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Day and entity of every profile whose volume, class or composite score
+    differs, with both sides' values (null where a side has no such profile)."""
+    keys = ["processing_date", *ENTITY_KEYS]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        # A null entity type is a group like any other.
+        return df.select(*[F.col(k).alias(f"_{name}_{k}") for k in keys], F.struct(*RESTATED_VALUES).alias(name))
+
+    same = reduce(and_, [F.col(f"_before_{k}").eqNullSafe(F.col(f"_after_{k}")) for k in keys])
+    joined = side(before, "before").join(side(after, "after"), same, "full_outer").where(~F.col("before").eqNullSafe(F.col("after")))
+    values = [F.col(f"{name}.{c}").alias(f"{name}_{c}") for c in RESTATED_VALUES for name in ("before", "after")]
+    return joined.select(*[F.coalesce(f"_before_{k}", f"_after_{k}").alias(k) for k in keys], *values)
+
+
 def stored_profiles(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
     """Daily profiles stored under ``root`` for days in ``[start, end]``."""
     df = spark.read.option("basePath", root).parquet(root)

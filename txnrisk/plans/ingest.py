@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txnrisk.context import DEFAULT_POLICY, Policy, RunContext
 from txnrisk.operators.enrich import coerce, enrich, require_columns
 from txnrisk.operators.runs import append_audit, audit_row, execution_id
-from txnrisk.schema import RAW_SCHEMA, REQUIRED_COLUMNS
+from txnrisk.schema import RAW_SCHEMA, REQUIRED_COLUMNS, SOURCE_COLUMNS
 from txnrisk.sources import files, topic
 from txnrisk.sources.jdbc import read_jdbc
 from txnrisk.sources.layers import read_layer, upsert, write_day
@@ -50,9 +50,9 @@ def source_kind(name: str) -> str:
     return kind
 
 
-def read_source(spark: SparkSession, name: str, day: dt.date, **where) -> tuple[DataFrame, DataFrame | None]:
-    """The source rows that the kind of source called ``name`` holds for ``day``,
-    and what it could not decode (none for a database).
+def read_source(spark: SparkSession, name: str, day: dt.date, **where) -> DataFrame:
+    """The source rows that the kind of source called ``name`` holds for ``day``.
+    What a file or message holds that cannot be decoded stands in ``corrupt_record``.
 
     ``where`` locates the source: ``url`` and ``table`` for "jdbc", the landing
     folder ``root`` for "json", ``brokers`` and ``topic`` for "kafka", whose
@@ -60,10 +60,50 @@ def read_source(spark: SparkSession, name: str, day: dt.date, **where) -> tuple[
     """
     kind = source_kind(name)
     if kind == "jdbc":
-        return read_jdbc(spark, day=day, **where), None
+        return read_jdbc(spark, day=day, **where)
     if kind == "json":
-        return files.split_corrupt(files.read_json_day(spark, day=day, **where))
-    return topic.split_corrupt(topic.decode_messages(topic.read_topic(spark, **where)))
+        return files.read_json_day(spark, day=day, **where)
+    return topic.decode_messages(topic.read_topic(spark, **where))
+
+
+def ingest_sources(
+    spark: SparkSession,
+    readers: Mapping[str, Callable[[], DataFrame]],
+    root: str,
+    ctx: RunContext,
+    policy: Policy = DEFAULT_POLICY,
+) -> dict[str, IngestResult]:
+    """Load one day from each named source into a raw layer of its own.
+
+    ``readers`` has, by the source's name in any case, what reads its rows (such as ``read_source``
+    with the source's place). An unknown name stops the run before anything is
+    written. Rows with a ``corrupt_record`` go to ``<root>/quarantine/<kind>``,
+    the others to ``<root>/raw/<kind>``. Each source has its own audit row; one that fails
+    ends the run after its row is written.
+    """
+    kinds = {source_kind(name): read for name, read in readers.items()}
+    return {kind: ingest_decoded(spark, kind, read, f"{root}/raw/{kind}", f"{root}/quarantine/{kind}", f"{root}/audit", ctx, policy) for kind, read in sorted(kinds.items())}
+
+
+def ingest_decoded(
+    spark: SparkSession, kind: str, read: Callable[[], DataFrame], dest: str, quarantine: str, audit_path: str, ctx: RunContext, policy: Policy = DEFAULT_POLICY
+) -> IngestResult:
+    """Load decoded rows as ``ingest`` does, with the undecodable ones set aside.
+
+    The source is read once and its rows stored, so what a live topic brings
+    meanwhile cannot miss both the layer and the quarantine.
+    """
+
+    def readable() -> DataFrame:
+        rows = read()
+        if "corrupt_record" not in rows.columns:
+            return rows
+        stored = rows.checkpoint()
+        bad = F.col("corrupt_record").isNotNull()
+        stored.where(bad).drop(*SOURCE_COLUMNS).write.mode("append").parquet(quarantine)
+        return stored.where(~bad).select(*SOURCE_COLUMNS)
+
+    return ingest(spark, kind, readable, dest, audit_path, ctx, policy)
 
 
 def _load_metrics() -> list:

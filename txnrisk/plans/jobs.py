@@ -13,19 +13,20 @@ table, loaded as one batch of the day under review.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.context import UTC
-from txnrisk.operators import diff, enrich, entities, governance, history, layout, marts, quality, reports, runs, scoring
+from txnrisk.operators import diff, enrich, entities, governance, history, layout, marts, quality, reports, runs, scoring, surveillance
 from txnrisk.operators.staging import clean, quality_flags as flags_of, stage, stage_by_day, valid_rows
-from txnrisk.plans import daily
-from txnrisk.plans.ingest import ingest, reload_day as reload_into
+from txnrisk.plans import daily, sync
+from txnrisk.plans.ingest import ingest, ingest_decoded, ingest_sources, reload_day as reload_into
 from txnrisk.plans.settings import DEFAULTS, JobSettings
-from txnrisk.schema import FACT_COLUMNS, RAW_SCHEMA, SOURCE_COLUMNS
+from txnrisk.schema import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SOURCE_COLUMNS
 from txnrisk.session import read_table, workspace
-from txnrisk.sources import layers, topic
+from txnrisk.sources import files, layers, topic
 from txnrisk.sources.lookup import type_lookup
 
 
@@ -112,10 +113,26 @@ def ingest_topic_job(spark: SparkSession, tables_dir: str, s: JobSettings = DEFA
     """Batch load of the whole topic: decode, quarantine undecodable messages,
     enrich and write like the table load."""
     root = daily.Layout.under(workspace(spark, "ingest-topic"))
-    decoded = topic.decode_messages(read_table(spark, tables_dir, "txn_messages"))
-    records, quarantine = topic.split_corrupt(decoded)
-    quarantine.write.mode("append").parquet(f"{root.raw}_quarantine")
-    return ingest(spark, "kafka", lambda: records, root.raw, root.audit, s.context()).raw
+    return ingest_decoded(spark, "kafka", lambda: topic_decode(spark, tables_dir, s), root.raw, f"{root.raw}_quarantine", root.audit, s.context()).raw
+
+
+def landed_files(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """The decoded files of the day's landing folder, from the stored table of
+    files; of a file delivered twice, the later one."""
+    landed = read_table(spark, tables_dir, "landing_files").where(F.col("file_path").like(f"landing/{s.day.isoformat()}/%.json"))
+    return files.decode_files(landed.groupBy("file_path").agg(F.max_by("content", "modified_at").alias("content")))
+
+
+def ingest_by_source(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Load the day from the database table, the JSON files and the topic in
+    one run, each into its own raw layer; returns the layers as one table."""
+    readers = {
+        "JDBC": lambda: day_transactions(spark, tables_dir, s.day),
+        "json": lambda: landed_files(spark, tables_dir, s),
+        "Kafka": lambda: topic_decode(spark, tables_dir, s),
+    }
+    loaded = ingest_sources(spark, readers, workspace(spark, "by-source"), s.context())
+    return reduce(DataFrame.unionByName, [r.raw.select(F.lit(kind).alias("source_type"), *RAW_COLUMNS) for kind, r in loaded.items()])
 
 
 def reload_day_job(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
@@ -184,6 +201,22 @@ def daily_backfill(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAUL
     )
 
 
+def backfill_by_pass(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Backfill the span in a few passes of several days each, then return the daily profiles."""
+    root = daily.Layout.under(workspace(spark, "backfill-passes"))
+    source = transactions(spark, tables_dir)
+    return daily.backfill_by_pass(spark, "JDBC", source, root, s.span_start, s.span_end, s.days_per_pass, s.context())
+
+
+def correction_run(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Load the span, then apply the whole reload to every day it touches;
+    returns the entity profiles that this restated."""
+    root = daily.Layout.under(workspace(spark, "correction"))
+    daily.backfill_by_pass(spark, "JDBC", transactions(spark, tables_dir), root, s.span_start, s.span_end, s.days_per_pass, s.context())
+    reload = read_table(spark, tables_dir, "txn_reload").select(*SOURCE_COLUMNS)
+    return daily.correct_days(spark, "JDBC", reload, root, s.span_start, s.span_end, s.reload_context())
+
+
 def topic_decode(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
     """Every topic message decoded into typed, flattened source columns."""
     return topic.decode_messages(read_table(spark, tables_dir, "txn_messages"))
@@ -208,6 +241,14 @@ def upsert_by_key(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT
     return layers.upsert(target, source, ["id"])
 
 
+def incremental_sync(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """One current table of transactions, brought up to date by loading at each run only what changed."""
+    root = workspace(spark, "sync")
+    for at in s.sync_times:
+        sync.sync_changes(spark, transactions(spark, tables_dir), root, at)
+    return sync.current_rows(spark, root)
+
+
 def compact_partitions(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
     """Rows and files per partition after compacting a small-file raw layer."""
     small = span_raw_layer(spark, tables_dir, s, max_records_per_file=s.small_file_rows)
@@ -479,6 +520,17 @@ def segment_risk_summary(spark: SparkSession, tables_dir: str, s: JobSettings =
     return reports.segment_risk(staged_rows(spark, tables_dir, s), versions)
 
 
+def structuring_alerts(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Entities that move more than the high-value threshold within a week in transactions that each stay below it."""
+    return surveillance.structuring_alerts(staged_rows(spark, tables_dir, s))
+
+
+def entity_as_of_join(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Every staged row with the country and segment its entity had in the lookup at that time."""
+    events = staged_rows(spark, tables_dir, s).select("transaction_id", "entity_id", "transaction_date", "amount_usd")
+    return history.join_as_of(events, entity_master_history(spark, tables_dir, s), "entity_id", "transaction_date", ["country_code", "segment", "valid_from"])
+
+
 # Quality
 
 

@@ -498,6 +498,27 @@ SELECT "partition", "offset", id, transaction_date, entity_id, entity_type, tran
        status, risk_score, compliance_flags, metadata, created_at, updated_at, source_system, batch_id, corrupt_record
 FROM decoded"""
 
+# The records of the JSON files in the day's landing folder, and the files that are not valid.
+DAY_FILES = f"""
+files AS (
+  SELECT file_path, arg_max(content, modified_at) AS content FROM landing_files
+  WHERE file_path LIKE 'landing/2024-02-15/%.json' GROUP BY file_path
+),
+checked AS (
+  SELECT file_path, content, CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' ELSE false END AS ok FROM files
+),
+elements AS (SELECT file_path, unnest(json_extract(content, '$[*]')) AS t FROM checked WHERE ok),
+records AS (
+  SELECT {_json_fields("t")}, file_path, CAST(NULL AS VARCHAR) AS corrupt_record FROM elements
+  UNION ALL
+  SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, file_path, content
+  FROM checked WHERE NOT ok
+)"""
+
+INGEST_JSON_FILES_SQL = "WITH " + _prelude(
+    source=DAY_FILES + ",\nsrc AS (SELECT * EXCLUDE (file_path, corrupt_record) FROM records WHERE corrupt_record IS NULL)"
+) + " SELECT * FROM raw"
+
 INGEST_TOPIC_SQL = f"WITH {_prelude(source=_DECODED_MESSAGES)} SELECT * FROM raw"
 
 # The raw layer of every day of the span, each day stamped as its own load.
@@ -643,14 +664,43 @@ SELECT transaction_id, entity_id, transaction_date,
             WHEN transaction_date < TIMESTAMP '2030-02-15' THEN 'archive' ELSE 'keep' END AS retention_class
 FROM staged"""
 
-DAILY_BACKFILL_SQL = f"""{_SPAN_RAW},
-dstaged AS (
-  SELECT * REPLACE (CAST(transaction_date AS DATE) AS processing_date) FROM staged
-  WHERE transaction_date >= TIMESTAMP '2024-01-01' AND transaction_date < TIMESTAMP '2024-04-01'
-),
-{_AGG.replace("FROM staged", "FROM dstaged").format(keys="processing_date, entity_id, entity_type", as_of=_AS_OF, composite=_COMPOSITE)}
+
+def _daily_profiles(source: str = _SOURCE_TABLE) -> str:
+    """The profile of every day and entity of the span, each day loaded on its own."""
+    agg = _AGG.replace("FROM staged", "FROM dstaged").format(keys="processing_date, entity_id, entity_type", as_of=_AS_OF, composite=_COMPOSITE)
+    return f"""WITH {_prelude("transaction_date >= TIMESTAMP '2024-01-01' AND transaction_date < TIMESTAMP '2024-04-01'", source)},
+dstaged AS (SELECT * REPLACE (CAST(transaction_date AS DATE) AS processing_date) FROM staged),
+{agg}
 {_profile_select("processing_date", "CAST(processing_date AS TIMESTAMP) + INTERVAL 26 HOUR")}"""
 
+
+DAILY_BACKFILL_SQL = _daily_profiles()
+
+# The source table after the reload's rows were merged into their days by id.
+_CORRECTED_TABLE = _SOURCE_TABLE.replace("src AS", "loaded AS") + """,
+rl AS (
+  SELECT DISTINCT id, timezone('UTC', transaction_date) AS transaction_date, entity_id, entity_type, transaction_type,
+         amount, currency, status, risk_score, compliance_flags, metadata,
+         timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at, source_system, batch_id
+  FROM txn_reload
+),
+src AS (
+  SELECT s.* FROM loaded s ANTI JOIN rl r ON s.id = r.id AND CAST(s.transaction_date AS DATE) = CAST(r.transaction_date AS DATE)
+  UNION ALL
+  SELECT r.* FROM loaded s JOIN rl r ON s.id = r.id AND CAST(s.transaction_date AS DATE) = CAST(r.transaction_date AS DATE)
+  UNION ALL
+  SELECT r.* FROM rl r ANTI JOIN loaded s ON s.id = r.id AND CAST(s.transaction_date AS DATE) = CAST(r.transaction_date AS DATE)
+)"""
+
+_RESTATED = ["total_transactions", "total_amount_usd", "entity_risk_classification", "composite_risk_score"]
+
+CORRECTION_RUN_SQL = f"""WITH b AS ({DAILY_BACKFILL_SQL}), a AS ({_daily_profiles(_CORRECTED_TABLE)})
+SELECT coalesce(b.processing_date, a.processing_date) AS processing_date, coalesce(b.entity_id, a.entity_id) AS entity_id,
+       coalesce(b.entity_type, a.entity_type) AS entity_type,
+       {", ".join(f"b.{c} AS before_{c}, a.{c} AS after_{c}" for c in _RESTATED)}
+FROM b FULL JOIN a ON b.processing_date = a.processing_date AND b.entity_id = a.entity_id AND b.entity_type IS NOT DISTINCT FROM a.entity_type
+WHERE {" OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in _RESTATED)}"""
+
 RELOAD_DAY_SQL = f"""WITH {_prelude(_ON_DAY)},
 rl AS (
   SELECT DISTINCT id, timezone('UTC', transaction_date) AS transaction_date, entity_id,
@@ -864,6 +914,46 @@ SELECT segment, country_code, entities, transactions, total_amount_usd, {_pct('h
 FROM g"""
 
 
+INGEST_BY_SOURCE_SQL = " UNION ALL ".join(
+    f"SELECT '{kind}' AS source_type, * FROM ({sql})"
+    for kind, sql in {"jdbc": INGEST_DAY_SQL, "json": INGEST_JSON_FILES_SQL, "kafka": INGEST_TOPIC_SQL}.items()
+)
+
+# One row per transaction id: the latest version.
+_LATEST_TRANSACTIONS = """latest AS (
+  SELECT * FROM staged QUALIFY row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY updated_at DESC NULLS LAST, amount_usd DESC NULLS LAST, transaction_date DESC NULLS LAST, entity_id DESC NULLS LAST) = 1
+)"""
+
+STRUCTURING_ALERTS_SQL = f"""WITH {_prelude()}, {_LATEST_TRANSACTIONS},
+small AS (SELECT * FROM latest WHERE transaction_date IS NOT NULL AND amount_usd > 0 AND amount_usd <= 100000),
+totals AS (
+  SELECT entity_id, transaction_date, sum(amount_usd) OVER (
+    PARTITION BY entity_id ORDER BY transaction_date
+    RANGE BETWEEN INTERVAL '6 days 23 hours 59 minutes 59.999999 seconds' PRECEDING AND CURRENT ROW) AS total
+  FROM small
+)
+SELECT entity_id, CAST(transaction_date AS DATE) AS alert_day, count(*) AS hits, min(transaction_date) AS first_hit_at,
+       CAST(max(total) AS DECIMAL(28,2)) AS peak_amount_usd
+FROM totals WHERE total > 100000 GROUP BY 1, 2"""
+
+ENTITY_AS_OF_JOIN_SQL = f"""WITH {_prelude()}, versions AS ({ENTITY_MASTER_HISTORY_SQL})
+SELECT s.transaction_id, s.entity_id, s.transaction_date, s.amount_usd, v.country_code, v.segment, v.valid_from
+FROM staged s LEFT JOIN versions v ON v.entity_id = s.entity_id AND v.valid_from <= s.transaction_date
+  AND (v.valid_to IS NULL OR v.valid_to > s.transaction_date)"""
+
+INCREMENTAL_SYNC_SQL = f"""WITH {_prelude()}
+SELECT * FROM src
+WHERE trim(id, ' ') <> '' AND coalesce(coalesce(updated_at, created_at) < TIMESTAMP '2024-04-22 02:00:00', true)
+QUALIFY row_number() OVER (
+  PARTITION BY id
+  ORDER BY coalesce(updated_at, created_at) DESC NULLS LAST, status DESC NULLS LAST, transaction_date DESC NULLS LAST,
+           entity_id DESC NULLS LAST, entity_type DESC NULLS LAST, transaction_type DESC NULLS LAST, amount DESC NULLS LAST,
+           currency DESC NULLS LAST, risk_score DESC NULLS LAST, compliance_flags DESC NULLS LAST, metadata DESC NULLS LAST,
+           created_at DESC NULLS LAST, updated_at DESC NULLS LAST, source_system DESC NULLS LAST, batch_id DESC NULLS LAST) = 1"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -941,4 +1031,10 @@ def reference_queries() -> dict[str, str]:
         "mask_sensitive": MASK_SENSITIVE_SQL,
         "flag_spelling_report": FLAG_SPELLING_REPORT_SQL,
         "segment_risk_summary": SEGMENT_RISK_SUMMARY_SQL,
+        "backfill_by_pass": DAILY_BACKFILL_SQL,
+        "correction_run": CORRECTION_RUN_SQL,
+        "ingest_by_source": INGEST_BY_SOURCE_SQL,
+        "structuring_alerts": STRUCTURING_ALERTS_SQL,
+        "entity_as_of_join": ENTITY_AS_OF_JOIN_SQL,
+        "incremental_sync": INCREMENTAL_SYNC_SQL,
     }

@@ -33,6 +33,8 @@ class JobSettings:
     read_as_of: dt.datetime = field(default_factory=lambda: utc(2024, 4, 20))
     expiry_now: dt.datetime = field(default_factory=lambda: utc(2024, 5, 20))
     expiry_hours: int = 720
+    # When the current table of transactions is brought up to date.
+    sync_times: tuple = (utc(2024, 2, 1, 2), utc(2024, 3, 15, 2), utc(2024, 4, 22, 2))
     # When the operations alerts are raised.
     alerts_now: dt.datetime = field(default_factory=lambda: utc(2024, 4, 1))
     # Retention review date.
@@ -45,6 +47,8 @@ class JobSettings:
     small_file_rows: int = 1_000
     # Days of a backfill in flight at once. With 1, no day is loaded after one that failed.
     parallel_days: int = 1
+    # Days that one pass of a backfill by passes loads together.
+    days_per_pass: int = 31
     # Destination the ingestion audit records for the raw layer.
     audit_destination: str = "/data/raw"
     # Streaming.

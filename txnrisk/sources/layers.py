@@ -33,8 +33,8 @@ def write_day(
     """Replace one processing day of a layer with ``df``'s rows.
 
     The rows are written to a new folder first. Only when that has succeeded
-    does it take the day's place, and the old day moves to ``_replaced``, where
-    readers do not look; a failed write leaves the stored day as it was.
+    does it take the day's place (see ``swap_day``); a failed write leaves the
+    stored day as it was.
 
     The rows are rebalanced on the sub-partition column before the write, so
     each partition gets files of the adaptive advisory size instead of one
@@ -56,12 +56,51 @@ def write_day(
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if sub_partition:
         writer = writer.partitionBy(sub_partition)
-    run = uuid.uuid4().hex
-    path, new = day_path(root, day), f"{root.rstrip('/')}/_new/{run}"
+    new = f"{root.rstrip('/')}/_new/{uuid.uuid4().hex}"
     writer.parquet(new)
-    if path_exists(df.sparkSession, path):
-        move(df.sparkSession, path, f"{root.rstrip('/')}/_replaced/{day.isoformat()}-{run}")
-    move(df.sparkSession, new, path)
+    swap_day(df.sparkSession, root, day, new)
+
+
+def replace_days(df: DataFrame, root: str, days: list[dt.date], sub_partition: str | None = "entity_type") -> None:
+    """Replace several processing days of a layer with ``df``'s rows of those
+    days, written in one job. A day without rows is left empty."""
+    keys = ["processing_date", *([sub_partition] if sub_partition else [])]
+    new = f"{root.rstrip('/')}/_new/{uuid.uuid4().hex}"
+    df.where(F.col("processing_date").isin(days)).hint("rebalance", *keys).write.partitionBy(*keys).parquet(new)
+    for day in days:
+        swap_day(df.sparkSession, root, day, day_path(new, day))
+
+
+def swap_day(spark: SparkSession, root: str, day: dt.date, new: str) -> None:
+    """Let a completely written folder take a day's place.
+
+    The folder first moves to ``_ready``: from then on the day is replaced,
+    even if the run stops before the old day has moved to ``_replaced`` and the
+    new one to its place. ``finish_swap`` completes that at the next run.
+    """
+    finish_swap(spark, root, day)
+    ready = f"{root.rstrip('/')}/_ready/{day.isoformat()}"
+    if path_exists(spark, new):
+        move(spark, new, ready)
+    else:
+        make_folder(spark, ready)
+    finish_swap(spark, root, day)
+
+
+def finish_swap(spark: SparkSession, root: str, day: dt.date) -> None:
+    """Complete the replacement of a day that a stopped run left halfway."""
+    root = root.rstrip("/")
+    ready, path = f"{root}/_ready/{day.isoformat()}", day_path(root, day)
+    if path_exists(spark, ready):
+        if path_exists(spark, path):
+            move(spark, path, f"{root}/_replaced/{day.isoformat()}-{uuid.uuid4().hex}")
+        move(spark, ready, path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, on whatever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def write_days(
@@ -109,7 +148,11 @@ def read_layer(
     names, as for any partitioned read.
     """
     last = end or start
-    days = [start + dt.timedelta(days=i) for i in range((last - start).days + 1)]
+    return read_days(spark, root, [start + dt.timedelta(days=i) for i in range((last - start).days + 1)], schema)
+
+
+def read_days(spark: SparkSession, root: str, days: list[dt.date], schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Rows of some days of a stored layer; other days are neither listed nor read."""
     paths = [day_path(root, d) for d in days if path_exists(spark, day_path(root, d))]
     if not paths:
         return spark.createDataFrame([], schema)

@@ -16,6 +16,7 @@ from txnrisk.schema import MESSAGE_SCHEMA, STAGED_COLUMNS
 from txnrisk.session import workspace
 from txnrisk.streaming.ingest import stage_stream
 from txnrisk.streaming.monitor import epoch_writer, read_windows, window_counts
+from txnrisk.streaming.risk import entity_sums, read_entity_risk
 
 
 def message_stream(spark: SparkSession, folder: str, name: str = "txn_messages", files_per_batch: int | None = None) -> DataFrame:
@@ -110,3 +111,25 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str, s: JobSettings
     root = workspace(spark, "stream-monitor")
     run_monitor(spark, message_stream(spark, tables_dir), root, s)
     return read_windows(spark, f"{root}/windows")
+
+
+def run_entity_risk(spark: SparkSession, messages: DataFrame, root: str, s: JobSettings = DEFAULTS) -> None:
+    """Run the risk stream to the end of its available input. Each batch's
+    sums go to ``<root>/sums``; read the figures with ``read_entity_risk``."""
+    staged, _ = stage_stream(messages, s.context(), s.watermark_delay)
+    store = epoch_writer(f"{root}/sums")
+    q = (
+        staged.writeStream.foreachBatch(lambda batch, epoch_id: store(entity_sums(batch), epoch_id))
+        .option("checkpointLocation", f"{root}/checkpoints/sums")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def stream_entity_risk(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Each entity's risk figures per day of publishing, from the whole topic as a stream."""
+    root = workspace(spark, "stream-risk")
+    run_entity_risk(spark, message_stream(spark, tables_dir), root, s)
+    return read_entity_risk(spark, f"{root}/sums")
