@@ -139,14 +139,47 @@ def test_near_duplicates_around_a_large_group(spark, monkeypatch, block):
     assert got == want and 20 < sum(kept for *_, kept in want.values()) < 300
 
 
+def without_repeated_runs(texts, words=5):
+    """Texts without the lines of every maximal run that also stands earlier, found by comparing all pairs of lines."""
+    lines = [[(i, x.strip(" ")) for i, x in enumerate((t or "").split("\n")) if x.strip(" ")] for t in texts]
+    out = []
+    for d, text in enumerate(texts):
+        gone = set()
+        for p in range(len(lines[d])):
+            for e in range(d + 1):
+                for q in range(len(lines[e]) if e < d else p):
+                    n = 0
+                    while p + n < len(lines[d]) and q + n < len(lines[e]) and lines[d][p + n][1] == lines[e][q + n][1]:
+                        n += 1
+                    if sum(len(x.split()) for _, x in lines[d][p : p + n]) >= words:
+                        gone |= {i for i, _ in lines[d][p : p + n]}
+        left = [x for i, x in enumerate((text or "").split("\n")) if i not in gone]
+        out.append(None if text is None else "" if gone and len(gone) == len(lines[d]) else "\n".join(left))
+    return out
+
+
 def test_repeated_lines(spark, empty):
-    texts = ["a b c d e\nonly here first", "x\na b c d e\nx", None, "p q\nr s t\nu", "v\np q\nr s t", "\n\n"]
+    """Runs of any number of short lines, across blank lines, overlapping, and within one document."""
+    rng = random.Random(12)
+    lines = ["a", "b", "c d", "e f g", " h i j k l ", "", " ", "m", "n", "o p"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(60)]
+    texts += ["p q\nr s\nt u", "v\np q\nr s\nt u", "p q\n\nr s\n\nt u\nw", None, "", "\n\n", "\n".join(f"{i} x" for i in range(40)), "\n".join(f"{i} x" for i in range(40))]
     found = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("line", F.lit(1))
     out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(found).collect()}
-    assert out == {0: texts[0], 1: "x\nx", 2: None, 3: texts[3], 4: "v", 5: "\n\n"}
+    assert [out[i] for i in range(len(texts))] == without_repeated_runs(texts)
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_rows_and_mostly_repeated_documents(spark):
+    long = "\n".join(f"line {i} of a long text" for i in range(40))
+    rows = [(1, long), (1, long), (2, long + "\none more line"), (3, "line 3 of a long text\n" + " ".join(map(str, range(30)))), (None, long)]
+    found = spark.createDataFrame(rows, "doc_id long, text string")
+    out = sorted((r.doc_id or 9, r.text) for r in line_dedup.remove_repeated_lines(found).collect())
+    assert out == [(1, long), (1, long), (2, "one more line"), (3, " ".join(map(str, range(30)))), (9, "")]
+    out = sorted((r.doc_id or 9, r.text) for r in line_dedup.remove_repeated_lines(found, least_left=0.2).collect())
+    assert out == [(1, long), (1, long), (2, long + "\none more line"), (3, " ".join(map(str, range(30)))), (9, long)]
+
+
 def test_word_scores(docs, empty):
     out = language_model.score(docs, F.col("doc_id") % 7 == 2).collect()
     assert len(out) == docs.count()

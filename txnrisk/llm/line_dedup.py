@@ -1,23 +1,28 @@
 """Delete runs of lines that stand earlier in the corpus.
 
-Lines are numbered by content and every document becomes a sequence of line
-numbers. A distributed suffix array orders the suffixes of these sequences by
-prefix doubling: a suffix's rank by its first 2k lines follows from its rank by
-the first k lines and that of the suffix k lines on. Suffixes of equal rank share
-a prefix of that many lines and form an interval of the array; the first of
-them in the corpus keeps its lines, and the others' copies are deleted.
-
-Only lines that occur more than once can be part of a repeated run, so all other
-lines leave the array at the start. Doubling stops at runs of ``most`` lines:
-longer ones are covered by overlapping runs of that length.
-
-A repeated run is deleted if it has at least ``words`` words. The order of the
-corpus is that of ``doc_id``, then of the text, then of the lines.
-
-Defined results: null texts stay null. Documents that lose all their lines stay
-with an empty text. Lines are compared without surrounding spaces; blank lines
-never count as repeated. Rows with null ids come last. Rows equal in id and text
-are one document and are treated alike.
+Every document becomes a sequence of its lines. A distributed suffix array
+orders the suffixes of these sequences by prefix doubling: a suffix's rank by
+its first lines follows from its rank by half of them and the rank, by the other
+half, of the suffix that begins there. Suffixes of equal rank share that prefix
+and form an interval of the array; the first of them in the corpus keeps its
+lines, and the others' copies are deleted. A suffix that no other shares its
+prefix with leaves the array.
+
+A run is deleted if it has at least ``words`` words. Each line of such a run lies
+in a part of it that has as many words and no more lines than that, since every
+line has a word. So intervals of prefixes of up to ``words`` lines show the whole
+of every maximal run, however long it is.
+
+Deleting most of a document's lines would leave a fragment of a near copy. With
+``least_left``, documents that would keep a smaller share of their words stay
+whole, so that a later comparison of whole documents can drop or keep them.
+
+The order of the corpus is that of ``doc_id``, then of the text, then of the lines.
+
+Defined results: null texts stay null. Documents that lose all their lines have
+an empty text. Lines are compared without surrounding spaces; blank lines are
+skipped, neither compared nor deleted. Rows with null ids come last. Rows equal
+in id and text are one document and are treated alike.
 """
 
 from __future__ import annotations
@@ -25,29 +30,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def repeated_lines(lines: DataFrame, words: int, most: int) -> DataFrame:
+def ranked(suffixes: DataFrame, *prefix: str) -> DataFrame:
+    """Suffixes that share their ``prefix`` with others: the interval's ``rank`` in the array, and its ``first`` suffix."""
+    # Partial aggregation finds the first of a frequent line's suffixes without gathering them.
+    intervals = suffixes.groupBy(*prefix).agg(F.min(F.struct("row", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    intervals = intervals.orderBy(*prefix).select(*prefix, "first", F.monotonically_increasing_id().alias("rank")).checkpoint()
+    return suffixes.join(intervals, list(prefix)).select("row", "line", "size", "first", "rank").checkpoint()
+
+
+def repeated_lines(lines: DataFrame, words: int) -> DataFrame:
     """``row`` and ``line`` of every line that a later copy of a repeated run covers.
 
-    ``lines`` has a document's key ``row`` (in corpus order), the place ``line``,
-    the content hash ``name`` and the number of words ``size``.
+    ``lines`` has a document's key ``row`` (in corpus order), the place ``line``
+    among its lines, the content hash ``name`` and the number of words ``size``.
     """
-    often = lines.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    array = lines.join(often, "name").select("row", "line", F.col("name").alias("rank"), "size").checkpoint()
-    gone, length = None, 1
-    while True:
-        first = F.struct("row", "line")
-        # Equal ranks are one interval; its first suffix, found by partial aggregation, keeps the lines.
-        groups = array.groupBy("rank").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1").select("rank", "first")
-        array = array.join(groups, "rank").checkpoint()
-        later = array.where((first != F.col("first")) & (F.col("size") >= words)).select("row", "line", F.lit(length).alias("length"))
-        gone = later if gone is None else gone.union(later)
-        if length >= most or array.isEmpty():
-            break
-        after = array.select("row", (F.col("line") - length).alias("line"), F.col("rank").alias("next"), F.col("size").alias("more"))
-        array = array.select("row", "line", "rank", "size").join(after, ["row", "line"])
-        array = array.select("row", "line", F.xxhash64("rank", "next").alias("rank"), (F.col("size") + F.col("more")).alias("size"))
-        length *= 2
-    return gone.select("row", F.explode(F.sequence("line", F.col("line") + F.col("length") - 1)).alias("line")).distinct()
+    by_length = {1: ranked(lines.distinct(), "name")}
+    for length in range(2, words + 1):
+        half = 1 << ((length - 1).bit_length() - 1)
+        rest = by_length[length - half].select("row", (F.col("line") - half).alias("line"), F.col("rank").alias("next"), F.col("size").alias("more"))
+        longer = by_length[half].join(rest, ["row", "line"]).select("row", "line", (F.col("size") + F.col("more")).alias("size"), F.col("rank").alias("start"), "next")
+        by_length[length] = ranked(longer, "start", "next")
+    gone = None
+    for length, suffixes in by_length.items():
+        later = suffixes.where((F.struct("row", "line") != F.col("first")) & (F.col("size") >= words))
+        covered = later.select("row", F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line"))
+        gone = covered if gone is None else gone.union(covered)
+    return gone.distinct()
 
 
 def place_of(doc_id: str) -> Column:
@@ -55,15 +63,24 @@ def place_of(doc_id: str) -> Column:
     return F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.xxhash64("text").alias("text"))
 
 
-def remove_repeated_lines(docs: DataFrame, words: int = 5, most: int = 64) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, words: int = 5, least_left: float = 0.0) -> DataFrame:
     """Every document, with all its columns, without lines that repeat earlier ones."""
     place = place_of("doc_id")
-    cut = F.posexplode(F.split("text", "\n"))
-    lines = docs.select(place.alias("row"), cut.alias("line", "content")).withColumn("content", F.trim("content")).where("content <> ''")
+    cut = F.split("text", "\n")
+    filled = F.filter(F.transform(cut, lambda x: F.trim(x)), lambda x: x != "")
+    lines = docs.select(place.alias("row"), F.posexplode(filled).alias("line", "content"))
     lines = lines.select("row", "line", F.xxhash64("content").alias("name"), F.size(F.split("content", r"\s+")).alias("size"))
-    gone = repeated_lines(lines, words, most).groupBy("row").agg(F.collect_set("line").alias("gone_lines"))
+    gone = repeated_lines(lines, words).groupBy("row").agg(F.collect_list("line").alias("gone_lines"))
     gone = gone.select(F.col("row").alias("gone_row"), "gone_lines")
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("i"), x.alias("x")))
-    kept = F.array_join(F.transform(F.filter(numbered, lambda s: ~F.array_contains("gone_lines", s.i)), lambda s: s.x), "\n")
+    # Lines are numbered without the blank ones; these are their places among all lines.
+    places = F.filter(F.sequence(F.lit(0), F.size(cut) - 1), lambda i: F.trim(F.get(cut, i)) != "")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), F.transform("gone_lines", lambda i: F.get(places, i)))
+    text = F.when(F.size("gone_lines") == F.size(filled), "").otherwise(F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))
+    stays = F.col("gone_lines").isNull() | (word_count(text) < least_left * word_count(F.col("text")))
     joined = docs.join(gone, place == F.col("gone_row"), "left")
-    return joined.select(*(F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns))
+    return joined.select(*(F.when(stays, F.col("text")).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns))
+
+
+def word_count(text: Column) -> Column:
+    """Words of a text, between white space."""
+    return F.size(F.array_remove(F.split(text, r"\s+"), ""))

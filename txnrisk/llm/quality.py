@@ -10,7 +10,7 @@ of their id; every document is scored whole.
 
 Defined results: null and empty texts have no feature and get the model's prior.
 Ratings without a grade, and those of unknown documents, are left out. With no
-rated document at all there is no model and ``train`` raises ``ValueError``.
+rated document at all there is no model and ``train`` raises ``NothingToLearn``.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ KINDS = np.array([0 if c >= 128 or chr(c).isalnum() else 1 if c in (32, *range(9
 FEATURES = 1 << 20
 
 
+class NothingToLearn(ValueError):
+    """There are no rated documents of more than one grade."""
+
+
 class GradeModel(NamedTuple):
     """Weight of each hashed feature, and the thresholds between the grades."""
 
@@ -125,7 +129,7 @@ def train(docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000) -> GradeM
         .select("text", "grade").mapInArrow(featured, "grade int, features binary").toPandas()
     )
     if rows.empty or rows.grade.max() == 0:
-        raise ValueError("there are no rated documents of more than one grade to learn from")
+        raise NothingToLearn("there are no rated documents of more than one grade to learn from")
     sets = [np.frombuffer(x, np.int32) for x in rows.features]
     return fit(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])), rows.grade.to_numpy())
 
