@@ -4,6 +4,12 @@ Each stage takes the documents that the one before it kept and the folder of
 tables, and returns documents; the last one adds how often to use each.
 ``run`` stores every stage's result as Parquet under the session's checkpoint
 folder, so a lost executor or a later failure does not repeat earlier stages.
+
+Defined results: documents with a null or empty text are graded like any other
+and stay if the model accepts them. Of rows equal in id and text, one stays. Rows
+with a null id, and different texts under one id, are each judged on their own.
+An empty table gives an empty result, and without any labels every document
+passes the first stage. Other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -17,21 +23,31 @@ from txnrisk.session import workspace
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that the graded ratings say are toxic or poor."""
-    model = quality.train(docs, ratings(table(spark, tables_dir, "labels")))
+    try:
+        model = quality.train(docs, ratings(table(spark, tables_dir, "labels")))
+    except quality.NothingToLearn:
+        return docs
     return quality.select_good(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Delete runs of lines that stand earlier in the corpus, and count the characters left."""
+    """Delete runs of lines that stand earlier in the corpus, and count the characters left.
+
+    A document that would lose over four fifths of its words is a copy as a whole; the next stage decides on it.
+    """
     length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", length)
+    return line_dedup.remove_repeated_lines(docs, least_left=0.2).withColumn("n_chars", length)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_dedup.near_duplicates(docs)
-    others = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document, by id, of each group of near-duplicates."""
+    place = line_dedup.place_of("doc_id")
+    groups = near_dedup.near_duplicates(docs.select(place.alias("doc_id"), "text"))
+    # Rows equal in id and text have the same place, and are kept or not together.
+    rows = groups.groupBy(F.col("doc_id").alias("_place")).agg(F.first("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").checkpoint()
+    single = docs.join(rows, place == F.col("_place"), "left_anti")
+    repeated = docs.join(rows.where("kept"), place == F.col("_place"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(repeated)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
