@@ -35,25 +35,28 @@ def ranked(suffixes: DataFrame, *prefix: str) -> DataFrame:
     # Partial aggregation finds the first of a frequent line's suffixes without gathering them.
     intervals = suffixes.groupBy(*prefix).agg(F.min(F.struct("row", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     intervals = intervals.orderBy(*prefix).select(*prefix, "first", F.monotonically_increasing_id().alias("rank")).checkpoint()
-    return suffixes.join(intervals, list(prefix)).select("row", "line", "size", "first", "rank").checkpoint()
+    return suffixes.join(intervals, list(prefix)).select("row", "line", "size", "places", "first", "rank").checkpoint()
 
 
 def repeated_lines(lines: DataFrame, words: int) -> DataFrame:
-    """``row`` and ``line`` of every line that a later copy of a repeated run covers.
+    """``row`` and ``place`` of every line that a later copy of a repeated run covers.
 
-    ``lines`` has a document's key ``row`` (in corpus order), the place ``line``
-    among its lines, the content hash ``name`` and the number of words ``size``.
+    ``lines`` has a document's key ``row`` (in corpus order), the line's number
+    ``line`` without blank lines and its ``places`` (one) with them, the content
+    hash ``name`` and the number of words ``size``.
     """
-    by_length = {1: ranked(lines.distinct(), "name")}
+    often = lines.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    by_length = {1: ranked(lines.join(often, "name").distinct().checkpoint(), "name")}
     for length in range(2, words + 1):
         half = 1 << ((length - 1).bit_length() - 1)
-        rest = by_length[length - half].select("row", (F.col("line") - half).alias("line"), F.col("rank").alias("next"), F.col("size").alias("more"))
-        longer = by_length[half].join(rest, ["row", "line"]).select("row", "line", (F.col("size") + F.col("more")).alias("size"), F.col("rank").alias("start"), "next")
+        rest = by_length[length - half].select("row", (F.col("line") - half).alias("line"), F.col("rank").alias("next"), F.col("size").alias("more"), F.col("places").alias("after"))
+        whole = [(F.col("size") + F.col("more")).alias("size"), F.concat("places", "after").alias("places")]
+        longer = by_length[half].join(rest, ["row", "line"]).select("row", "line", *whole, F.col("rank").alias("start"), "next")
         by_length[length] = ranked(longer, "start", "next")
     gone = None
-    for length, suffixes in by_length.items():
+    for suffixes in by_length.values():
         later = suffixes.where((F.struct("row", "line") != F.col("first")) & (F.col("size") >= words))
-        covered = later.select("row", F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line"))
+        covered = later.select("row", F.explode("places").alias("place"))
         gone = covered if gone is None else gone.union(covered)
     return gone.distinct()
 
@@ -66,17 +69,20 @@ def place_of(doc_id: str) -> Column:
 def remove_repeated_lines(docs: DataFrame, words: int = 5, least_left: float = 0.0) -> DataFrame:
     """Every document, with all its columns, without lines that repeat earlier ones."""
     place = place_of("doc_id")
-    cut = F.split("text", "\n")
-    filled = F.filter(F.transform(cut, lambda x: F.trim(x)), lambda x: x != "")
-    lines = docs.select(place.alias("row"), F.posexplode(filled).alias("line", "content"))
-    lines = lines.select("row", "line", F.xxhash64("content").alias("name"), F.size(F.split("content", r"\s+")).alias("size"))
-    gone = repeated_lines(lines, words).groupBy("row").agg(F.collect_list("line").alias("gone_lines"))
+    numbered = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(F.trim(x).alias("content"), i.alias("place"))), lambda s: s.content != "")
+    lines = docs.select(place.alias("row"), F.posexplode(numbered).alias("line", "of")).select("row", "line", "of.*")
+    lines = lines.select("row", "line", F.array("place").alias("places"), F.xxhash64("content").alias("name"), F.size(F.split("content", r"\s+")).alias("size"))
+    gone = repeated_lines(lines, words).groupBy("row").agg(F.collect_list("place").alias("gone_lines"))
     gone = gone.select(F.col("row").alias("gone_row"), "gone_lines")
-    # Lines are numbered without the blank ones; these are their places among all lines.
-    places = F.filter(F.sequence(F.lit(0), F.size(cut) - 1), lambda i: F.trim(F.get(cut, i)) != "")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), F.transform("gone_lines", lambda i: F.get(places, i)))
-    text = F.when(F.size("gone_lines") == F.size(filled), "").otherwise(F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n"))
-    stays = F.col("gone_lines").isNull() | (word_count(text) < least_left * word_count(F.col("text")))
+
+    def without_gone(cut: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(cut) - 1), F.col("gone_lines"))
+        return F.array_join(F.transform(kept, lambda i: F.get(cut, i)), "\n")
+
+    # The outer transform holds the lines, so that the text is cut once and not for each of them.
+    text = F.get(F.transform(F.array(F.split("text", "\n")), without_gone), 0)
+    text = F.when(F.trim(F.replace(text, F.lit("\n"))) == "", "").otherwise(text)
+    stays = F.col("gone_lines").isNull() | ((word_count(text) < least_left * word_count(F.col("text"))) if least_left else F.lit(False))
     joined = docs.join(gone, place == F.col("gone_row"), "left")
     return joined.select(*(F.when(stays, F.col("text")).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns))
 
