@@ -88,7 +88,7 @@ def audited_slowly(rows, labels):
         fails = {
             "A": len(words) < 200, "B": 100 * len(set(words)) < 50 * len(words), "C": 100 * len(re.findall("[A-Z]", text)) > 3 * len(text),
             "D": bool(re.search(r"[#$%&*|]", text)), "E": min(ids[text]) < i,
-        }
+        }
         good, toxic = judged.get(i, (False, False))
         for order in permutations("ABCDE"):
             gone = False
@@ -134,7 +134,7 @@ def forms_slowly(text):
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    }
+    }
 
     def right(kind, value):
         digits = [int(c) for c in value if c in "0123456789"]

@@ -140,7 +140,7 @@ def align_texts(texts: list[str | None], both: Tokenizers, lengths: tuple[np.nda
     return [
         pa.array(n_a), pa.array(n_b), pa.array(np.bincount(doc[closes], minlength=len(texts))), pa.array(np.bincount(doc_a, shared, len(texts)).astype(np.int64)),
         pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pa.array((id_a << 32) + id_b)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
-    ]
+    ]
 
 
 def align(docs: DataFrame, byte_level: str | Path, pieces: str | Path) -> DataFrame:
