@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["txn_source", "txn_reload", "txn_messages", "landing_files", "entity_master", "run_events", "dq_rules"]
+TABLES = ["txn_source", "txn_reload", "txn_messages", "landing_files", "entity_master", "run_events", "fraud_cases", "dq_rules"]
 
 
 def norm(v):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.context import DEFAULT_POLICY, Policy
@@ -18,32 +20,24 @@ def latest_transactions(staged: DataFrame) -> DataFrame:
     return staged.groupBy("transaction_id").agg(latest.alias("_t")).select("transaction_id", "_t.*")
 
 
-def rolling_totals(events: DataFrame, key: str, at: str, amount: str, days: int) -> DataFrame:
-    """``key``, ``at`` and ``total`` of every event: the sum of ``amount`` over
-    the key's events later than ``days`` days before it and not after it,
-    those of the same instant included.
+def running_totals(points: DataFrame, changes: DataFrame, key: str, at: str, totals: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """Every point with the totals of its key's changes up to its time ``at``, that instant included.
+
+    ``totals`` names columns of ``changes`` and how to add each up (such as ``F.sum`` or ``F.max``).
 
     A window over each key would put a busy key into one task. Here the time is
-    cut into slices: a slice starts from the sum of the slices before it that
-    the window reaches, adds its own events, and takes away those of ``days``
-    days earlier when they drop out. So each event is sent to two slices, and no task
-    gets more of a key than two slices of it.
+    cut into slices: each starts from the total of all slices before it, and
+    only its own rows are put in order. So no task gets more of a key than a slice.
     """
     width = SLICE_HOURS * 3600
-    reach = days * 86400 // width
-
-    def moved(sign: int, shift: int):
-        time = F.timestamp_add("DAY", F.lit(shift), F.col(at))
-        number = F.floor(F.unix_seconds(time) / width)
-        return events.select(key, number.alias("slice"), time.alias("at"), (F.col(amount) * sign).cast("decimal(28,2)").alias("amount"), F.lit(sign > 0).alias("event"))
-
-    own = moved(1, 0)
-    before = Window.partitionBy(key).orderBy("slice").rangeBetween(-reach, -1)
-    starts = own.groupBy(key, "slice").agg(F.sum("amount").alias("amount")).withColumn("amount", F.coalesce(F.sum("amount").over(before), F.lit(0)).cast("decimal(28,2)"))
-    starts = starts.select(key, "slice", F.timestamp_seconds(F.col("slice") * width).alias("at"), "amount", F.lit(False).alias("event"))
-    so_far = Window.partitionBy(key, "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = own.unionByName(moved(-1, days)).unionByName(starts).withColumn("total", F.sum("amount").over(so_far).cast("decimal(28,2)"))
-    return summed.where("event").select(key, F.col("at").alias(at), "total")
+    rows = points.withColumn("_point", F.lit(True)).unionByName(changes.withColumn("_point", F.lit(False)), allowMissingColumns=True)
+    rows = rows.withColumn("_slice", F.floor(F.unix_seconds(at) / width))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(key, "_slice").agg(*[add(c).alias(c) for c, add in totals.items()]).withColumns({c: add(c).over(before) for c, add in totals.items()})
+    starts = starts.withColumns({at: F.timestamp_seconds(F.col("_slice") * width), "_point": F.lit(False)})
+    so_far = Window.partitionBy(key, "_slice").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.unionByName(starts, allowMissingColumns=True).withColumns({c: add(c).over(so_far) for c, add in totals.items()})
+    return summed.where("_point").drop("_point", "_slice")
 
 
 def structuring_alerts(staged: DataFrame, policy: Policy = DEFAULT_POLICY, days: int = 7) -> DataFrame:
@@ -56,7 +50,11 @@ def structuring_alerts(staged: DataFrame, policy: Policy = DEFAULT_POLICY, days:
     """
     limit = F.lit(policy.high_value_usd)
     small = latest_transactions(staged).where(F.col("transaction_date").isNotNull() & (F.col("amount_usd") > 0) & (F.col("amount_usd") <= limit))
-    hits = rolling_totals(small, "entity_id", "transaction_date", "amount_usd", days).where(F.col("total") > limit)
+    moved = small.select("entity_id", "transaction_date", F.col("amount_usd").alias("total"))
+    # Each amount counts from its own time on and no longer when the week is over.
+    over = moved.select("entity_id", F.timestamp_add("DAY", F.lit(days), "transaction_date").alias("transaction_date"), (-F.col("total")).alias("total"))
+    hits = running_totals(moved.drop("total"), moved.union(over), "entity_id", "transaction_date", {"total": F.sum})
+    hits = hits.withColumn("total", F.col("total").cast("decimal(28,2)")).where(F.col("total") > limit)
     return hits.groupBy("entity_id", F.to_date("transaction_date").alias("alert_day")).agg(
         F.count("*").alias("hits"), F.min("transaction_date").alias("first_hit_at"), F.max("total").alias("peak_amount_usd")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.context import UTC
-from txnrisk.operators import diff, enrich, entities, governance, history, layout, marts, quality, reports, runs, scoring, surveillance
+from txnrisk.operators import diff, enrich, entities, fraud, governance, history, layout, marts, quality, reports, runs, scoring, surveillance
 from txnrisk.operators.staging import clean, quality_flags as flags_of, stage, stage_by_day, valid_rows
 from txnrisk.plans import daily, sync
 from txnrisk.plans.ingest import ingest, ingest_decoded, ingest_sources, reload_day as reload_into
@@ -525,6 +525,16 @@ def structuring_alerts(spark: SparkSession, tables_dir: str, s: JobSettings = DE
     return surveillance.structuring_alerts(staged_rows(spark, tables_dir, s))
 
 
+def fraud_training_table(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """Each transaction with what was known about its entity at that moment, and whether it proved to be fraud."""
+    return fraud.training_table(staged_rows(spark, tables_dir, s), read_table(spark, tables_dir, "fraud_cases"))
+
+
+def review_threshold_curve(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
+    """How much fraud the manual-review rule would catch, miss and flag in vain at every score threshold."""
+    return fraud.review_threshold_curve(staged_rows(spark, tables_dir, s), read_table(spark, tables_dir, "fraud_cases"))
+
+
 def entity_as_of_join(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULTS) -> DataFrame:
     """Every staged row with the country and segment its entity had in the lookup at that time."""
     events = staged_rows(spark, tables_dir, s).select("transaction_id", "entity_id", "transaction_date", "amount_usd")

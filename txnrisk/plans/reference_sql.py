@@ -938,6 +938,52 @@ SELECT entity_id, CAST(transaction_date AS DATE) AS alert_day, count(*) AS hits,
        CAST(max(total) AS DECIMAL(28,2)) AS peak_amount_usd
 FROM totals WHERE total > 100000 GROUP BY 1, 2"""
 
+_DECISIONS = """decisions AS (
+  SELECT transaction_id, timezone('UTC', decided_at) AS decided_at, case_id,
+         coalesce(upper(trim(outcome, ' ')) IN ('CONFIRMED_FRAUD', 'CHARGEBACK'), false) AS is_fraud
+  FROM fraud_cases
+),
+frauds AS (
+  SELECT transaction_id FROM decisions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY decided_at DESC, case_id DESC) = 1 AND is_fraud
+)"""
+
+FRAUD_TRAINING_TABLE_SQL = f"""WITH {_prelude()}, {_LATEST_TRANSACTIONS}, {_DECISIONS},
+t AS (SELECT transaction_id, entity_id, transaction_date, amount_usd FROM latest WHERE transaction_date IS NOT NULL),
+states AS (
+  SELECT t.entity_id, t.transaction_date, d.is_fraud, d.decided_at,
+         lead(d.decided_at) OVER (PARTITION BY transaction_id ORDER BY d.decided_at, d.case_id) AS until
+  FROM decisions d JOIN t USING (transaction_id)
+),
+known AS (
+  SELECT t.transaction_id, count(*) AS n FROM t JOIN states s
+    ON s.entity_id = t.entity_id AND s.is_fraud AND s.transaction_date < t.transaction_date AND s.decided_at < t.transaction_date
+   AND (s.until IS NULL OR s.until >= t.transaction_date)
+  GROUP BY 1
+)
+SELECT transaction_id, entity_id, transaction_date, amount_usd,
+       count(*) OVER month AS transactions_30d, CAST(coalesce(sum(amount_usd) OVER month, 0) AS DECIMAL(28,2)) AS amount_usd_30d,
+       (epoch_us(transaction_date) - epoch_us(max(transaction_date) OVER earlier)) / 1000000 AS seconds_since_previous,
+       coalesce(known.n, 0) AS known_frauds, transaction_id IN (SELECT transaction_id FROM frauds) AS is_fraud
+FROM t LEFT JOIN known USING (transaction_id)
+WINDOW month AS (PARTITION BY entity_id ORDER BY transaction_date RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       earlier AS (PARTITION BY entity_id ORDER BY transaction_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+
+REVIEW_THRESHOLD_CURVE_SQL = f"""WITH {_prelude()}, {_DECISIONS},
+t AS (
+  SELECT transaction_id, max(risk_score) AS score, max(amount_usd) AS usd, bool_or(coalesce(list_contains(compliance_flags, 'SUSPICIOUS'), false)) AS suspicious,
+         transaction_id IN (SELECT transaction_id FROM frauds) AS fraud
+  FROM staged GROUP BY transaction_id
+),
+c AS (
+  SELECT CAST(k AS INTEGER) AS threshold, count(*) FILTER (f) AS flagged, count(*) FILTER (f AND fraud) AS fraud_flagged,
+         count(*) FILTER (NOT f AND fraud) AS fraud_missed, CAST(coalesce(sum(usd) FILTER (NOT f AND fraud), 0) AS DECIMAL(28,2)) AS fraud_usd_missed
+  FROM (SELECT k, fraud, usd, suspicious OR coalesce(score >= k, false) AS f FROM range(101) r(k), t) GROUP BY k
+)
+SELECT *, CASE WHEN flagged > 0 THEN {_pct("fraud_flagged", "flagged")} END AS precision_percentage,
+       CASE WHEN fraud_flagged + fraud_missed > 0 THEN {_pct("fraud_flagged", "(fraud_flagged + fraud_missed)")} END AS recall_percentage
+FROM c"""
+
 ENTITY_AS_OF_JOIN_SQL = f"""WITH {_prelude()}, versions AS ({ENTITY_MASTER_HISTORY_SQL})
 SELECT s.transaction_id, s.entity_id, s.transaction_date, s.amount_usd, v.country_code, v.segment, v.valid_from
 FROM staged s LEFT JOIN versions v ON v.entity_id = s.entity_id AND v.valid_from <= s.transaction_date
@@ -1035,6 +1081,8 @@ def reference_queries() -> dict[str, str]:
         "correction_run": CORRECTION_RUN_SQL,
         "ingest_by_source": INGEST_BY_SOURCE_SQL,
         "structuring_alerts": STRUCTURING_ALERTS_SQL,
+        "fraud_training_table": FRAUD_TRAINING_TABLE_SQL,
+        "review_threshold_curve": REVIEW_THRESHOLD_CURVE_SQL,
         "entity_as_of_join": ENTITY_AS_OF_JOIN_SQL,
         "incremental_sync": INCREMENTAL_SYNC_SQL,
     }
