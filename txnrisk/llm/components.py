@@ -25,5 +25,8 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("root"))
         smaller = larger.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         edges = smaller.union(least).distinct().checkpoint()
+        # Spark deletes a finished round's shuffle files once the driver has collected what refers to them.
+        del both, least, larger, smaller
+        links.sparkSession._jvm.System.gc()
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.toDF("node", "component").union(roots)
