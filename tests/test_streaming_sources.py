@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.compare import spark_rows
 from txnrisk.operators.diff import table_diff
 from txnrisk.plans.settings import DEFAULTS
 from txnrisk.schema import SOURCE_SCHEMA
@@ -17,6 +18,7 @@ from txnrisk.session import workspace
 from txnrisk.sources import files, jdbc, topic
 from txnrisk.streaming import jobs as stream_jobs
 from txnrisk.streaming.monitor import read_windows
+from txnrisk.streaming.risk import read_entity_risk
 
 _KEEP = ["transaction_id", "entity_id", "transaction_date", "amount", "amount_usd", "risk_score", "status", "processing_date"]
 
@@ -73,6 +75,25 @@ def test_stream_restart_matches_single_run_and_batch_rule(spark, small):
     assert quarantined == decoded.where(F.col("corrupt_record").isNotNull()).count()
 
 
+def test_streamed_risk_equals_the_staged_rows_with_restarts(spark, small):
+    base = _local(workspace(spark, "test-risk"))
+    paths = _split_messages(small, f"{base}/all", 3)
+    os.makedirs(f"{base}/growing")
+    for i, p in enumerate(paths):
+        os.link(p, f"{base}/growing/txn_messages-{i}.parquet")
+        stream_jobs.run_entity_risk(spark, stream_jobs.message_stream(spark, f"{base}/growing"), f"{base}/risk")
+    got = read_entity_risk(spark, f"{base}/risk/sums")
+    staged = stream_jobs.stream_ingest(spark, small)
+    high, n = F.count_if(F.col("risk_level") == "HIGH"), F.count("*")
+    share = F.round(F.lit(100).cast("decimal(20,0)") * high / n, 2).cast("double")
+    want = staged.groupBy("processing_date", "entity_id", "entity_type").agg(
+        n.alias("total_transactions"), F.sum("amount_usd").cast("decimal(28,2)").alias("total_amount_usd"), F.avg("risk_score").alias("avg_risk_score"),
+        high.alias("high_risk_count"), share.alias("high_risk_percentage"), F.count_if("requires_review").alias("requires_review_count"),
+        F.count_if(F.array_contains("compliance_flags", "SUSPICIOUS")).alias("suspicious_count"), (share >= 50).alias("is_critical_risk"),
+    )
+    assert got.columns == want.columns and spark_rows(got) == spark_rows(want)
+
+
 def test_monitor_counts_every_message(spark, small):
     out = stream_jobs.stream_quality_monitor(spark, small)
     total = spark.read.parquet(os.path.join(small, "txn_messages.parquet")).count()

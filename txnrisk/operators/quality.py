@@ -133,9 +133,8 @@ def evaluate_layers(layers: dict[str, DataFrame], rules: list[Rule]) -> DataFram
 
 def failures(df: DataFrame, rules: list[Rule], id_columns: tuple[str, ...] = ("id", "entity_id", "transaction_date")) -> DataFrame:
     """One row per (input row, broken rule): the rule, the row's ids and the
-    checked value as text. A row breaking two rules appears twice."""
-    if not rules:
-        raise ValueError("no rules to check")
+    checked value as text. A row breaking two rules appears twice; without
+    rules there is none."""
     hits = F.array_compact(
         F.array(
             *[
@@ -150,7 +149,7 @@ def failures(df: DataFrame, rules: list[Rule], id_columns: tuple[str, ...] = ("i
                 )
                 for r in rules
             ]
-        )
+        ).cast("array<struct<rule_id:string, severity:string, column_name:string, failed_value:string>>")
     )
     exploded = df.select(*id_columns, F.explode(hits).alias("hit"))
     return exploded.select("hit.rule_id", "hit.severity", *id_columns, "hit.column_name", "hit.failed_value")
