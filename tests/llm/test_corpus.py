@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.llm import chat, decontamination, fingerprints, fm_dedup, language_model, line_dedup, mixing, near_dedup, quality, queries, suffix_dedup
+from txnrisk.llm.tokens import texts_of
 
 SPACES = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, node string, bucket int"
@@ -301,3 +305,21 @@ def test_views_of_a_dialogue(spark):
     ann = out[1, "ann"]
     assert [ann.text[s.start : s.stop] for s in ann.learned] == ["hi<|end|>", "bye<|end|>"]
     assert "<|user name=bob|>\nhello<|end|>" in ann.text and ann.n_turns == 4
+
+
+def test_tables_of_very_few_words(spark):
+    for text in ("one", "one two", "one two three"):
+        found = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        assert [r.text for r in fm_dedup.remove_repeated_words(found).collect()] == [text]
+
+
+def test_common_prefixes_of_long_and_short_texts():
+    random.seed(5)
+    texts = ["".join(random.choice("ab") for _ in range(n)).encode() for n in (700, 3, 1, 60, 257, 0, 256)]
+    column = texts_of(pa.array([*texts, texts[0][100:500]], pa.binary()))
+    whole = b"".join([*texts, texts[0][100:500]])
+    order = suffix_dedup.suffix_array(np.frombuffer(whole, np.uint8).astype(np.uint64), 8, 1)
+    assert order.tolist() == sorted(range(len(whole)), key=lambda i: whole[i:])
+    shared = suffix_dedup.common_prefixes(column.data, order, column.offsets, 50)
+    for one, other in zip(order[:-1], order[1:], strict=True):
+        assert shared[other] == min(50, len(os.path.commonprefix([whole[one:], whole[other:]])))

@@ -37,11 +37,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from txnrisk.llm.tokens import MIX, PAD, Texts, blocks, hash_ranges, mix, texts_of, words_of
+from txnrisk.llm.tokens import BLOCK_BYTES, MIX, PAD, Texts, blocks, hash_ranges, mix, texts_of, words_of
 
 LAST = np.iinfo(np.int64).max
 SHARD_BYTES = 8_000_000
 BUCKET_BYTES = 16_000_000
+#: Text cut into segments at once where every byte has its own gram: the work arrays then fit into a processor's cache.
+CACHED_BYTES = 128_000
 #: Names found in more than this share of the sampled documents are split up.
 COMMON = 0.002
 #: What is known of a segment: its document's id, bucket and row there, its symbols, and its bytes.
@@ -79,7 +81,7 @@ def symbols_of(texts: Texts, unit: Unit) -> Symbols:
     if unit.words:
         words = words_of(texts)
         grams = words.hashes.copy()
-        for i in range(1, unit.gram):
+        for i in range(1, min(unit.gram, len(grams))):
             grams[: len(grams) - i] = grams[: len(grams) - i] * MIX[0] + words.hashes[i:]
         return Symbols(mix(grams), words.starts, words.ends, words.offsets)
     n = len(texts.data) - PAD
@@ -108,13 +110,15 @@ def segments_of(symbols: Symbols, unit: Unit, common: np.ndarray) -> tuple[np.nd
         for i in (*range(0, unit.window - unit.gram, unit.gram), unit.window - unit.gram):
             own = mix(own + symbols.grams[at + i])
         names[at] = own
-    doc = np.repeat(np.arange(len(symbols.offsets) - 1), np.diff(symbols.offsets))[:n]
-    inside = np.arange(n) + unit.window <= symbols.offsets[1:][doc]
-    new = inside.copy()
-    new[1:] &= (names[1:] != names[:-1]) | (doc[1:] != doc[:-1])
+    begins, ends = symbols.offsets[:-1], symbols.offsets[1:]
+    new = np.append(False, names[1:] != names[:-1])
+    new[begins[ends - begins >= unit.window]] = True
     first = np.flatnonzero(new)
-    last = np.minimum(np.append(first[1:], n), symbols.offsets[1:][doc[first]] - unit.window + 1) - 1
-    return doc[first], first, last, names[first]
+    doc = np.searchsorted(symbols.offsets, first, side="right") - 1
+    inside = first + unit.window <= ends[doc]
+    first, doc = first[inside], doc[inside]
+    last = np.minimum(np.append(first[1:], n), ends[doc] - unit.window + 1) - 1
+    return doc, first, last, names[first]
 
 
 def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Texts:
@@ -152,7 +156,7 @@ def in_order(bucket: pa.Table) -> pa.Table:
 def segments(bucket: pa.Table, unit: Unit, common: np.ndarray) -> Iterator[tuple[Texts, dict[str, np.ndarray], np.ndarray, np.ndarray]]:
     """For each block of a bucket: its texts, its segments' fields, their first bytes, and their names."""
     row = 0
-    for block in blocks(bucket.to_batches(), "text"):
+    for block in blocks(bucket.to_batches(), "text", BLOCK_BYTES if unit.words else CACHED_BYTES):
         texts = texts_of(block["text"])
         symbols = symbols_of(texts, unit)
         doc, first, last, names = segments_of(symbols, unit, common)
@@ -171,7 +175,9 @@ def segments(bucket: pa.Table, unit: Unit, common: np.ndarray) -> Iterator[tuple
 def distinct_names(names: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct names sorted by shard, where each shard's begin, and which of them each input has."""
     shard = names % np.uint64(shards)
-    order = np.lexsort((names, shard))
+    order = np.argsort(names)
+    # Small numbers sort in one pass, and a stable sort keeps the names in order.
+    order = order[np.argsort(shard[order].astype(np.min_scalar_type(shards)), kind="stable")]
     new = np.append(True, np.diff(names[order]) != 0)[: len(order)]
     place = np.empty(len(order), np.int64)
     place[order] = np.cumsum(new) - 1

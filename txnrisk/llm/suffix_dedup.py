@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from txnrisk.llm.repeats import LAST, Unit, remove_repeats
 from txnrisk.llm.tokens import PAD, Texts
 
+#: Bytes of a text that are walked one after another when common prefixes are computed.
+WALK = 256
+
 
 def sorted_places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the keys in sorted order, and the sorted keys; keys have ``bits`` bits.
@@ -36,8 +39,9 @@ def suffix_array(keys: np.ndarray, bits: int, length: int) -> np.ndarray:
     """Starts of all suffixes in sorted order; ``keys`` holds the first ``length`` symbols of each as one number."""
     n = len(keys)
     order, ordered = sorted_places(keys, bits)
-    slots = np.arange(n)
-    rank = np.zeros(n + 1, np.int64)
+    # Shards are far smaller than 2 GB, and small numbers stay in the processor's cache.
+    order, slots = order.astype(np.int32), np.arange(n, dtype=np.int32)
+    rank = np.zeros(n + 1, np.int32)
     while True:
         group = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         size = np.diff(np.append(group, len(slots)))
@@ -59,22 +63,31 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, offsets: np.ndarray, mo
     """For each suffix, how many bytes (``most`` at most) it shares with the one sorted before it.
 
     By Kasai's rule a suffix shares at most one byte less than the suffix one
-    byte earlier did. All texts are walked side by side, one byte a step.
+    byte earlier did. All texts are walked side by side, one byte a step; long
+    ones are cut into walks of their own, so that one text does not hold up the
+    rest. Bytes are compared eight at a time.
     """
     n = len(order)
-    before = np.full(n, -1)
+    eight = np.ndarray((n + PAD - 7,), "<u8", data, strides=(1,))
+    before = np.full(n, -1, order.dtype)
     before[order[1:]] = order[:-1]
     shared = np.zeros(n, np.int32)
-    at, ends = offsets[:-1][np.diff(offsets) > 0], offsets[1:][np.diff(offsets) > 0]
+    walks = -(-np.diff(offsets) // WALK)
+    step = np.arange(walks.sum()) - np.repeat(np.cumsum(walks) - walks, walks)
+    at = np.repeat(offsets[:-1], walks) + WALK * step
+    ends = np.minimum(at + WALK, np.repeat(offsets[1:], walks))
     length = np.zeros(len(at), np.int64)
     while len(at):
         other = before[at]
-        growing = np.flatnonzero((length < most) & (other >= 0))
+        room = np.where(other >= 0, np.minimum(n - np.maximum(at, other), most), 0)
+        growing = np.flatnonzero(length < room)
         while len(growing):
-            left, right = at[growing] + length[growing], other[growing] + length[growing]
-            growing = growing[(data[left] == data[right]) & (np.maximum(left, right) < n)]
-            length[growing] += 1
-            growing = growing[length[growing] < most]
+            differ = eight[at[growing] + length[growing]] ^ eight[other[growing] + length[growing]]
+            # The zero bits below the lowest difference are those of equal bytes.
+            same = np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)) >> 3
+            length[growing] += same
+            growing = growing[(same == 8) & (length[growing] < room[growing])]
+        length = np.minimum(length, room)
         shared[at] = length
         going = at + 1 < ends
         at, ends, length = at[going] + 1, ends[going], np.maximum(length[going] - 1, 0)
