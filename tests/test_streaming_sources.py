@@ -102,6 +102,26 @@ def test_monitor_counts_every_message(spark, small):
     assert out.groupBy("window_start").count().where("count > 1").count() == 0
 
 
+def test_only_whole_arrays_are_valid_files(spark):
+    """Made-up file contents; a corrupt file is kept as it came."""
+    valid = {'[{"id":"a"},{"id":"b"}]\n': ["a", "b"], "[]": [], "[{}]": [None], ' [ {"id":"c"} ] ': ["c"]}
+    corrupt = ['[{"id":"a"},{"id":', '[{"id":"a"}] more', '[{"id":"a"}],[{"id":"b"}]', '{"id":"a"}', "[{'id':'a'}]", '[{"score":NaN}]', "null", "", None]
+    contents = [*valid, *corrupt]
+    rows = spark.createDataFrame(list(enumerate(contents)), "file_path int, content string")
+    found = files.decode_files(rows).select("file_path", "id", "corrupt_record").collect()
+    for i, content in enumerate(contents):
+        own = [(r.id, r.corrupt_record) for r in found if r.file_path == i]
+        assert sorted(own, key=str) == ([(x, None) for x in valid[content]] if content in valid else [(None, content or "")])
+
+
+def test_json_file_larger_than_one_variant(spark):
+    record = F.repeat(F.lit('{"id":"TX1","metadata":{"note":"' + "x" * 1000 + '"}},'), 135_000)
+    large = spark.range(1).select(F.lit("large.json").alias("file_path"), F.concat(F.lit("["), record, F.lit('{"id":"last"}]')).alias("content"))
+    assert large.select(F.length("content")).first()[0] > 1 << 27
+    counts = files.decode_files(large).groupBy("id", "corrupt_record").count().collect()
+    assert sorted(map(tuple, counts)) == [("TX1", None, 135_000), ("last", None, 1)]
+
+
 def test_json_files_decode_odd_records(spark):
     root = _local(workspace(spark, "test-json"))
     folder = os.path.join(root, "landing", "2024-02-15")
