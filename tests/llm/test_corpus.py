@@ -272,6 +272,30 @@ def test_benchmark_items_inside_documents(spark, docs, rows, empty):
     assert decontamination.find_items(docs, items.limit(0)).count() == 0 and decontamination.decontaminate(empty, items).count() == 0
 
 
+def test_contained_items_match_brute_force(spark):
+    random.seed(11)
+
+    def text(most):
+        return " ".join(random.choice("abc") for _ in range(random.randint(0, most)))
+
+    texts, wanted = [*(text(60) for _ in range(60)), None, "", "a", "a b"], [*(text(12) for _ in range(40)), None, " ", "B", "c\tA", "c a"]
+
+    def runs(t, size):
+        words = (t or "").lower().split()
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+    want = set()
+    for j, item in enumerate(wanted):
+        size = min(5, len((item or "").split()))
+        own = runs(item, size) if size else set()
+        want |= {(i, j, len(own), n) for i, t in enumerate(texts) if own and 10 * (n := len(own & runs(t, size))) >= 8 * len(own)}
+    docs, items = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for name, x in (("doc_id", texts), ("item_id", wanted)))
+    found = decontamination.find_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.n_shingles, r.n_shared) for r in found} == want and len(found) == len(want)
+    left = {r.doc_id for r in decontamination.decontaminate(docs, items.where("length(text) > 8")).collect()}
+    assert left == set(range(len(texts))) - {i for i, j, *_ in want if len(wanted[j] or "") > 8}
+
+
 def test_grades_of_held_out_documents(spark):
     rng = random.Random(1)
     common = [f"w{i}" for i in range(200)]
