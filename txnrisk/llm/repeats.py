@@ -132,7 +132,7 @@ def packed(dealt: np.ndarray, fields: dict[str, np.ndarray]) -> Iterator[tuple[i
     """Rows grouped by where they are dealt to: the place, the rows, and each column of theirs as one binary value."""
     order = np.argsort(dealt, kind="stable")
     values, begin = np.unique(dealt[order], return_index=True)
-    fields = {k: v[order].astype(FIELDS[k]) for k, v in fields.items()}
+    fields = {k: v[order].astype(FIELDS[k], copy=False) for k, v in fields.items()}
     for value, a, b in zip(values, begin, np.append(begin[1:], len(order)), strict=True):
         yield int(value), order[a:b], {k: v[a:b].tobytes() for k, v in fields.items()}
 
@@ -169,7 +169,7 @@ def segments(bucket: pa.Table, unit: Unit, common: np.ndarray) -> Iterator[tuple
             "sizes": symbols.ends[last + unit.window - 1] - starts,
         }
         row += len(block)
-        yield texts, fields, starts, names
+        yield texts, {k: v.astype(FIELDS[k], copy=False) for k, v in fields.items()}, starts, names
 
 
 def distinct_names(names: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,13 +231,15 @@ def send_segments(bucket: pa.Table, shared: pa.Table, unit: Unit, shards: int, c
         known[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
     keep = np.split(known[place], np.cumsum([len(p[3]) for p in parts])[:-1])
     fields = {k: np.concatenate([p[1][k][x] for p, x in zip(parts, keep, strict=True)]) for k in parts[0][1]}
-    fields["buckets"] = np.full(len(fields["docs"]), number)
+    fields["buckets"] = np.full(len(fields["docs"]), number, np.int32)
     texts = np.concatenate([*(gather(p[0].data, p[2][x], p[1]["sizes"][x]).data[:-PAD] for p, x in zip(parts, keep, strict=True)), np.zeros(PAD, np.uint8)])
+    shard = (names[known[place]] % np.uint64(shards)).astype(np.int32)
+    # What is left travels; the whole bucket's work arrays would double the memory needed.
+    del parts, keep, names, found, place
     ends = np.cumsum(fields["sizes"])
     starts = ends - fields["sizes"]
     owner, entry, _ = first_owners(texts, starts, ends, fields["docs"])
     settled = fields["docs"] > owner[entry]
-    shard = (names[known[place]] % np.uint64(shards)).astype(int)
     out = [{"shard": s, **group} for s, _, group in packed(shard[settled], {k: v[settled] for k, v in fields.items()})]
     rest = np.flatnonzero(~settled)
     for s, own, group in packed(shard[rest], {k: v[rest] for k, v in fields.items()}):
