@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +209,21 @@ def test_held_out_gain_where_words_follow_from_the_one_before(spark):
     assert gain > 0.5 * math.log10(60 / 3)
 
 
+def test_splitting_a_bucket_takes_memory_for_its_distinct_windows_only():
+    rng = np.random.default_rng(3)
+    words = rng.integers(97, 123, (300, 6), np.uint8)
+    words[:, 5] = 32
+    texts = words[rng.integers(0, 300, (8_000, 100))].reshape(8_000, -1)
+    bucket = pa.table({"text": [t.tobytes().decode() for t in texts]})
+    tracemalloc.start()
+    try:
+        language_model.contents_of(bucket)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 18 * texts.size
+
+
 def tree_score(learned, text):
     """Log10 chance of a text, from counts of every context of up to seven bytes."""
 

@@ -41,19 +41,21 @@ SPACE, END, KINDS = 32, 255, 256
 LEAST, DIVERGENCE = 8, 10.0
 #: Bits of a window that hold its symbol and the two bytes before it.
 NEAR = np.uint64(0xFFFF0000000000FF)
+#: Text split into windows at once: its work arrays take about a hundred times as much.
+SPLIT_BYTES = 500_000
 SENT = "shard int, bucket int, names binary, counts binary, windows binary, seen binary"
 COUNTED = "bucket int, shard int, counts binary, chances binary, types long, tokens long"
 
 
 class Contents(NamedTuple):
-    """Distinct words (and the end) of some documents, which of them each token is, and how many tokens each document has; the same of windows."""
+    """Distinct words (and the end) of some documents, which of them each token is, and how many tokens each document has; the same of windows (sorted), block by block."""
 
     names: np.ndarray
     tokens: np.ndarray
     count: np.ndarray
     windows: np.ndarray
-    symbols: np.ndarray
-    sizes: np.ndarray
+    symbols: list[np.ndarray]
+    sizes: list[np.ndarray]
 
 
 def windows_of(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -78,24 +80,32 @@ def coded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def contents_of(bucket: pa.Table) -> Contents:
     """Split a bucket's documents, block by block."""
-    names, count, windows, sizes = [], [], [], []
-    for block in blocks(bucket.to_batches(), "text"):
+    names, count, windows, symbols, sizes = [], [], [], [], []
+    for block in blocks(bucket.to_batches(), "text", SPLIT_BYTES):
         texts = texts_of(block["text"])
         words = words_of(texts, lower=True)
         found, offsets = windows_of(texts, words)
         names.append(np.insert(words.hashes, words.offsets[1:], 0))
         count.append(np.diff(words.offsets) + 1)
+        # Only a block's distinct windows are kept; all of them take eight times the text.
+        found, place = np.unique(found, return_inverse=True)
         windows.append(found)
+        symbols.append(place.astype(np.int32))
         sizes.append(np.diff(offsets))
-    return Contents(*coded(names), np.concatenate(count), *coded(windows), np.concatenate(sizes))
+    # Sorting takes a fraction of a hash table's memory.
+    every = np.concatenate(windows)
+    every.sort()
+    every = every[np.append(True, every[1:] != every[:-1])]
+    for i, found in enumerate(windows):
+        symbols[i] = np.searchsorted(every, found).astype(np.int32)[symbols[i]]
+    return Contents(*coded(names), np.concatenate(count), every, symbols, sizes)
 
 
 def by_shard(windows: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of distinct windows by shard and value, and where each shard's begin."""
-    order = np.argsort(windows)
-    shard = mix(windows[order] >> np.uint64(40)) % np.uint64(shards)
-    dealt = np.argsort(shard, kind="stable")
-    return order[dealt], np.searchsorted(shard[dealt], np.arange(shards + 1, dtype=np.uint64))
+    """Order of sorted distinct windows by shard and value, and where each shard's begin."""
+    # Small numbers sort in one pass, and a stable sort keeps the windows in order.
+    shard = (mix(windows >> np.uint64(40)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    return np.argsort(shard, kind="stable"), np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -180,7 +190,11 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         names, begin, place = distinct_names(own.names, shards)
         counts = np.bincount(place[own.tokens], np.repeat(learned, own.count), len(names)).astype(np.int64)
         order, first = by_shard(own.windows, shards)
-        windows, seen = own.windows[order], np.bincount(own.symbols, np.repeat(learned, own.sizes), len(order)).astype(np.int64)[order]
+        windows, seen, row = own.windows[order], np.zeros(len(order), np.int64), 0
+        for symbols, sizes in zip(own.symbols, own.sizes, strict=True):
+            seen += np.bincount(symbols[np.repeat(learned[row : row + len(sizes)], sizes)], minlength=len(seen))
+            row += len(sizes)
+        seen = seen[order]
         out = []
         for s in range(shards):
             word, window = slice(*begin[s : s + 2]), slice(*first[s : s + 2])
@@ -215,7 +229,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         base = np.add.reduceat(np.log10(seen + 1), first) - own.count * math.log10(train_tokens + types + 1)
         chance = np.empty(len(own.windows))
         chance[by_shard(own.windows, shards)[0]] = np.concatenate(opened(counted["chances"], np.float32))
-        tree = np.add.reduceat(chance[own.symbols], np.cumsum(own.sizes) - own.sizes)
+        tree = np.concatenate([np.add.reduceat(chance[x], np.cumsum(n) - n) for x, n in zip(own.symbols, own.sizes, strict=True)])
         columns = [bucket["doc_id"], bucket["held_out"], *map(pa.array, (own.count, np.add.reduceat((seen > 0).astype(np.int64), first)))]
         columns += [pa.array(np.full(len(tree), train_tokens)), pa.array(base), pa.array(tree)]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
