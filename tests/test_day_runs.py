@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -113,6 +114,22 @@ def test_corrections_restate_once_and_leave_other_days_alone(spark, small, mediu
     assert daily.correct_days(spark, "jdbc", reload.limit(0), root, START, END, ctx).count() == 0
 
 
+def test_loads_of_many_days_read_their_own_rows_only(spark, medium, source):
+    read_day = daily.split_by_day(source, workspace(spark, "test-split"), START, END)
+    for day in (START, END):
+        rows = read_day(day)
+        assert spark_rows(rows) == spark_rows(jobs.day_transactions(spark, medium, day)) != []
+        assert all(f"processing_date={day}" in path for path in rows.inputFiles())
+    assert read_day(END + dt.timedelta(days=1)).count() == 0
+
+
+def test_a_backfill_reads_the_source_once(spark, small, monkeypatch):
+    scans = []
+    monkeypatch.setattr(jobs, "transactions", lambda *args, read=jobs.transactions: scans.append(args) or read(*args))
+    jobs.daily_backfill(spark, small, replace(DEFAULTS, span_start=START, span_end=START + dt.timedelta(days=1)))
+    assert len(scans) == 1
+
+
 def test_sources_are_loaded_by_name_alone(spark, small):
     root = workspace(spark, "test-sources")
     readers = {" Kafka": lambda: jobs.topic_decode(spark, small), "JDBC": lambda: jobs.day_transactions(spark, small, DEFAULTS.day)}
