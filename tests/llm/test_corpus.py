@@ -124,6 +124,14 @@ def test_near_duplicates(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_common_shingles_are_counted_over_all_small_sets(spark):
+    """Every fifth set has shingle 1, the others have shingles of their own; the large set does not count."""
+    small = [(2, np.array([1 if i % 5 == 0 else 100 + i, 1000 + i], np.uint64).tobytes()) for i in range(20)]
+    sets = spark.createDataFrame([*small, (near_dedup.SMALL + 1, b"")], "size long, few binary").repartition(4)
+    assert near_dedup.common_shingles(sets).tolist() == [1]
+    assert near_dedup.common_shingles(sets, share=0.25).tolist() == []
+
+
 @pytest.mark.parametrize("block", [near_dedup.BLOCK, 5_000])
 def test_near_duplicates_around_a_large_group(spark, monkeypatch, block):
     """Copies with ever more changes: most are linked, the rest lie just outside and must all be compared."""

@@ -110,18 +110,17 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def common_shingles(docs: DataFrame, words: int, share: float = 0.002) -> np.ndarray:
-    """Shingles in more than a set share of a sample of the documents: few, since a document has few shingles."""
+def common_shingles(sets: DataFrame, share: float = 0.002) -> np.ndarray:
+    """Shingles that at least a set share of all small sets have: not many, since a small set has few shingles."""
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            found, count = np.unique(np.concatenate(shingle_sets(block["text"], words)), return_counts=True)
-            found, count = found[count > 1], count[count > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], ["shingle", "n"])
+        for batch in batches:
+            found, count = np.unique(np.frombuffer(b"".join(batch["few"].to_pylist()), np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["shingle", "n"])
 
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(50)) == 0)
-    counts = sample.select("text").mapInArrow(often, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= max(4, share * sample.count())).collect()
+    small = sets.where(F.col("size") <= SMALL)
+    counts = small.select("few").mapInArrow(often, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") >= max(4, share * small.count())).collect()
     return np.sort(np.array([r.shingle for r in rows], np.int64).view(np.uint64))
 
 
@@ -136,23 +135,23 @@ def rarest(shingles: np.ndarray, common: np.ndarray, threshold: float) -> np.nda
     return np.concatenate(out if n > threshold * SMALL else out[1:])
 
 
-def signed(docs: DataFrame, words: int, common: Broadcast, threshold: float) -> DataFrame:
-    """Each document's id, number of shingles, name of its set (equal for equal sets), sketch, and rarest shingles if it has few."""
+def signed(docs: DataFrame, words: int) -> DataFrame:
+    """Each document's id, number of shingles, name of its set (equal for equal sets), sketch, and shingles if it has few."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             sets = shingle_sets(block["text"], words)
             names = [name_of(s.tobytes()) for s in sets]
             registers = [r.tobytes() for r in sketch(sets)]
-            rare = [rarest(s, common.value, threshold).tobytes() if len(s) <= SMALL else b"" for s in sets]
-            columns = [block["doc_id"], pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, (names, registers, rare))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "registers", "rare"])
+            few = [s.tobytes() if len(s) <= SMALL else b"" for s in sets]
+            columns = [block["doc_id"], pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, (names, registers, few))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "registers", "few"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, node binary, registers binary, rare binary")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, node binary, registers binary, few binary")
 
 
-def banded(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row for each set and band: the set's name and size, and the band's bucket."""
+def banded(sets: DataFrame, common: Broadcast, threshold: float) -> DataFrame:
+    """One row for each set and band, or rare shingle of a small set: the set's name and size, and the bucket."""
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,12 +160,13 @@ def banded(sets: DataFrame, threshold: float) -> DataFrame:
             for i in range(ROWS):
                 bucket = mix(bucket * np.uint64(65537) + registers[:, i])
             large = batch["size"].to_numpy() > threshold * SMALL
-            rare = batch["rare"].to_pylist()
-            of = np.concatenate([np.repeat(np.flatnonzero(large), BANDS), np.repeat(np.arange(len(large)), [len(x) // 8 for x in rare])])
-            buckets = np.concatenate([bucket[large].ravel(), np.frombuffer(b"".join(rare), np.uint64)]).view(np.int64)
+            few = [np.frombuffer(x, np.uint64) for x in batch["few"].to_pylist()]
+            rare = [rarest(x, common.value, threshold) if len(x) else x for x in few]
+            of = np.concatenate([np.repeat(np.flatnonzero(large), BANDS), np.repeat(np.arange(len(large)), [len(x) for x in rare])])
+            buckets = np.concatenate([bucket[large].ravel(), *rare]).view(np.int64)
             yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(of)) for c in ("node", "size")), pa.array(buckets)], ["node", "size", "bucket"])
 
-    return sets.select("node", "size", "registers", "rare").mapInArrow(band, "node binary, size long, bucket long")
+    return sets.select("node", "size", "registers", "few").mapInArrow(band, "node binary, size long, bucket long")
 
 
 def full_sets(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
@@ -289,13 +289,13 @@ def linked(met: DataFrame, sketches: DataFrame, shingles: DataFrame, threshold:
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each document's ``n_shingles``, ``component_id`` (smallest id that links reach) and whether it is the one ``kept``."""
     docs = docs.select("doc_id", "text")
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
-    every = signed(docs, words, common, threshold).checkpoint()
+    every = signed(docs, words).checkpoint()
     sets = (
         every.where("n_shingles > 0").groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers"), F.first("rare").alias("rare")).checkpoint()
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers"), F.first("few").alias("few")).checkpoint()
     )
-    bands = banded(sets, threshold).repartition("bucket")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(sets))
+    bands = banded(sets, common, threshold).repartition("bucket")
     shared = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("bucket")
     met = bands.join(shared, "bucket").checkpoint()
     shingles = full_sets(docs, sets.join(met.select("node").distinct(), "node"), words).checkpoint()
