@@ -114,6 +114,18 @@ def test_corrections_restate_once_and_leave_other_days_alone(spark, small, mediu
     assert daily.correct_days(spark, "jdbc", reload.limit(0), root, START, END, ctx).count() == 0
 
 
+def test_a_correction_writes_each_layer_once(spark, medium, source, monkeypatch):
+    """Only the correction's own rows are stored in between, not the days it rebuilds."""
+    root = layout(spark, "test-correction-once")
+    in_passes(spark, source, root, 4)
+    kept = []
+    checkpoint = type(source).checkpoint
+    monkeypatch.setattr(type(source), "checkpoint", lambda df, *args, **named: kept.append(df.count()) or checkpoint(df, *args, **named))
+    reload = spark.read.parquet(f"{medium}/txn_reload.parquet").select(*SOURCE_COLUMNS)
+    daily.correct_days(spark, "jdbc", reload, root, START, END, DEFAULTS.reload_context())
+    assert sum(kept) <= reload.count()
+
+
 def test_loads_of_many_days_read_their_own_rows_only(spark, medium, source):
     read_day = daily.split_by_day(source, workspace(spark, "test-split"), START, END)
     for day in (START, END):
