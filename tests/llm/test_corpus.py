@@ -232,6 +232,17 @@ def test_splitting_a_bucket_takes_memory_for_its_distinct_windows_only():
     assert peak < 18 * texts.size
 
 
+def test_every_window_finds_its_own_chance():
+    """Among so many windows, thousands meet in one place of the first table."""
+    rng = np.random.default_rng(5)
+    windows = np.unique(np.append(rng.integers(0, 2**64, 50_000, np.uint64), np.arange(1_000, dtype=np.uint64)))
+    chances = -rng.random(len(windows), np.float32)
+    tables = language_model.tables_of(windows, chances)
+    asked = rng.integers(0, len(windows), 200_000)
+    assert np.isnan(tables[0][language_model.place_of(windows, tables[0])]).sum() > 1_000
+    assert (language_model.look_up(tables, windows[asked]) == chances[asked]).all()
+
+
 def tree_score(learned, text):
     """Log10 chance of a text, from counts of every context of up to seven bytes."""
 

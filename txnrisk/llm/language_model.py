@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from txnrisk.llm.repeats import SHARD_BYTES, batch_of, distinct_names, in_order
-from txnrisk.llm.tokens import LOWER, Texts, Words, blocks, mix, texts_of, words_of
+from txnrisk.llm.tokens import LOWER, MIX, Texts, Words, blocks, mix, texts_of, words_of
 
 DEPTH = 7
 #: UTF-8 has no byte 255, so it can stand for the end.
@@ -42,34 +42,45 @@ LEAST, DIVERGENCE = 8, 10.0
 #: Bits of a window that hold its symbol and the two bytes before it.
 NEAR = np.uint64(0xFFFF0000000000FF)
 #: Text split into windows at once: its work arrays take about a hundred times as much.
-SPLIT_BYTES = 500_000
+SPLIT_BYTES = 200_000
 SENT = "shard int, bucket int, names binary, counts binary, windows binary, seen binary"
 COUNTED = "bucket int, shard int, counts binary, chances binary, types long, tokens long"
 
 
+class Spelled(NamedTuple):
+    """Symbols of some documents, with ends before each one's first, and where each one's symbols begin, those ends left out."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+
+
 class Contents(NamedTuple):
-    """Distinct words (and the end) of some documents, which of them each token is, and how many tokens each document has; the same of windows (sorted), block by block."""
+    """Distinct words (and the end) of some documents, which of them each token is, and how many tokens each document has; the distinct windows (sorted), how often each occurs, and the symbols, block by block."""
 
     names: np.ndarray
     tokens: np.ndarray
     count: np.ndarray
     windows: np.ndarray
-    symbols: list[np.ndarray]
-    sizes: list[np.ndarray]
+    times: np.ndarray
+    blocks: list[Spelled]
 
 
-def windows_of(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The window of each symbol (nearest byte first, the symbol last), and where each document's begin; ends fill up missing bytes."""
+def spelled(texts: Texts, words: Words) -> Spelled:
+    """Lower-case words with a separator after each, and an end after each document."""
     sizes = words.ends - words.starts + 1
     after = np.append(0, np.cumsum(sizes))
     data = LOWER[texts.data[np.arange(after[-1]) + np.repeat(words.starts - after[:-1], sizes)]]
     data[after[1:] - 1] = SPACE
     ends = after[words.offsets]
-    padded = np.insert(data, np.repeat(ends, DEPTH), END)
-    offsets = ends + np.arange(len(ends))
-    at = np.arange(offsets[-1]) + np.repeat((DEPTH - 1) * np.arange(len(ends) - 1), np.diff(offsets))
-    eight = np.ndarray((len(padded) - DEPTH,), "<u8", padded, strides=(1,))[at]
-    return (eight << np.uint64(8)) | (eight >> np.uint64(56)), offsets
+    return Spelled(np.insert(data, np.repeat(ends, DEPTH), END), ends + np.arange(len(ends)))
+
+
+def windows_of(block: Spelled) -> np.ndarray:
+    """The window of each symbol: nearest byte first, the symbol last."""
+    data, offsets = block
+    at = np.arange(offsets[-1]) + np.repeat((DEPTH - 1) * np.arange(len(offsets) - 1), np.diff(offsets))
+    eight = np.ndarray((len(data) - DEPTH,), "<u8", data, strides=(1,))[at]
+    return (eight << np.uint64(8)) | (eight >> np.uint64(56))
 
 
 def coded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,27 +89,66 @@ def coded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return chunks[-1].dictionary.to_numpy(), np.concatenate([x.indices.to_numpy() for x in chunks])
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs; sorts ``values`` in place."""
+    values.sort()
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[first], np.diff(first, append=len(values))
+
+
 def contents_of(bucket: pa.Table) -> Contents:
     """Split a bucket's documents, block by block."""
-    names, count, windows, symbols, sizes = [], [], [], [], []
+    names, count, found = [], [], []
     for block in blocks(bucket.to_batches(), "text", SPLIT_BYTES):
         texts = texts_of(block["text"])
         words = words_of(texts, lower=True)
-        found, offsets = windows_of(texts, words)
         names.append(np.insert(words.hashes, words.offsets[1:], 0))
         count.append(np.diff(words.offsets) + 1)
-        # Only a block's distinct windows are kept; all of them take eight times the text.
-        found, place = np.unique(found, return_inverse=True)
-        windows.append(found)
-        symbols.append(place.astype(np.int32))
-        sizes.append(np.diff(offsets))
-    # Sorting takes a fraction of a hash table's memory.
-    every = np.concatenate(windows)
-    every.sort()
-    every = every[np.append(True, every[1:] != every[:-1])]
-    for i, found in enumerate(windows):
-        symbols[i] = np.searchsorted(every, found).astype(np.int32)[symbols[i]]
-    return Contents(*coded(names), np.concatenate(count), every, symbols, sizes)
+        found.append(spelled(texts, words))
+    names, tokens = coded(names)
+    # Windows take eight times the text, so only one copy of them is made, and symbols are kept instead.
+    ends = np.cumsum([x.offsets[-1] for x in found])
+    windows = np.empty(ends[-1], np.uint64)
+    for block, end in zip(found, ends, strict=True):
+        windows[end - block.offsets[-1] : end] = windows_of(block)
+    return Contents(names, tokens, np.concatenate(count), *distinct(windows), found)
+
+
+def place_of(windows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where each window stands in a hash table, whose length is a power of two."""
+    return ((windows * MIX[0]) >> np.uint64(65 - len(table).bit_length())).view(np.int64)
+
+
+def tables_of(windows: np.ndarray, chances: np.ndarray) -> list[np.ndarray]:
+    """Hash tables of the chances of some distinct windows.
+
+    Where windows with different chances meet, a table holds no number, and the next
+    one has them, scrambled. Lookups need no comparison, as all windows are known.
+    """
+    tables = []
+    while len(windows):
+        table = np.full(1 << (2 * len(windows)).bit_length(), np.nan, np.float32)
+        place = place_of(windows, table)
+        table[place] = chances
+        table[place[table[place] != chances]] = np.nan
+        left = np.flatnonzero(np.isnan(table[place]))
+        windows, chances = mix(windows[left]), chances[left]
+        tables.append(table)
+    return tables
+
+
+def look_up(tables: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
+    """The chance of each window."""
+    out = tables[0][place_of(windows, tables[0])].astype(float)
+    left = np.flatnonzero(np.isnan(out))
+    windows = windows[left]
+    for table in tables[1:]:
+        windows = mix(windows)
+        found = table[place_of(windows, table)]
+        out[left] = found
+        again = np.isnan(found)
+        left, windows = left[again], windows[again]
+    return out
 
 
 def by_shard(windows: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +160,8 @@ def by_shard(windows: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 def packed(values: np.ndarray) -> bytes:
     """Numbers with their bytes of equal weight together, compressed."""
-    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    parts = values.view(np.uint8).reshape(-1, values.itemsize)
+    data = np.concatenate([parts[:, i] for i in range(values.itemsize)])
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
@@ -119,7 +170,11 @@ def opened(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     out = []
     for value in column.to_pylist():
         data = pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
-        out.append(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel())
+        parts = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        values = np.empty(parts.shape[::-1], np.uint8)
+        for i, part in enumerate(parts):
+            values[:, i] = part
+        out.append(values.view(kind).ravel())
     return out
 
 
@@ -157,9 +212,9 @@ def short_states(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             texts = texts_of(block["text"])
-            windows, offsets = windows_of(texts, words_of(texts))
-            found, place = coded([windows & NEAR])
-            learned = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            symbols = spelled(texts, words_of(texts))
+            found, place = coded([windows_of(symbols) & NEAR])
+            learned = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), np.diff(symbols.offsets))
             seen = np.bincount(place, learned, len(found)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(seen)], ["near", "seen"])
 
@@ -190,11 +245,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         names, begin, place = distinct_names(own.names, shards)
         counts = np.bincount(place[own.tokens], np.repeat(learned, own.count), len(names)).astype(np.int64)
         order, first = by_shard(own.windows, shards)
-        windows, seen, row = own.windows[order], np.zeros(len(order), np.int64), 0
-        for symbols, sizes in zip(own.symbols, own.sizes, strict=True):
-            seen += np.bincount(symbols[np.repeat(learned[row : row + len(sizes)], sizes)], minlength=len(seen))
-            row += len(sizes)
-        seen = seen[order]
+        unlearned = np.split(~learned, np.cumsum([len(x.offsets) - 1 for x in own.blocks])[:-1])
+        found, times = distinct(np.concatenate([windows_of(x)[np.repeat(u, np.diff(x.offsets))] for x, u in zip(own.blocks, unlearned, strict=True)]))
+        own.times[np.searchsorted(own.windows, found)] -= times
+        windows, seen = own.windows[order], own.times[order]
         out = []
         for s in range(shards):
             word, window = slice(*begin[s : s + 2]), slice(*first[s : s + 2])
@@ -227,9 +281,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         seen = np.concatenate(opened(counted["counts"], np.int64))[distinct_names(own.names, shards)[2]][own.tokens]
         first = np.cumsum(own.count) - own.count
         base = np.add.reduceat(np.log10(seen + 1), first) - own.count * math.log10(train_tokens + types + 1)
-        chance = np.empty(len(own.windows))
-        chance[by_shard(own.windows, shards)[0]] = np.concatenate(opened(counted["chances"], np.float32))
-        tree = np.concatenate([np.add.reduceat(chance[x], np.cumsum(n) - n) for x, n in zip(own.symbols, own.sizes, strict=True)])
+        chances = tables_of(own.windows[by_shard(own.windows, shards)[0]], np.concatenate(opened(counted["chances"], np.float32)))
+        tree = np.concatenate([np.add.reduceat(look_up(chances, windows_of(x)), x.offsets[:-1]) for x in own.blocks])
         columns = [bucket["doc_id"], bucket["held_out"], *map(pa.array, (own.count, np.add.reduceat((seen > 0).astype(np.int64), first)))]
         columns += [pa.array(np.full(len(tree), train_tokens)), pa.array(base), pa.array(tree)]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
