@@ -8,6 +8,7 @@ import os
 import random
 import re
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -243,6 +244,23 @@ def test_every_window_finds_its_own_chance():
     assert (language_model.look_up(tables, windows[asked]) == chances[asked]).all()
 
 
+def test_few_windows_need_a_second_table():
+    rng = np.random.default_rng(6)
+    windows = np.unique(rng.integers(0, 2**64, 60_000, np.uint64))
+    first = language_model.tables_of(windows, -rng.random(len(windows), np.float32))[0]
+    assert np.isnan(first[language_model.place_of(windows, first)]).mean() < 0.25
+
+
+def test_plain_words_and_windows():
+    texts = [" Ab\t\ncd ", None, "", "x", " \n", "\x0bÉ\r\nf", "g"]
+    words = language_model.plain(texts_of(pa.array(texts)))
+    want = [b"".join(w + b" " for w in (t or "").encode().lower().split()) for t in texts]
+    assert [words.data[a:b].tobytes() for a, b in pairwise(words.offsets)] == want
+    steps = [b"\xff" * 7 + w + b"\xff" for w in want]
+    found = language_model.windows_of(language_model.spelled(words))
+    assert [int(w) for w in found] == [int.from_bytes(s[i + 7 : i + 8] + s[i : i + 7], "little") for s in steps for i in range(len(s) - 7)]
+
+
 def tree_score(learned, text):
     """Log10 chance of a text, from counts of every context of up to seven bytes."""
 

@@ -33,15 +33,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from txnrisk.llm.repeats import SHARD_BYTES, batch_of, distinct_names, in_order
-from txnrisk.llm.tokens import LOWER, MIX, Texts, Words, blocks, mix, texts_of, words_of
+from txnrisk.llm.tokens import LOWER, MIX, PAD, SPACE as SEPARATES, Texts, blocks, hash_ranges, mix, texts_of
 
 DEPTH = 7
 #: UTF-8 has no byte 255, so it can stand for the end.
 SPACE, END, KINDS = 32, 255, 256
+#: Every byte in lower case, and every separator as a space.
+FOLDED = np.where(SEPARATES, np.uint8(SPACE), LOWER)
 LEAST, DIVERGENCE = 8, 10.0
 #: Bits of a window that hold its symbol and the two bytes before it.
 NEAR = np.uint64(0xFFFF0000000000FF)
-#: Text split into windows at once: its work arrays take about a hundred times as much.
+#: Text split into windows at once: its work arrays take about thirty times as much.
 SPLIT_BYTES = 200_000
 SENT = "shard int, bucket int, names binary, counts binary, windows binary, seen binary"
 COUNTED = "bucket int, shard int, counts binary, chances binary, types long, tokens long"
@@ -65,22 +67,33 @@ class Contents(NamedTuple):
     blocks: list[Spelled]
 
 
-def spelled(texts: Texts, words: Words) -> Spelled:
-    """Lower-case words with a separator after each, and an end after each document."""
-    sizes = words.ends - words.starts + 1
-    after = np.append(0, np.cumsum(sizes))
-    data = LOWER[texts.data[np.arange(after[-1]) + np.repeat(words.starts - after[:-1], sizes)]]
-    data[after[1:] - 1] = SPACE
-    ends = after[words.offsets]
-    return Spelled(np.insert(data, np.repeat(ends, DEPTH), END), ends + np.arange(len(ends)))
+def plain(texts: Texts) -> Texts:
+    """Lower-case words with one separator after each."""
+    stops = texts.offsets[1:]
+    # With a separator after each document, its last word is like the others.
+    data = np.insert(FOLDED[texts.data[:-PAD]], stops, SPACE)
+    inside = data != SPACE
+    keep = inside.copy()
+    keep[1:] |= inside[:-1]
+    sizes = np.add.reduceat(keep, texts.offsets[:-1] + np.arange(len(stops)), dtype=np.int64)
+    return Texts(np.append(data[keep], np.zeros(PAD, np.uint8)), np.append(0, np.cumsum(sizes)))
+
+
+def spelled(words: Texts) -> Spelled:
+    """Plain words with an end after each document."""
+    ends = words.offsets
+    return Spelled(np.insert(words.data[:-PAD], np.repeat(ends, DEPTH), END), ends + np.arange(len(ends)))
 
 
 def windows_of(block: Spelled) -> np.ndarray:
     """The window of each symbol: nearest byte first, the symbol last."""
     data, offsets = block
-    at = np.arange(offsets[-1]) + np.repeat((DEPTH - 1) * np.arange(len(offsets) - 1), np.diff(offsets))
-    eight = np.ndarray((len(data) - DEPTH,), "<u8", data, strides=(1,))[at]
-    return (eight << np.uint64(8)) | (eight >> np.uint64(56))
+    eight = np.ndarray((len(data) - DEPTH,), "<u8", data, strides=(1,))
+    windows = eight << np.uint64(8)
+    windows |= eight >> np.uint64(56)
+    # Of the ends between two documents, only the first is a symbol.
+    between = offsets[1:] + (DEPTH - 1) * np.arange(len(offsets) - 1)
+    return np.delete(windows, np.add.outer(between, np.arange(DEPTH - 1)).ravel())
 
 
 def coded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,11 +113,12 @@ def contents_of(bucket: pa.Table) -> Contents:
     """Split a bucket's documents, block by block."""
     names, count, found = [], [], []
     for block in blocks(bucket.to_batches(), "text", SPLIT_BYTES):
-        texts = texts_of(block["text"])
-        words = words_of(texts, lower=True)
-        names.append(np.insert(words.hashes, words.offsets[1:], 0))
-        count.append(np.diff(words.offsets) + 1)
-        found.append(spelled(texts, words))
+        words = plain(texts_of(block["text"]))
+        stops = np.flatnonzero(words.data == SPACE)
+        ends = np.searchsorted(stops, words.offsets)
+        names.append(np.insert(hash_ranges(words.data, np.append(0, stops + 1)[:-1], stops), ends[1:], 0))
+        count.append(np.diff(ends) + 1)
+        found.append(spelled(words))
     names, tokens = coded(names)
     # Windows take eight times the text, so only one copy of them is made, and symbols are kept instead.
     ends = np.cumsum([x.offsets[-1] for x in found])
@@ -124,10 +138,11 @@ def tables_of(windows: np.ndarray, chances: np.ndarray) -> list[np.ndarray]:
 
     Where windows with different chances meet, a table holds no number, and the next
     one has them, scrambled. Lookups need no comparison, as all windows are known.
+    With at least four places for each window, few need a second table.
     """
     tables = []
     while len(windows):
-        table = np.full(1 << (2 * len(windows)).bit_length(), np.nan, np.float32)
+        table = np.full(1 << (4 * len(windows)).bit_length(), np.nan, np.float32)
         place = place_of(windows, table)
         table[place] = chances
         table[place[table[place] != chances]] = np.nan
@@ -139,22 +154,25 @@ def tables_of(windows: np.ndarray, chances: np.ndarray) -> list[np.ndarray]:
 
 def look_up(tables: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
     """The chance of each window."""
-    out = tables[0][place_of(windows, tables[0])].astype(float)
+    out = tables[0][place_of(windows, tables[0])]
     left = np.flatnonzero(np.isnan(out))
     windows = windows[left]
     for table in tables[1:]:
         windows = mix(windows)
         found = table[place_of(windows, table)]
         out[left] = found
-        again = np.isnan(found)
+        again = np.flatnonzero(np.isnan(found))
         left, windows = left[again], windows[again]
     return out
 
 
 def by_shard(windows: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of sorted distinct windows by shard and value, and where each shard's begin."""
+    context = windows >> np.uint64(40)
+    first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[: len(context)])
     # Small numbers sort in one pass, and a stable sort keeps the windows in order.
-    shard = (mix(windows >> np.uint64(40)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    shard = (mix(context[first]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    shard = np.repeat(shard, np.diff(first, append=len(context)))
     return np.argsort(shard, kind="stable"), np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
 
 
@@ -211,8 +229,7 @@ def short_states(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            texts = texts_of(block["text"])
-            symbols = spelled(texts, words_of(texts))
+            symbols = spelled(plain(texts_of(block["text"])))
             found, place = coded([windows_of(symbols) & NEAR])
             learned = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), np.diff(symbols.offsets))
             seen = np.bincount(place, learned, len(found)).astype(np.int64)
@@ -275,15 +292,18 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def scored(bucket: pa.Table, counted: pa.Table) -> pa.Table:
         bucket, counted = in_order(bucket), counted.sort_by("shard")
-        own = contents_of(bucket)
+        names, tokens, count, windows, times, found = contents_of(bucket)
+        # The tables of chances are large, so what they do not need goes first.
+        windows = windows[by_shard(windows, shards)[0]]
+        del times
         # Every shard has told its sums to every bucket.
         types, train_tokens = (counted[c].to_numpy().sum() for c in ("types", "tokens"))
-        seen = np.concatenate(opened(counted["counts"], np.int64))[distinct_names(own.names, shards)[2]][own.tokens]
-        first = np.cumsum(own.count) - own.count
-        base = np.add.reduceat(np.log10(seen + 1), first) - own.count * math.log10(train_tokens + types + 1)
-        chances = tables_of(own.windows[by_shard(own.windows, shards)[0]], np.concatenate(opened(counted["chances"], np.float32)))
-        tree = np.concatenate([np.add.reduceat(look_up(chances, windows_of(x)), x.offsets[:-1]) for x in own.blocks])
-        columns = [bucket["doc_id"], bucket["held_out"], *map(pa.array, (own.count, np.add.reduceat((seen > 0).astype(np.int64), first)))]
+        seen = np.concatenate(opened(counted["counts"], np.int64))[distinct_names(names, shards)[2]][tokens]
+        first = np.cumsum(count) - count
+        base = np.add.reduceat(np.log10(seen + 1), first) - count * math.log10(train_tokens + types + 1)
+        chances = tables_of(windows, np.concatenate(opened(counted["chances"], np.float32)))
+        tree = np.concatenate([np.add.reduceat(look_up(chances, windows_of(x)), x.offsets[:-1], dtype=float) for x in found])
+        columns = [bucket["doc_id"], bucket["held_out"], *map(pa.array, (count, np.add.reduceat((seen > 0).astype(np.int64), first)))]
         columns += [pa.array(np.full(len(tree), train_tokens)), pa.array(base), pa.array(tree)]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
