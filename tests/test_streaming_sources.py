@@ -115,7 +115,9 @@ def test_only_whole_arrays_are_valid_files(spark):
 
 
 def test_json_file_larger_than_one_variant(spark):
-    record = F.repeat(F.lit('{"id":"TX1","metadata":{"note":"' + "x" * 1000 + '"}},'), 135_000)
+    # The count depends on a row, so that the text is made by a task and not written into the query plan.
+    times = (F.col("id") + 135_000).cast("int")
+    record = F.repeat(F.lit('{"id":"TX1","metadata":{"note":"' + "x" * 1000 + '"}},'), times)
     large = spark.range(1).select(F.lit("large.json").alias("file_path"), F.concat(F.lit("["), record, F.lit('{"id":"last"}]')).alias("content"))
     assert large.select(F.length("content")).first()[0] > 1 << 27
     counts = files.decode_files(large).groupBy("id", "corrupt_record").count().collect()
